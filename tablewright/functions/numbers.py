@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,16 +40,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def decimal_sum(left: Column, right: Column) -> Column:
-    """Add two ``decimal(38,18)`` values, giving a double that is as precise as the result allows.
+def exact_arithmetic(operation: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    """Add or subtract two ``decimal(38,18)`` values, and only then round the result to a double.
 
-    Adding them directly would round off the last digit, and adding doubles would lose the digits in which
-    close values differ. Whole parts and fractions are narrow enough to be added exactly.
+    Doubles lose the digits in which close values differ. Spark gives up the last decimal to make room
+    for a carry, which narrowing the values by their unused first digit avoids.
     """
-    whole = _whole_part(left) + _whole_part(right)
-    fraction = left % 1 + right % 1
-    return F.coalesce((whole.try_cast("decimal(18,0)") + fraction).cast("double"), whole.cast("double"))
-
-
-def _whole_part(value: Column) -> Column:
-    return F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
+    narrowed = operation(left.try_cast("decimal(37,18)"), right.try_cast("decimal(37,18)"))
+    return F.coalesce(narrowed.cast("double"), operation(left, right).cast("double"))

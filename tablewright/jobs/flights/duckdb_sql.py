@@ -201,3 +201,15 @@ SELECT tailnum, count(*) AS turns, count(*) FILTER (a.arrdelay >= 15) AS late_ar
     count(*) FILTER (a.arrdelay >= 15 AND b.depdelay >= 15) AS carried_over
 FROM legs a JOIN legs b USING (tailnum, {_DATE}) WHERE b.leg_no = a.leg_no + 1 GROUP BY tailnum
 """
+
+FEWEST_LEGS = """
+WITH RECURSIVE routes AS (SELECT DISTINCT origin, dest FROM flights WHERE cancelled = 0 AND origin != dest),
+trips(origin, dest, min_legs) USING KEY (origin, dest) AS (
+    SELECT origin, dest, 1 FROM routes
+    UNION ALL
+    SELECT DISTINCT trips.origin, routes.dest, trips.min_legs + 1
+    FROM trips JOIN routes ON routes.origin = trips.dest
+    WHERE trips.origin != routes.dest AND NOT EXISTS (
+        SELECT 1 FROM recurring.trips known WHERE known.origin = trips.origin AND known.dest = routes.dest))
+SELECT * FROM trips
+"""

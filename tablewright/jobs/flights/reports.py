@@ -17,6 +17,7 @@ from tablewright.jobs.flights.inputs import (
 )
 from tablewright.operators.checks import share_of_rows
 from tablewright.operators.joins import related_rows
+from tablewright.operators.paths import fewest_hops
 from tablewright.operators.ranking import top_per_group, top_rows
 
 # Report columns, and the archive columns that hold the minutes for each cause.
@@ -141,3 +142,9 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
         .agg(F.count("*").alias("delay_rows"), percentiles.alias("delays"))
         .selectExpr("origin", "delay_rows", "delays[0] AS p50", "delays[1] AS p90", "delays[2] AS p99")
     )
+
+
+def airport_min_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fewest legs from each airport to every other that flown routes lead to."""
+    routes = FLIGHTS.read(spark, data_dir).where("cancelled = 0").select("origin", "dest")
+    return fewest_hops(routes).toDF("origin", "dest", "min_legs")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import decimal_sum
+from tablewright.functions.numbers import exact_arithmetic
 from tablewright.functions.times import utc_seconds
 from tablewright.jobs.orders.inputs import ORDER_DETAILS
 from tablewright.session import separate_session
@@ -49,8 +51,8 @@ def order_price_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
         "single_order_did",
         (quantity * limit).alias("notional"),
         F.try_divide("total_executed_qty", quantity).alias("fill_ratio"),
-        decimal_sum(ask, -bid).alias("spread"),
-        (decimal_sum(ask, bid) / 2).alias("mid_price"),
+        exact_arithmetic(operator.sub, ask, bid).alias("spread"),
+        (exact_arithmetic(operator.add, ask, bid) / 2).alias("mid_price"),
         F.when(crosses_quote, 1).otherwise(0).alias("marketable"),
     )
 
