@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DataType, IntegralType, StringType, StructField, VarcharType
 
 from tablewright.functions.numbers import INTEGER_PATTERN
-from tablewright.functions.sqltext import literal, quoted
+from tablewright.functions.sqltext import literal
 from tablewright.schema import is_bounded_text, runtime_type, type_sql
 
 
@@ -28,7 +28,7 @@ class Conversion:
     trim_excess_spaces: bool = False
 
     def value(self) -> str:
-        """Return the converted, named value as SQL; it is null where the source cannot be converted."""
+        """Return the converted value as SQL; it is null where the source cannot be converted."""
         value, declared = self._cast(), self.target.dataType
         if self._parses_integer():
             value = f"CASE WHEN {self._looks_like_integer()} THEN {value} END"
@@ -36,7 +36,15 @@ class Conversion:
             value = f"rpad({value}, {declared.length}, ' ')"
         elif isinstance(declared, VarcharType) and self.trim_excess_spaces:
             value = f"rpad(rtrim({value}), least(length({value}), {declared.length}), ' ')"
-        return f"{value} AS {quoted(self.target.name)}"
+        return value
+
+    def value_or_error(self, message: str) -> str:
+        """Like ``value``, but a misfit raises ``message``, followed by the reason and the column."""
+        errors = [
+            f"WHEN {condition} THEN raise_error({literal(f'{message}{reason} in column {self.target.name}.')})"
+            for reason, condition in self.faults()
+        ]
+        return f"CASE {' '.join(errors)} ELSE {self.value()} END" if errors else self.value()
 
     def faults(self) -> Iterator[tuple[str, str]]:
         """Yield ``(reason, SQL condition)`` for each way to misfit; the first that holds applies."""

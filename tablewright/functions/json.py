@@ -11,6 +11,9 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The path at which the result of parse_document holds the parsed value.
+DOCUMENT = "$[0]"
+
 
 def parse_document(text: Column) -> Column:
     """Parse text that is exactly one well-formed JSON value into a variant; other text gives null.
@@ -20,12 +23,7 @@ def parse_document(text: Column) -> Column:
     """
     end_mark = uuid.uuid4().hex
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end_mark}"]')))
-
-    def first_entry(entries: Column) -> Column:
-        complete = F.try_variant_get(entries, "$[1]", "string") == end_mark
-        return F.when(complete, F.try_variant_get(entries, "$[0]", "variant"))
-
-    return F.transform(F.array(framed), first_entry)[0]
+    return F.get(F.filter(F.array(framed), lambda array: F.try_variant_get(array, "$[1]", "string") == end_mark), 0)
 
 
 def json_string(document: Column, path: str) -> Column:

@@ -213,3 +213,10 @@ trips(origin, dest, min_legs) USING KEY (origin, dest) AS (
         SELECT 1 FROM recurring.trips known WHERE known.origin = trips.origin AND known.dest = routes.dest))
 SELECT * FROM trips
 """
+
+DELAY_PERCENTILES = """
+SELECT origin, len(delays) AS delay_rows, delays[(50 * delay_rows + 99) // 100] AS p50,
+    delays[(90 * delay_rows + 99) // 100] AS p90, delays[(99 * delay_rows + 99) // 100] AS p99
+FROM (SELECT origin, list(arrdelay ORDER BY arrdelay) AS delays
+      FROM flights WHERE origin IS NOT NULL AND arrdelay IS NOT NULL GROUP BY origin)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.flights.inputs import DATE, FEED_FORMAT, FLIGHT_LINES, FLIGHTS, LEG_KEY, with_delay_slot
 from tablewright.operators.checks import one_sided_rows, repeated_keys
-from tablewright.operators.joins import semi_join
+from tablewright.operators.joins import lookup_join, within_key_ranges
 from tablewright.operators.profiling import key_skew
+from tablewright.plans.lineage import materialize
 
 
 def flight_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,11 @@ def delimited_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_feed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that only the archive or only the feed has, on the dates that both cover."""
-    feed = FEED_FORMAT.parse(FLIGHT_LINES.read(spark, data_dir))
-    archive = semi_join(FLIGHTS.read(spark, data_dir), feed, DATE)
-    return one_sided_rows(archive, semi_join(feed, archive, DATE), names=("archive", "feed"))
+    sides = FLIGHTS.read(spark, data_dir), FEED_FORMAT.parse(FLIGHT_LINES.read(spark, data_dir))
+    archive_dates, feed_dates = (side.select(*DATE).distinct() for side in sides)
+    shared_dates = materialize(archive_dates.join(feed_dates, DATE))
+    archive, feed = (lookup_join(side, shared_dates, DATE, "left_semi") for side in sides)
+    return one_sided_rows(within_key_ranges(archive, shared_dates), feed, names=("archive", "feed"))
 
 
 def repeated_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,16 +132,24 @@ def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
-    """Estimate each airport's median, 90th and 99th percentile delay, to ``1 / accuracy`` in rank."""
-    percentiles = F.percentile_approx("arrdelay", [0.5, 0.9, 0.99], accuracy)
-    return (
-        FLIGHTS.read(spark, data_dir)
-        .where("origin IS NOT NULL AND arrdelay IS NOT NULL")
-        .groupBy("origin")
-        .agg(F.count("*").alias("delay_rows"), percentiles.alias("delays"))
-        .selectExpr("origin", "delay_rows", "delays[0] AS p50", "delays[1] AS p90", "delays[2] AS p99")
+def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each airport's median, 90th and 99th percentile of arrival delay.
+
+    Delays are whole minutes, so their histogram is smaller and faster than a sketch, and has no error.
+    """
+    delays = FLIGHTS.read(spark, data_dir).where("origin IS NOT NULL AND arrdelay IS NOT NULL")
+    airport = Window.partitionBy("origin")
+    histogram = (
+        delays.groupBy("origin", "arrdelay")
+        .count()
+        .withColumn("rows_up_to", F.sum("count").over(airport.orderBy("arrdelay")))
+        .withColumn("delay_rows", F.sum("count").over(airport))
     )
+    percentiles = [
+        F.min(F.when(100 * F.col("rows_up_to") >= percent * F.col("delay_rows"), F.col("arrdelay"))).alias(name)
+        for name, percent in {"p50": 50, "p90": 90, "p99": 99}.items()
+    ]
+    return histogram.groupBy("origin", "delay_rows").agg(*percentiles)
 
 
 def airport_min_legs(spark: SparkSession, data_dir: str) -> DataFrame:

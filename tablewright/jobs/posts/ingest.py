@@ -92,6 +92,9 @@ def post_backfill_and_stream(spark: SparkSession, data_dir: str, live_from: str
 
 def stream_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw JSON messages into a table of posts, setting unusable ones aside, and return it."""
+    spark = separate_session(spark)
+    # JSON lets an object repeat a key. Spark takes that for malformed unless told to let the last one win.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     streams = Streams(Warehouse.for_job(spark, "json_posts"))
     messages = POST_FEED.read_stream(spark, data_dir)
     history = streams.create_table("live_posts", f"msg_id bigint, {POST_COLUMNS}", messages, "json_post")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.json import json_array, json_integer, json_string, parse_document
+from tablewright.functions.json import DOCUMENT, json_array, json_integer, json_string, parse_document
 from tablewright.functions.text import join_texts
 from tablewright.functions.times import utc_seconds
 from tablewright.plans.lineage import with_column_once
@@ -45,14 +45,14 @@ def flatten_json_posts(messages: DataFrame) -> DataFrame:
     A member of the wrong JSON type gives null. A message without a whole-number id is rejected.
     """
     post = F.col("_post")
-    tags = F.transform(json_array(post, "$.hashtags"), lambda tag: json_string(tag, "$.text"))
+    tags = F.transform(json_array(post, f"{DOCUMENT}.hashtags"), lambda tag: json_string(tag, "$.text"))
     flattened = with_column_once(messages, "_post", parse_document(F.col("payload"))).withColumns(
         {
-            "id": json_integer(post, "$.id"),
-            "text": json_string(post, "$.text"),
-            "fullname": json_string(post, "$.user.name"),
-            "country": json_string(post, "$.user.lang"),
-            "retweets": json_integer(post, "$.retweet_count", "int"),
+            "id": json_integer(post, f"{DOCUMENT}.id"),
+            "text": json_string(post, f"{DOCUMENT}.text"),
+            "fullname": json_string(post, f"{DOCUMENT}.user.name"),
+            "country": json_string(post, f"{DOCUMENT}.user.lang"),
+            "retweets": json_integer(post, f"{DOCUMENT}.retweet_count", "int"),
             "hashtag": join_texts(tags),
         }
     )

@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.inference import infer_types, retyped, with_inferred_types
 from tablewright.session import run_together
-from tablewright.sources.csv import CsvFiles, export_csv, infer_types, read_exported_csv, retyped
+from tablewright.sources.csv import CsvFiles, export_csv, read_exported_csv
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.text import unpack_files
 from tablewright.storage import work_folder
@@ -50,7 +51,7 @@ def csv_infer_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, files = Warehouse.for_job(spark, "shipping"), shipping_files(spark, data_dir)
     texts = [name for name, data_type in SHIPPING_COLUMNS.items() if data_type == "string"]
     writes = [
-        lambda: warehouse.append("orders", files.typed_records(keep_as_text=texts)),
+        lambda: warehouse.append("orders", with_inferred_types(files.records(), keep_as_text=texts)),
         lambda: warehouse.append("orders_rejects", files.rejects()),
     ]
     table, _ = run_together(spark, writes)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.sqltext import quoted
+from tablewright.operators.joins import lookup_join
+from tablewright.plans.sizing import measured
 from tablewright.session import run_together
 
 
@@ -44,7 +46,13 @@ def one_sided_rows(left: DataFrame, right: DataFrame, names: tuple[str, str] = (
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys that have several rows, with ``key_rows`` and the ``distinct_rows`` among them."""
-    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    """Return the keys that have several rows, with ``key_rows`` and the ``distinct_rows`` among them.
+
+    A first pass shuffles only a hash of each key. Whole rows are then compared where that hash repeats.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, keys)))
+    repeated_hashes = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    suspects = lookup_join(hashed, measured(repeated_hashes), ["_hash"], "left_semi")
+    copies = suspects.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
     totals = copies.groupBy(*keys).agg(F.sum("_copies").alias("key_rows"), F.count("*").alias("distinct_rows"))
     return totals.where(F.col("key_rows") > 1)

@@ -24,23 +24,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join on equally named keys, without ever sending all ``rows`` of one key to one task.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the broadcast limit is
-    broadcast. Beyond it, heavy keys are split by a salt, and their lookup rows copied to each part.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If either side is within the broadcast
+    limit, the other is not shuffled whole. If neither is, heavy keys are split by a salt, and their lookup
+    rows are copied to each part.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"not a lookup join: {how}")
     if can_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-
-    salts = F.broadcast(_salts_of_heavy_keys(rows, keys))
-    salt_count = F.coalesce("_salts", F.lit(1))
-    salted_rows = _join(rows, salts, keys, "left", True).withColumn("_salt", F.pmod(_scatter(rows), salt_count))
-    copied_lookup = _join(lookup, salts, keys, "left", True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
-    )
-    # AQE may still broadcast, once it has seen the real size; the estimate alone does not allow it.
-    joined = _join(salted_rows.drop("_salts"), copied_lookup.drop("_salts"), [*keys, "_salt"], how, nulls_match)
-    return joined.drop("_salt")
+    if can_broadcast(rows):
+        wanted = F.broadcast(rows.selectExpr(*map(quoted, keys)))
+        return _join(rows, _join(lookup, wanted, keys, "left_semi", nulls_match), keys, how, nulls_match)
+    return _salted_join(rows, lookup, keys, how, nulls_match)
 
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
@@ -63,6 +58,28 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measured(rows.selectExpr(*map(quoted, keys)).distinct())
 
 
+def within_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that are outside the range of a column of ``keys``, ahead of a join on those columns.
+
+    Unlike the join, this filter reaches the scan, which can then skip row groups.
+    """
+    ranges = keys.agg(*(F.array(F.min(quoted(key)), F.max(quoted(key))) for key in keys.columns)).first()
+    for key, (lowest, highest) in zip(keys.columns, ranges, strict=True):
+        rows = rows.where(F.col(quoted(key)).between(lowest, highest))
+    return rows
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    salts = F.broadcast(_salts_of_heavy_keys(rows, keys))
+    salt_count = F.coalesce("_salts", F.lit(1))
+    salted_rows = _join(rows, salts, keys, "left", True).withColumn("_salt", F.pmod(_scatter(rows), salt_count))
+    copied_lookup = _join(lookup, salts, keys, "left", True).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
+    )
+    joined = _join(salted_rows.drop("_salts"), copied_lookup.drop("_salts"), [*keys, "_salt"], how, nulls_match)
+    return joined.drop("_salt")
+
+
 def _salts_of_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = [quoted(key) for key in keys]
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ the columns that the code needs first, since Spark cannot prune columns through
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
@@ -38,7 +38,7 @@ def map_partitions(
     result_type = pa.struct(to_arrow_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in batch.to_pylist())
+        records = chain.from_iterable(map(_records, batches))
         results = iter(function(records, set_up()))
         while chunk := list(islice(results, RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, result_type))
@@ -54,3 +54,15 @@ def map_records(rows: DataFrame, function: Callable[[Record], Result], columns:
 def flat_map_records(rows: DataFrame, function: Callable[[Record], Iterable[Result]], columns: Columns) -> DataFrame:
     """Turn each record into any number of results."""
     return map_partitions(rows, lambda records, _: (row for record in records for row in function(record)), columns)
+
+
+def _records(batch: pa.RecordBatch) -> list[Record]:
+    names = batch.schema.names
+    return [dict(zip(names, row, strict=True)) for row in zip(*map(_values, batch.columns), strict=True)]
+
+
+def _values(column: pa.Array) -> list:
+    """Integers and texts reach Python about three times faster through pandas than one by one."""
+    if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_pylist()

@@ -1,8 +1,9 @@
-"""Column profiles, each from a single scan however wide the table is."""
+"""Column profiles that read each column once, however wide the table is."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import StringType
 from tablewright.functions.sqltext import literal, quoted
 from tablewright.schema import Columns, as_struct, is_bounded_text, runtime_type
 
+# Spark compiles a scan and its aggregation into one loop only while there are fewer than 100 columns.
+COLUMNS_PER_SCAN = 50
+
 
 def profile_columns(rows: DataFrame, declared: Columns) -> DataFrame:
     """Count each column's nulls, and for text its empty values, longest value and overflows."""
@@ -20,36 +24,36 @@ def profile_columns(rows: DataFrame, declared: Columns) -> DataFrame:
         f"length({quoted(field.name)})" if text else f"IF({quoted(field.name)} IS NULL, NULL, 0)"
         for field, text in zip(fields, is_text, strict=True)
     ]
-    limit = _per_column(str(f.dataType.length) if is_bounded_text(f.dataType) else "int(NULL)" for f in fields)
-    text_column, length = _per_column(map(str, is_text)), F.col("value")
-    return (
-        _stacked(rows, lengths)
-        .groupBy("position")
-        .agg(
-            _per_column(literal(field.name.lower()) for field in fields).alias("column_name"),
-            F.count_if(length.isNull()).alias("null_rows"),
-            F.count(length).alias("filled_rows"),
-            F.when(text_column, F.count_if(length == 0)).alias("empty_rows"),
-            F.when(text_column, F.max(length)).alias("max_length"),
-            F.when(text_column, F.count_if(length > limit)).alias("too_long_rows"),
-        )
-        .drop("position")
+    limit = per_column(str(f.dataType.length) if is_bounded_text(f.dataType) else "int(NULL)" for f in fields)
+    text_column, length = per_column(map(str, is_text)), F.col("value")
+    profile = aggregate_by_column(
+        rows,
+        lengths,
+        F.count(length).alias("filled_rows"),
+        F.when(text_column, F.count_if(length == 0)).alias("empty_rows"),
+        F.when(text_column, F.max(length)).alias("max_length"),
+        F.when(text_column, F.count_if(length > limit)).alias("too_long_rows"),
+    )
+    return profile.select(
+        per_column(literal(field.name.lower()) for field in fields).alias("column_name"),
+        (rows.agg(F.count("*")).scalar() - F.col("filled_rows")).alias("null_rows"),
+        *profile.drop("position").columns,
     )
 
 
-def estimate_cardinalities(rows: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Count each column's values and estimate how many are distinct, with a HyperLogLog sketch each."""
+def estimate_cardinalities(rows: DataFrame, sketch_bits: int = 13) -> DataFrame:
+    """Count each column's values and estimate how many are distinct.
+
+    Each column gets a HyperLogLog sketch of ``2 ** sketch_bits`` registers; the default errs by about 1%.
+    """
     hashes = [f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, rows.columns)]
-    return (
-        _stacked(rows, hashes)
-        .groupBy("position")
-        .agg(
-            _per_column(literal(name.lower()) for name in rows.columns).alias("column_name"),
-            F.count("value").alias("filled_rows"),
-            F.approx_count_distinct("value", relative_error).alias("distinct_estimate"),
-        )
-        .drop("position")
-    )
+    return aggregate_by_column(
+        rows,
+        hashes,
+        per_column(literal(name.lower()) for name in rows.columns).alias("column_name"),
+        F.count("value").alias("filled_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", sketch_bits)).alias("distinct_estimate"),
+    ).drop("position")
 
 
 def key_skew(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
@@ -63,7 +67,7 @@ def key_skew(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
     return (
         value_rows.groupBy("position")
         .agg(
-            _per_column(map(literal, candidates)).alias("key_column"),
+            per_column(map(literal, candidates)).alias("key_column"),
             F.count("*").alias("distinct_values"),
             heaviest["value"].alias("top_value"),
             F.max("count").alias("top_rows"),
@@ -73,11 +77,26 @@ def key_skew(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
     )
 
 
-def _stacked(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Turn each row into one ``(position, value)`` row per SQL expression."""
-    return rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
+def aggregate_by_column(rows: DataFrame, values: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Apply the same aggregates to each of many SQL expressions of one type.
+
+    The aggregates read the column ``value`` and must skip nulls. There is one result row per expression,
+    also for an empty table, and ``position`` numbers them from 0.
+    """
+    filled = _stacked(rows, values).where("value IS NOT NULL")
+    every_position = rows.sparkSession.range(len(values), numPartitions=1).selectExpr("int(id)", "NULL")
+    return filled.union(every_position).groupBy("position").agg(*aggregates)
 
 
-def _per_column(constants: Iterable[str]) -> Column:
-    """Pick the SQL constant that belongs to a stacked row's ``position``."""
+def per_column(constants: Iterable[str]) -> Column:
+    """Pick the SQL constant that belongs to a ``position``."""
     return F.expr(f"array({', '.join(constants)})[position]")
+
+
+def _stacked(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Turn each row into one ``(position, value)`` row per SQL expression."""
+    scans = []
+    for start in range(0, len(values), COLUMNS_PER_SCAN):
+        stack = rows.selectExpr(f"posexplode(array({', '.join(values[start : start + COLUMNS_PER_SCAN])}))")
+        scans.append(stack.selectExpr(f"pos + {start} AS position", "col AS value"))
+    return reduce(DataFrame.union, scans)

@@ -1,11 +1,18 @@
-"""Totals over all descendants in a hierarchy, without listing ancestor and descendant pairs."""
+"""Totals over all descendants in a hierarchy, without listing ancestor and descendant pairs.
+
+As in ``hierarchy``, every node keeps a ``shortcut`` to the ancestor n links up. Its ``size`` and ``total``
+cover the top n levels of its subtree, so adding those of the nodes whose shortcut leads to it covers 2n.
+A node is ``growing`` while a shortcut leads to it, which only on a loop is for ever. The ``lowest`` node
+that its shortcut passes over then tells which loop that is.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.components import connected_components
 from tablewright.operators.hierarchy import jumps_per_pass
 from tablewright.operators.joins import lookup_join
 from tablewright.plans.lineage import materialize, materialize_counting
@@ -17,67 +24,69 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     Returns ``node``, ``descendants`` and ``descendant_amount``, without the node's own share. Every
     other node in or below a loop is a descendant of the loop's nodes, and counts once.
     """
-    subtrees, looping = _subtree_totals(nodes)
-    totals = subtrees.where("NOT growing").select("node", "size", "total")
-    if looping:
+    subtrees, has_loops = _grow_subtrees(nodes)
+    totals = subtrees.where("NOT growing").select("node", "amount", "size", "total")
+    if has_loops:
         totals = totals.unionByName(_loop_totals(subtrees))
-    return totals.join(subtrees.select("node", "amount"), "node").selectExpr(
-        "node", "size - 1 AS descendants", "total - amount AS descendant_amount"
-    )
+    return totals.selectExpr("node", "size - 1 AS descendants", "total - amount AS descendant_amount")
 
 
-def _subtree_totals(nodes: DataFrame) -> tuple[DataFrame, int]:
-    """Give each node the ``size`` and ``total`` of its subtree, and count the nodes that lie on loops.
-
-    A node's totals cover the levels above those whose ``shortcut`` leads to it, so adding the totals of
-    these nodes covers twice as many. Only a node on a loop keeps ``growing`` for ever.
-    """
-    subtrees = materialize(
-        nodes.selectExpr(
-            "node", "parent", "amount", "parent AS shortcut", "1L AS size", "amount AS total", "true AS growing"
-        )
+def _grow_subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
+    """Extend all subtrees until only loops still grow. A node with no more to give or get drops out."""
+    active = materialize(nodes.select("node", "parent", "amount")).selectExpr(
+        "*", "parent AS shortcut", "node AS lowest", "1L AS size", "amount AS total"
     )
-    previously_growing = None
+    is_active = F.col("growing") | F.col("shortcut").isNotNull()
+    finished, previously_growing = [], None
     while True:
-        subtrees, (growing,) = materialize_counting(_extend(subtrees), F.col("growing"))
-        if growing in (0, previously_growing):
-            return subtrees, growing
-        previously_growing = growing
+        subtrees, (growing, relabelled) = materialize_counting(
+            _extend(active), F.col("growing"), F.col("growing") & F.col("relabelled")
+        )
+        if growing in (0, previously_growing) and not relabelled:
+            return reduce(DataFrame.union, finished, subtrees), growing > 0
+        finished.append(subtrees.where(~is_active))
+        active, previously_growing = subtrees.where(is_active).drop("growing"), growing
 
 
 def _extend(subtrees: DataFrame) -> DataFrame:
-    shortcuts = subtrees.select("node", "shortcut")
+    shortcuts = subtrees.select("node", "shortcut", "lowest")
     stops = [f"stop_{jump}" for jump in range(jumps_per_pass(shortcuts))]
     walks = subtrees
     for stop in stops:
-        walks = walks.withColumnRenamed("shortcut", stop)
-        walks = lookup_join(walks, shortcuts.withColumnRenamed("node", stop), [stop], "left")
+        onward = shortcuts.toDF(stop, "shortcut", f"lowest_from_{stop}")
+        walks = lookup_join(walks.withColumnRenamed("shortcut", stop), onward, [stop], "left")
+
+    at_end = F.col("jump") == len(stops)
     gains = (
-        walks.select(F.explode(F.array(*stops)).alias("node"), "size", "total")
+        walks.select(F.posexplode(F.array(*stops, "shortcut")).alias("jump", "node"), "size", "total")
         .where("node IS NOT NULL")
         .groupBy("node")
-        .agg(F.sum("size").alias("size_gain"), F.sum("total").alias("total_gain"))
+        .agg(
+            F.sum(F.when(~at_end, F.col("size"))).alias("size_gain"),
+            F.sum(F.when(~at_end, F.col("total"))).alias("total_gain"),
+            F.bool_or(at_end).alias("growing"),
+        )
     )
+    lowest = f"least(lowest, {', '.join(f'lowest_from_{stop}' for stop in stops)})"
     return walks.join(gains, "node", "left").selectExpr(
         "node",
         "parent",
         "amount",
         "shortcut",
+        f"{lowest} < lowest AS relabelled",
+        f"{lowest} AS lowest",
         "size + coalesce(size_gain, 0) AS size",
         "total + coalesce(total_gain, 0) AS total",
-        "size_gain IS NOT NULL AS growing",
+        "coalesce(growing, false) AS growing",
     )
 
 
 def _loop_totals(subtrees: DataFrame) -> DataFrame:
     """Give each node on a loop the totals of the whole loop and of the trees that hang from it."""
-    on_loop = subtrees.where("growing")
-    members = on_loop.join(connected_components(on_loop.select("node", "parent")), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("loop")
-    )
+    members = subtrees.where("growing").selectExpr("node", "amount", "lowest AS loop")
     shares = subtrees.selectExpr("parent", "IF(growing, 1, size) AS size", "IF(growing, amount, total) AS total")
     loops = (
-        lookup_join(shares, members.withColumnRenamed("node", "parent"), ["parent"])
+        lookup_join(shares, members.selectExpr("node AS parent", "loop"), ["parent"])
         .groupBy("loop")
         .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
     )

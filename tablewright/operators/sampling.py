@@ -28,11 +28,12 @@ def stratified_sample(
     )
     lots = rows.withColumn("_lot", F.rand(seed))
     while True:
-        expected_place, band = F.col("_lot") * F.col("_rows"), margin * (F.sqrt("_wanted") + margin)
+        cut_off, band = F.col("_wanted") / F.col("_rows"), margin * (F.sqrt("_wanted") + margin) / F.col("_rows")
+        limits = sizes.withColumns({"_low": cut_off - band, "_high": cut_off + band})
         candidates = materialize(
-            lookup_join(lots, sizes, [stratum], nulls_match=True)
-            .where(expected_place < F.col("_wanted") + band)
-            .withColumn("_certain", expected_place < F.col("_wanted") - band)
+            lookup_join(lots, limits, [stratum], nulls_match=True)
+            .where("_lot < _high")
+            .withColumn("_certain", F.col("_lot") < F.col("_low"))
         )
         vacancies = materialize(_vacancies(candidates, sizes, stratum))
         if vacancies.where("_vacant NOT BETWEEN 0 AND _undecided").isEmpty():

@@ -1,29 +1,19 @@
-"""CSV files: strict reading of foreign files, type inference, and lossless export."""
+"""CSV files: strict reading of foreign files, and lossless export."""
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
-from tablewright.functions.sqltext import literal, quoted
-from tablewright.functions.times import DATE_PATTERN
+from tablewright.functions.sqltext import quoted
 from tablewright.plans.lineage import with_column_once
 from tablewright.schema import Columns, runtime_schema
 from tablewright.sources.text import read_lines
 from tablewright.storage import unique_name
 
-# The types that inference tries, narrowest first, with the form that their text must have.
-INFERABLE_TYPES = {
-    "int": INTEGER_PATTERN,
-    "bigint": INTEGER_PATTERN,
-    "double": NUMBER_PATTERN,
-    "date": DATE_PATTERN,
-}
-
 # A field is quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -65,58 +55,11 @@ class CsvFiles:
         values = [f"nullif(_values[{index}], '') AS {quoted(name)}" for index, name in enumerate(self.header)]
         return self._lines.where(is_data).selectExpr(*values)
 
-    def typed_records(self, keep_as_text: Collection[str] = ()) -> DataFrame:
-        """Return the data lines with types inferred from all of them.
-
-        Name codes that may look like numbers in ``keep_as_text``, or they lose their leading zeros.
-        """
-        records = self.records()
-        types = {row.column_name: row.data_type for row in infer_types(records).collect()}
-        types.update(dict.fromkeys(keep_as_text, "string"))
-        return records.selectExpr(
-            *(f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in self.header)
-        )
-
     def rejects(self) -> DataFrame:
         """Return the lines that are neither header nor data, with a ``reason``."""
         return self._lines.where(F.col("reason").isNotNull()).drop("_values")
 
 
-def retyped(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Turn columns of inferred types into the expected ``types``; a value that does not convert is null.
-
-    One odd value widens a whole inferred column, and this narrows the other values again.
-    """
-    columns = []
-    for name, inferred in rows.dtypes:
-        value, expected = F.col(quoted(name)), types[name]
-        converted = value.try_cast(expected)
-        if inferred == "string" and expected != "string":
-            converted = F.when(value.rlike(INFERABLE_TYPES[expected]), converted)
-        elif inferred != expected and expected != "string":
-            converted = F.lit(None) if "date" in (inferred, expected) else F.when(converted == value, converted)
-        columns.append(converted.cast(expected).alias(name))
-    return rows.select(*columns)
-
-
-def infer_types(texts: DataFrame) -> DataFrame:
-    """Find, in one pass, the narrowest type that holds every non-null value of each text column."""
-    columns = []
-    for column_no, name in enumerate(texts.columns, start=1):
-        value = quoted(name)
-        candidates = " ".join(
-            f"WHEN bool_and(CASE WHEN {value} RLIKE {literal(pattern)} "
-            f"THEN try_cast({value} AS {data_type}) IS NOT NULL "
-            f"WHEN {value} IS NOT NULL THEN false END) THEN '{data_type}'"
-            for data_type, pattern in INFERABLE_TYPES.items()
-        )
-        columns.append(
-            f"struct({column_no} AS column_no, {literal(name)} AS column_name, "
-            f"CASE {candidates} ELSE 'string' END AS data_type, count({value}) AS filled_values)"
-        )
-    return texts.selectExpr(f"inline(array({', '.join(columns)}))")
-
-
 def export_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
     """Write rows to a new folder as RFC 4180 CSV: null is an empty field, empty text is ``""``."""
     rows.write.options(**_LOSSLESS_DIALECT).csv(folder, header=header)

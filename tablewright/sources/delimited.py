@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, StructField
 
 from tablewright.functions.conversion import Conversion, first_fault
-from tablewright.functions.numbers import integer_range_pattern, parse_integer
+from tablewright.functions.numbers import INTEGER_PATTERN, integer_range_pattern, parse_integer
 from tablewright.functions.sqltext import literal, quoted
 from tablewright.functions.text import split_fields
 from tablewright.schema import Columns, as_struct, type_sql
@@ -45,16 +45,13 @@ class DelimitedFormat:
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Return the columns ``keep`` and the typed fields of the valid lines; ``rejects`` has the rest."""
-        values = [
-            f"try_cast({field.source} AS {type_sql(field.target.dataType)}) AS {quoted(field.target.name)}"
-            for field in self._conversions()
-        ]
-        return self._split(lines.where(self.is_valid())).selectExpr(*map(quoted, keep), *values)
+        return self._typed(self._split(lines.where(self.is_valid())), "_fields", keep)
 
     def parse_leniently(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Return a row for every line: missing and unreadable fields are null, extra ones ignored."""
-        values = [field.value() for field in self._conversions()]
-        return self._split(lines).selectExpr(*map(quoted, keep), *values)
+        integers_only = F.transform("_fields", lambda field: F.when(field.rlike(INTEGER_PATTERN), field))
+        checked = F.when(self.is_valid(), F.col("_fields")).otherwise(integers_only)
+        return self._typed(self._split(lines).withColumn("_checked", checked), "_checked", keep)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """Return the invalid lines with ``field_count``, ``reason`` and the faulty ``column_name``."""
@@ -105,6 +102,21 @@ class DelimitedFormat:
     def _split(self, lines: DataFrame) -> DataFrame:
         return lines.withColumn("_fields", split_fields(F.col("line"), self.separator))
 
+    def _typed(self, split: DataFrame, integers_from: str, keep: Sequence[str]) -> DataFrame:
+        """Pick the fields, then cast them. Two steps keep the generated code small enough for the JIT."""
+        picks, values = [], []
+        for index, field in enumerate(self._fields()):
+            name = quoted(field.name)
+            if field.dataType in _INTEGER_BITS:
+                picks.append(f"get({integers_from}, {index}) AS {name}")
+                number = f"try_cast({name} AS {type_sql(field.dataType)})"
+                values.append(f"IF({name} = {literal(self.null_token)}, NULL, {number}) AS {name}")
+            else:
+                picks.append(f"get(_fields, {index}) AS {name}")
+                values.append(name)
+        kept = [quoted(name) for name in keep]
+        return split.selectExpr(*kept, *picks).selectExpr(*kept, *values)
+
     def _conversions(self) -> list[Conversion]:
         conversions = []
         for index, field in enumerate(self._fields()):

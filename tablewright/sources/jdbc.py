@@ -59,25 +59,36 @@ class Database:
             result.next()
             return result.getLong(1)
 
-    def append(self, table: str, columns: str, rows: DataFrame) -> None:
-        """Insert every row exactly once into a table that has the given column list.
+    def fill(self, table: str, rows: DataFrame) -> None:
+        """Insert every row exactly once into an empty table that nobody else writes to.
 
         Each task commits on its own, so one that is rerun after its commit inserts its rows twice. The
-        rows therefore go to a staging table, and reach the target in one statement once their number
-        is right.
+        table's count reveals that, and the load then starts over. A load that fails leaves it empty.
         """
+        if self.count(table):
+            raise ValueError(f"{table} is not empty")
         expected = rows.count()
         for _ in range(MAX_LOAD_ATTEMPTS):
-            staging = unique_name(table)
-            self.create_table(staging, columns)
+            complete = False
             try:
-                self._insert(staging, rows)
-                if self.count(staging) == expected:
-                    self.execute(f"INSERT INTO {table} SELECT * FROM {staging}")
-                    return
+                self._insert(table, rows)
+                complete = self.count(table) == expected
             finally:
-                self.drop_table(staging)
-        raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
+                if not complete:
+                    self.execute(f"DELETE FROM {table}")
+            if complete:
+                return
+        raise RuntimeError(f"could not load exactly {expected} rows into {table}")
+
+    def append(self, table: str, columns: str, rows: DataFrame) -> None:
+        """Add rows to a table with the given column list, all at once, by way of a staging table."""
+        staging = unique_name(table)
+        self.create_table(staging, columns)
+        try:
+            self.fill(staging, rows)
+            self.execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+        finally:
+            self.drop_table(staging)
 
     def read_options(self, table: str, split_by: str, lowest: int, highest: int) -> dict[str, str]:
         """Return options that read a whole table in parallel, by ranges of a numeric column.
@@ -88,6 +99,9 @@ class Database:
         return {**self.options, "dbtable": table, **ranges}
 
     def _insert(self, table: str, rows: DataFrame) -> None:
+        if self.options["url"] == EMBEDDED_URL:
+            # The embedded database gets slower with every further writer.
+            rows = rows.coalesce(1)
         rows.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()
 
     @contextmanager

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.conversion import Conversion, first_fault
+from tablewright.functions.sqltext import quoted
 from tablewright.tables.definition import TableDefinition
 
 _MISFIT_MESSAGE = "row does not fit the table: "
@@ -34,25 +34,24 @@ class Conformer:
             Conversion(position, source.dataType, target, definition.trims_excess_spaces)
             for position, source, target in zip(positions, rows.schema, definition.schema, strict=True)
         ]
-        self._fault = first_fault(self._conversions)
 
     def fitting(self) -> DataFrame:
         """Return the rows that fit, converted."""
-        return self._convert(self._rows.where(self._fault.isNull()))
+        return self._select(self._rows.where(first_fault(self._conversions).isNull()), Conversion.value)
 
     def misfits(self) -> DataFrame:
         """Return the other rows unchanged, with ``misfit_reason`` and ``misfit_column``."""
-        flagged = self._rows.withColumn("_fault", self._fault).where("_fault IS NOT NULL")
-        explained = flagged.selectExpr(*self._rows.columns, "_fault.reason", "_fault.column_name")
-        return explained.toDF(*self._input_names, "misfit_reason", "misfit_column")
+        flagged = self._rows.withColumn("_fault", first_fault(self._conversions)).where("_fault IS NOT NULL")
+        return flagged.selectExpr("* EXCEPT (_fault)", "_fault.*").toDF(
+            *self._input_names, "misfit_reason", "misfit_column"
+        )
 
     def all_or_fail(self) -> DataFrame:
-        """Return all rows converted; the job that reads them fails at the first misfit."""
-        refuse = F.raise_error(F.concat(F.lit(_MISFIT_MESSAGE), self._fault.cast("string")))
-        return self._convert(self._rows.where(F.when(self._fault.isNull(), True).otherwise(refuse.isNull())))
+        """Return all rows converted; the job that stores them fails at the first misfit."""
+        return self._select(self._rows, lambda conversion: conversion.value_or_error(_MISFIT_MESSAGE))
 
-    def _convert(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(conversion.value() for conversion in self._conversions))
+    def _select(self, rows: DataFrame, value: Callable[[Conversion], str]) -> DataFrame:
+        return rows.selectExpr(*(f"{value(column)} AS {quoted(column.target.name)}" for column in self._conversions))
 
 
 @contextmanager
@@ -61,6 +60,6 @@ def refusing_misfits(table_name: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        if misfit := re.search(_MISFIT_MESSAGE + r"\{(\w+), (.*?)\}", str(error)):
-            raise LoadRefused(f"{table_name}: {misfit[1]} in column {misfit[2]}") from error
+        if misfit := re.search(_MISFIT_MESSAGE + r"(.*?)\. SQLSTATE", str(error)):
+            raise LoadRefused(f"{table_name}: {misfit[1]}") from error
         raise

@@ -77,10 +77,21 @@ def read_files(spark: SparkSession, definition: TableDefinition, folder: str) ->
 
 def bucket_of_file(path: Column, definition: TableDefinition) -> Column:
     """Return the bucket that a data file belongs to; 0 for a file that was written without one."""
-    pattern = r"_([0-9]+)\.[^/]*\z" if definition.keys else r"/_bucket=([0-9]+)/[^/]*\z"
+    pattern = r"_([0-9]+)\.[^/]*\z" if definition.keys else rf"/{BUCKET}=([0-9]+)/[^/]*\z"
     return F.coalesce(F.regexp_extract(path, pattern, 1).try_cast("int"), F.lit(0))
 
 
+def is_in_bucket(bucket: int, definition: TableDefinition) -> Column:
+    """Return a filter on ``read_files`` that selects one bucket's files before any is opened."""
+    if definition.keys:
+        return F.col("_metadata.file_name").contains(f"_{bucket:05}.")
+    if not definition.buckets:
+        return F.lit(True)
+    path = F.col("_metadata.file_path")
+    in_folder = path.contains(f"/{BUCKET}={bucket}/")
+    return in_folder | ~path.contains(f"/{BUCKET}=") if bucket == 0 else in_folder
+
+
 def _names(columns: Iterable[str]) -> str:
     return ", ".join(map(quoted, columns))
 

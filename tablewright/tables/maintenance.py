@@ -18,6 +18,7 @@ from tablewright.tables import layout
 from tablewright.tables.table import Table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+MIN_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -60,15 +61,14 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
         raise ValueError("folders are compacted whenever a merge or an overwrite rewrites them")
     sizes = data_files(table).groupBy("bucket_id").agg(F.count("*"), F.sum("bytes")).collect()
     files_before = sum(files for _, files, _ in sizes)
-    wanted = {bucket: min(files, math.ceil(size / target_file_bytes)) for bucket, files, size in sizes}
+    wanted = _files_per_bucket(sizes, target_file_bytes, table.spark.sparkContext.defaultParallelism)
     if sum(wanted.values()) == files_before:
         return Compaction(files_before, files_before)
 
     stored = table.scan()
-    stored_bucket = layout.bucket_of_file(F.col("_metadata.file_path"), table.definition)
 
     def write_bucket(folder: Location, bucket: int) -> None:
-        rows = stored.where(stored_bucket == bucket).withColumn(layout.BUCKET, F.lit(bucket))
+        rows = stored.where(layout.is_in_bucket(bucket, table.definition)).withColumn(layout.BUCKET, F.lit(bucket))
         target, options = f"{folder.uri}/compacted_{bucket}", table.definition.file_options
         layout.write_files(rows.coalesce(wanted[bucket]), table.name, table.definition, target, options)
 
@@ -81,3 +81,15 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
 
     table.rewrite(fill)
     return Compaction(files_before, data_files(table).count())
+
+
+def _files_per_bucket(sizes: Sequence[tuple[int, int, int]], target_file_bytes: int, cores: int) -> dict[int, int]:
+    """Choose how many files each of the buckets, given as ``(bucket, files, bytes)``, should have.
+
+    A table too small to give every core a full file gets smaller ones, if that still halves their number.
+    """
+    bytes_per_task = max(MIN_BYTES_PER_TASK, sum(size for _, _, size in sizes) // cores)
+    return {
+        bucket: max(min(files, math.ceil(size / target_file_bytes)), min(files // 2, size // bytes_per_task))
+        for bucket, files, size in sizes
+    }

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import anti_join
+from tablewright.operators.joins import distinct_keys, lookup_join
 from tablewright.operators.ranking import greatest_per_key
 from tablewright.plans.lineage import intermediate_results, materialize
+from tablewright.plans.sizing import can_broadcast
 from tablewright.tables.conform import Conformer, refusing_misfits
 from tablewright.tables.table import Table
 
@@ -23,15 +24,19 @@ def replace_matching(table: Table, changes: DataFrame, keys: Sequence[str]) -> N
     """Insert ``changes``, and remove every stored row that has the key of one of them."""
     with intermediate_results():
         changes = _staged(table, changes)
-        untouched = anti_join(_rows_in_reach(table, changes), changes, keys, nulls_match=True)
-        table.overwrite(untouched.unionByName(changes))
+        _swap_in(table, _rows_in_reach(table, changes), distinct_keys(changes, keys), changes)
 
 
 def keep_newest(table: Table, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
     """Keep one row per key: the greatest by ``version``, whether it is stored or among ``changes``."""
     with intermediate_results():
         changes = _staged(table, changes)
-        table.overwrite(greatest_per_key(_rows_in_reach(table, changes).unionByName(changes), keys, version))
+        stored, changed_keys = _rows_in_reach(table, changes), changes.select(*keys).distinct()
+        if can_broadcast(changed_keys) and not can_broadcast(stored):
+            contested = lookup_join(stored, changed_keys, keys, "left_semi", nulls_match=True)
+            _swap_in(table, stored, changed_keys, greatest_per_key(contested.union(changes), keys, version))
+        else:
+            table.overwrite(_by_folder(table, greatest_per_key(stored.union(changes), keys, version)))
 
 
 def serial_block(serial: Column, ids_per_run: int = 1_000_000, blocks: int = 256) -> Column:
@@ -55,3 +60,18 @@ def _rows_in_reach(table: Table, changes: DataFrame) -> DataFrame:
     folder = F.to_json(F.struct(*table.definition.folder_columns))
     touched = [row[0] for row in changes.select(folder).distinct().collect()]
     return table.read().where(folder.isin(touched))
+
+
+def _swap_in(table: Table, stored: DataFrame, changed_keys: DataFrame, new_rows: DataFrame) -> None:
+    """Replace the rows with the changed keys. If those are few, the other rows are copied unshuffled."""
+    kept = lookup_join(stored, changed_keys, changed_keys.columns, "left_anti", nulls_match=True)
+    if can_broadcast(changed_keys):
+        table.overwrite(kept.union(_by_folder(table, new_rows)))
+    else:
+        table.overwrite(_by_folder(table, kept.union(new_rows)))
+
+
+def _by_folder(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each folder's rows in as few tasks as its size allows, so that it gets few files."""
+    folder_columns = table.definition.folder_columns
+    return rows.hint("rebalance", *folder_columns) if folder_columns else rows

@@ -180,8 +180,6 @@ class Table:
     def _insert_into_folders(self, rows: DataFrame, load: LoadId | None, overwrite: bool) -> None:
         if load:
             raise ValueError("a table with folder_by columns does not track loads; merge into it instead")
-        if overwrite:
-            rows = rows.hint("rebalance", *self.definition.folder_columns)
         rows.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 

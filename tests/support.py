@@ -9,12 +9,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.schema import runtime_schema
 from tablewright.sources.dataset import Dataset
+from tablewright.storage import Location
 
 
 def write_dataset(data_dir: Path, dataset: Dataset, rows: list[dict], files: int = 3) -> None:
@@ -61,6 +63,21 @@ def partition_sizes(rows: DataFrame) -> list[int]:
     return list(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
 
 
+def local_path(location: Location) -> Path:
+    return Path(location.uri.removeprefix("file:"))
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """Return the same rows from tasks whose first attempt dies after handing them all on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
 def _aligned(table: pa.Table, exact: list[str], doubles: list[str]) -> list[tuple]:
     """Return the doubles of each row, in an order that their last digits hardly affect."""
     rows = zip(tuples(table.select(exact)), tuples(table.select(doubles)), strict=False)

@@ -55,6 +55,7 @@ SQL_OF_JOB = {
     flight_reports.delay_cause_rollup: flight_sql.DELAY_CAUSE_TOTALS,
     flight_reports.aircraft_delay_carryover: flight_sql.DELAY_CARRYOVER,
     flight_reports.airport_min_legs: flight_sql.FEWEST_LEGS,
+    flight_reports.approx_delay_percentiles: flight_sql.DELAY_PERCENTILES,
     flight_exports.flights_sorted_export: flight_sql.DEPARTURE_BOARD,
     flight_exports.jdbc_live_table: flight_sql.DATABASE_ROWS,
     flight_exports.record_function_map: flight_sql.TIMETABLE,
@@ -99,9 +100,31 @@ SQL_OF_JOB = {
     inventory.table_row_counts: inventory.ROW_COUNTS_SQL,
 }
 
+JOBS_WITH_JOINS = [
+    flight_loads.flight_text_strict_files,
+    flight_loads.flight_feed_merge,
+    flight_quality.flight_feed_diff,
+    flight_quality.repeated_flight_reports,
+    flight_reports.diverted_aircraft_days,
+    flight_reports.carrier_month_report,
+    flight_reports.airport_min_legs,
+    order_families.order_family,
+    order_families.merged_order_families,
+    order_families.stream_order_family,
+    order_trees.order_chain_depth,
+    order_trees.order_subtree_totals,
+    order_trees.order_routing_matrix,
+    post_reports.post_reply_threads,
+]
+
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, job, data_dir):
     result = job(spark, data_dir)
     assert not PlanSummary.of(result).pairs_all_rows
     assert_matches_sql(result, data_dir, SQL_OF_JOB[job])
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_JOINS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql_when_nothing_fits_a_broadcast(spark, job, awkward_dir, without_broadcasts):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL_OF_JOB[job])
