@@ -47,3 +47,10 @@ class PlanSummary:
     @property
     def pairs_all_rows(self) -> bool:
         return bool({"CartesianProduct", "BroadcastNestedLoopJoin"} & set(self.operators))
+
+    def __str__(self) -> str:
+        return (
+            f"{self.text.rstrip()}\n\nShuffles: {self.shuffles}\nFields read: {len(self.scanned_fields)}\n"
+            f"Pushed filters: {self.pushed_filters or 'none'}\nRuns Python: {self.runs_python}\n"
+            f"Pairs all rows: {self.pairs_all_rows}"
+        )

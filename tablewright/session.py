@@ -14,15 +14,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets longer methods, which makes generated code for wide rows several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     name: str = "tablewright", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The library also works in any session that a caller brings."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def separate_session(spark: SparkSession) -> SparkSession:

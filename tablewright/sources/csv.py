@@ -20,6 +20,7 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # Spark's defaults trim values, escape with backslashes and cut timestamps to milliseconds.
 _LOSSLESS_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -62,6 +63,8 @@ class CsvFiles:
 
 def export_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
     """Write rows to a new folder as RFC 4180 CSV: null is an empty field, empty text is ``""``."""
+    if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
+        raise ValueError("a null in the only column would be a blank line, which CSV readers skip")
     rows.write.options(**_LOSSLESS_DIALECT).csv(folder, header=header)
 
 

@@ -119,6 +119,11 @@ def test_csv_export_loses_no_digits_and_is_standard_csv(spark, tmp_path):
     assert [record[2] for record in csv.reader(file.read_text().splitlines())] == [rows[0][2]]
 
 
+def test_csv_export_refuses_rows_that_would_be_blank_lines(spark, tmp_path):
+    with pytest.raises(ValueError, match="blank line"):
+        export_csv(from_rows(spark, [("a",), (None,)], "note string"), str(tmp_path / "out"))
+
+
 def test_csv_files_name_their_columns_and_their_faults(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,"full name"\r\n1,"x, ""y"""\r\n2,\r\n3\r\n4,a"b\r\n5,0123456789A\r\n')
     files = CsvFiles(spark, str(tmp_path), max_chars=10)
