@@ -17,7 +17,7 @@ from tablewright.operators.ranking import top_per_group
 
 def hashtag_top_by_language(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank each language's tags by the number of distinct posts that use them."""
-    uses = tag_uses(POSTS.read(spark, data_dir).where("author.lang IS NOT NULL"), "author.lang", "id")
+    uses = tag_uses(POSTS.read(spark, data_dir), "author.lang", "id").where("lang IS NOT NULL")
     tags = uses.groupBy("lang", "tag").agg(F.count_distinct("id").alias("post_count"))
     top = top_per_group(tags, ["lang"], [F.desc("post_count"), "tag"], count)
     return top.select("lang", "place", "tag", "post_count")

@@ -68,8 +68,11 @@ class Location:
 
     def folder_names(self) -> list[str]:
         """List the names of the folders directly inside this one."""
-        entries = self._files.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+
+    def file_names(self) -> list[str]:
+        """List the names of the files directly inside this folder."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
     def new_folder(self, label: str) -> Location:
         """Make an empty folder with an unused name inside this one. Only such folders are removable."""
@@ -121,5 +124,8 @@ class Location:
         context = self._java("org.apache.hadoop.fs.FileContext")
         context.getFileContext(self._path.toUri(), self._files.getConf()).rename(draft, self._path, options)
 
+    def _entries(self) -> list:
+        return list(self._files.listStatus(self._path)) if self.exists() else []
+
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.sqltext import quoted
-from tablewright.plans.lineage import intermediate_results
 from tablewright.schema import Columns, as_struct, runtime_schema
-from tablewright.session import run_together, scoped_settings
+from tablewright.session import run_together
 from tablewright.streaming.converters import REJECT_REASON, convert
+from tablewright.streaming.runner import Runner, Sink
 from tablewright.tables.merge import keep_newest
 from tablewright.tables.table import LoadId, Table
 from tablewright.tables.warehouse import Warehouse
 
-Sink = Callable[[DataFrame, LoadId], None]
-
 _POLL_SECONDS = 0.02
 
 
@@ -34,7 +30,7 @@ class Streams:
         self.warehouse = warehouse
         self.interval_seconds = 0.0
         self._state_partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
-        self._streams: dict[str, _Stream] = {}
+        self._streams: dict[str, Runner] = {}
 
     def init(self, interval_seconds: float) -> None:
         """Set the batch interval of the streams that start from now on."""
@@ -65,6 +61,7 @@ class Streams:
         table = self.warehouse.create_table(into or f"{name}_history", columns, if_not_exists=True)
 
         def store(batch: DataFrame, load: LoadId) -> None:
+            is_new = not table.has_load(load)
             if REJECT_REASON in batch.columns:
                 rejected = F.col(REJECT_REASON).isNotNull()
                 writes = [
@@ -74,7 +71,8 @@ class Streams:
                 run_together(table.spark, writes)
             else:
                 table.append(batch, load=load)
-            table.read_load(load).createOrReplaceTempView(name)
+            if is_new:
+                table.read_load(load).createOrReplaceTempView(name)
 
         self.follow(name, rows, store)
         table.read().where(F.lit(False)).createOrReplaceTempView(name)
@@ -100,8 +98,8 @@ class Streams:
     def follow(self, name: str, rows: DataFrame, sink: Sink, output_mode: str = "append") -> None:
         """Declare a continuous query. After a failure, ``sink`` gets its last batch and load id again."""
         self._require_free(name)
-        checkpoint = f"{self.warehouse.root.uri}/_streams/{self.warehouse.qualify(name)}"
-        self._streams[name.lower()] = _Stream(rows, sink, output_mode, checkpoint, self._state_partitions)
+        checkpoint = self.warehouse.root / f"_streams/{self.warehouse.qualify(name)}"
+        self._streams[name.lower()] = Runner(rows, sink, output_mode, checkpoint, self._state_partitions)
 
     @property
     def running(self) -> list[str]:
@@ -145,49 +143,3 @@ class Streams:
     def _require_free(self, name: str) -> None:
         if name.lower() in self._streams:
             raise ValueError(f"stream {name} is already declared")
-
-
-class _Stream:
-    """One checkpointed streaming query that hands its batches to a sink."""
-
-    def __init__(self, rows: DataFrame, sink: Sink, output_mode: str, checkpoint: str, state_partitions: int) -> None:
-        self.query: StreamingQuery | None = None
-        self.stored_batches = 0
-        self._spark = rows.sparkSession
-        self._sink = sink
-        self._writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-        self._settings = {
-            "spark.sql.shuffle.partitions": state_partitions,
-            # In update mode, a batch without data would have nothing to emit.
-            "spark.sql.streaming.noDataMicroBatches.enabled": output_mode != "update",
-        }
-        self._writing = threading.Lock()
-        self._stopping = False
-
-    @property
-    def is_running(self) -> bool:
-        return self.query is not None and self.query.isActive
-
-    def start(self, **trigger: object) -> bool:
-        """Start the query unless it is running, and tell whether it was started."""
-        if self.is_running:
-            return False
-        self._stopping = False
-        with scoped_settings(self._spark, self._settings):
-            self.query = self._writer.trigger(**trigger).foreachBatch(self._take_batch).start()
-        return True
-
-    def stop(self) -> None:
-        if self.is_running:
-            with self._writing:
-                self._stopping = True
-            self.query.stop()
-
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The query id lives in the checkpoint, so batch numbers that start anew are not taken for replays.
-        query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with self._writing, intermediate_results():
-            if self._stopping:
-                raise InterruptedError("the stream is stopping; its next start takes this batch")
-            self._sink(batch, LoadId(query_id, batch_id))
-        self.stored_batches += 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -20,6 +21,8 @@ from tablewright.tables import layout
 from tablewright.tables.definition import TableDefinition
 from tablewright.tables.table import LoadId, Table, TableRecord, retire
 
+log = logging.getLogger(__name__)
+
 DEFAULT_NAMESPACE = "app"
 
 
@@ -43,6 +46,7 @@ class Warehouse:
     def for_job(cls, spark: SparkSession, label: str, namespace: str | None = None) -> Warehouse:
         """Open an empty warehouse in the shared folder, by default with a namespace of its own."""
         root = work_folder(spark, label)
+        log.info("the tables of this job are below %s", root.uri)
         return cls(spark, root.uri, namespace or root.name)
 
     def qualify(self, name: str) -> str:
@@ -119,10 +123,9 @@ class Warehouse:
 
     def open_all(self) -> list[Table]:
         """Open every table below the root, so that SQL text can name them after a restart."""
-        namespaces = self.root.folder_names() if self.root.exists() else []
         names = [
             f"{namespace}.{table}"
-            for namespace in namespaces
+            for namespace in self.root.folder_names()
             for table in (self.root / namespace).folder_names()
             if TableRecord.read(self.root / f"{namespace}/{table}")
         ]

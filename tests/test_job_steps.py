@@ -92,7 +92,8 @@ def test_a_growing_folder_is_loaded_file_by_file(warehouse, tmp_path):
             (tmp_path / name).write_text(flight_line())
         load_new_files(warehouse, str(tmp_path), "legs", run_no)
     assert warehouse.read("legs").count() == 2
-    assert {(Path(file).name, run) for file, run in tuples(warehouse.read("legs_files"))} == {("b.txt", 1), ("a.txt", 2)}
+    ledger = tuples(warehouse.read("legs_files"))
+    assert {(Path(file).name, run_no) for file, run_no in ledger} == {("b.txt", 1), ("a.txt", 2)}
 
 
 def test_a_refused_delivery_is_reported_and_changes_nothing(spark, warehouse, awkward_dir):

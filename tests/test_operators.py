@@ -18,7 +18,6 @@ from tablewright.operators.mapping import map_partitions, map_records
 from tablewright.operators.ranking import number_rows, sort_rows
 from tablewright.operators.regression import fit_least_squares
 from tablewright.operators.sampling import stratified_sample
-from tablewright.plans.summary import PlanSummary
 from tablewright.session import scoped_settings
 from tablewright.sources.records import from_rows
 from tests.support import bag, failing_once, partition_sizes, tuples
@@ -117,8 +116,8 @@ def test_retyping_narrows_the_values_that_fit(spark):
 
 def test_zoneless_times_convert_as_utc_in_any_session_zone(spark):
     times = [datetime(2016, 9, 25, 3, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
-    instant = utc_instant(F.col("time"))
-    converted = from_rows(spark, zip(times), "time timestamp_ntz").select(F.unix_micros(instant), utc_wall_clock(instant))
+    rows, instant = from_rows(spark, zip(times), "time timestamp_ntz"), utc_instant(F.col("time"))
+    converted = rows.select(F.unix_micros(instant), utc_wall_clock(instant))
     assert tuples(converted) == [(1_474_772_400_000_001, times[0]), (-1, times[1])]
 
 
