@@ -56,7 +56,11 @@ def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a bucketed table month by month and compact it; return daily totals and the file counts."""
     table = Warehouse.for_job(spark, "compaction").create_table("flights", FLIGHT_COLUMNS, options=BUCKETS_BY_DAY)
     flights = FLIGHTS.read(spark, data_dir)
-    months = [flights.where(f"pmod(monthi, 12) = {month}") for month in range(12)]
+    # The second test follows from the first, but unlike it lets the scan skip the other months.
+    months = [
+        flights.where(f"pmod(monthi, 12) = {month % 12} AND (monthi = {month} OR monthi NOT BETWEEN 1 AND 12)")
+        for month in range(1, 13)
+    ]
     run_together(spark, [partial(table.append, month) for month in months])
     outcome = compact(table)
     return (

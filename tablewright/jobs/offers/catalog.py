@@ -25,10 +25,10 @@ def client_key_lookup(spark: SparkSession, data_dir: str, article: int = 2) -> D
     """Publish the offers as ``app.partsupp``, and look one article up from a separate client session."""
     owner = Warehouse.for_job(spark, "lookup", DEFAULT_NAMESPACE)
     owner.detach("APP.PARTSUPP")
-    owner.create_table("APP.PARTSUPP", PARTSUPP.columns, options=BY_ARTICLE).append(PARTSUPP.read(spark, data_dir))
+    owner.create_table("APP.PARTSUPP", PARTSUPP.columns, "row", BY_ARTICLE).append(PARTSUPP.read(spark, data_dir))
 
     client = Warehouse(separate_session(spark), owner.root.uri)
-    log.info("preview: %s", client.preview("App.PartSupp").collect())
+    log.debug("preview: %s", client.preview("App.PartSupp").collect())
     log.info("schema: %s", client.schema_json("App.PartSupp"))
     return client.sql("SELECT * FROM App.PartSupp WHERE PS_PARTKEY = ?", [article])
 

@@ -100,7 +100,10 @@ def csv_export_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(KEYED_RECORDS.read(spark, data_dir).select("col1", "other2"))
     folder = f"{work_folder(spark, 'notes_export').uri}/notes"
     export_csv(table.read(), folder)
-    return warehouse.create_external_table("exported_notes", "csv", {"path": folder, **exported_csv_options()})
+    exported = warehouse.create_external_table("exported_notes", "csv", {"path": folder, **exported_csv_options()})
+    # Only the name goes. The files stay, and the query that was planned on them still reads them.
+    warehouse.drop_table("exported_notes")
+    return exported
 
 
 def int_text_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.hierarchy import jumps_per_pass
 from tablewright.operators.joins import lookup_join
 from tablewright.plans.lineage import materialize, materialize_counting
+from tablewright.plans.sizing import measured
 
 
 def descendant_totals(nodes: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def _extend(subtrees: DataFrame) -> DataFrame:
 
 def _loop_totals(subtrees: DataFrame) -> DataFrame:
     """Give each node on a loop the totals of the whole loop and of the trees that hang from it."""
-    members = subtrees.where("growing").selectExpr("node", "amount", "lowest AS loop")
+    members = measured(subtrees.where("growing").selectExpr("node", "amount", "lowest AS loop"))
     shares = subtrees.selectExpr("parent", "IF(growing, 1, size) AS size", "IF(growing, amount, total) AS total")
     loops = (
         lookup_join(shares, members.selectExpr("node AS parent", "loop"), ["parent"])

@@ -13,8 +13,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's size estimate, which takes no credit for filters or grouping."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Return a cautious size: never less than the whole of the inputs that the rows come from.
+
+    The optimizer alone assumes that all columns take equal room. In a wide, sparse table that understates a
+    filled column many times over.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    return max(_bytes_of(plan), sum(_bytes_of(inputs.apply(index)) for index in range(inputs.size())))
 
 
 def can_broadcast(rows: DataFrame) -> bool:
@@ -31,3 +37,7 @@ def measured(rows: DataFrame) -> DataFrame:
     if broadcast_limit(rows.sparkSession) < 0 or can_broadcast(rows):
         return rows
     return materialize(rows)
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

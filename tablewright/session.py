@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -36,8 +38,10 @@ def separate_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and session.conf.isModifiable(key):
-            session.conf.set(key, value)
+        if inherited.get(key) != value:
+            # Spark refuses settings that belong to the whole application.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 
@@ -70,5 +74,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     raised only after all of them have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import tempfile
 import uuid
 
@@ -45,13 +46,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        unqualified = self._java("org.apache.hadoop.fs.Path")(path)
-        self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(unqualified)
-        self.uri: str = self._path.toString()
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._files.makeQualified(given).toString()
 
-    def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{child}")
+    def __truediv__(self, name: str) -> Location:
+        child = copy.copy(self)
+        child.uri = f"{self.uri.rstrip('/')}/{name}"
+        return child
 
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
@@ -124,6 +127,10 @@ class Location:
         context = self._java("org.apache.hadoop.fs.FileContext")
         context.getFileContext(self._path.toUri(), self._files.getConf()).rename(draft, self._path, options)
 
+    @property
+    def _path(self):
+        return self._path_class(self.uri)
+
     def _entries(self) -> list:
         return list(self._files.listStatus(self._path)) if self.exists() else []
 

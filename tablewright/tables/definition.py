@@ -11,7 +11,7 @@ from tablewright.schema import Columns, as_struct
 
 DEFAULT_BUCKETS = 8
 
-# Both kinds are Parquet. Row tables serve lookups, so their row groups are small enough to skip finely.
+# Both kinds are Parquet. Row tables serve lookups: their files are sorted by key, in small row groups.
 _FILE_OPTIONS_BY_KIND = {"column": {}, "row": {"parquet.block.size": str(8 * 1024 * 1024)}}
 
 # Options that are kept with the table but have no effect, since the file system sees to these things.

@@ -12,15 +12,15 @@ from tablewright.schema import runtime_schema, type_sql
 from tablewright.storage import unique_name
 from tablewright.tables.definition import TableDefinition
 
-KIND_PROPERTY = "tablewright.kind"
+HOME_PROPERTY = "tablewright.home"
 BUCKET = "_bucket"
 
 # Without a shuffle each task writes one file per bucket. Beyond this many, those files get too small.
 MAX_BUCKETS_WITHOUT_SHUFFLE = 16
 
 
-def create_table_sql(name: str, definition: TableDefinition, location: str) -> str:
-    """Return the statement that enters a table into Spark's catalog."""
+def create_table_sql(name: str, definition: TableDefinition, home: str, data_folder: str) -> str:
+    """Return the statement that enters the table stored in the folder ``home`` into Spark's catalog."""
     columns = ", ".join(f"{quoted(field.name)} {type_sql(field.dataType)}" for field in definition.schema)
     options, clause = {"recursiveFileLookup": "true"}, ""
     if definition.folder_columns:
@@ -30,8 +30,9 @@ def create_table_sql(name: str, definition: TableDefinition, location: str) -> s
         clause = f"CLUSTERED BY ({_names(definition.keys)}) INTO {definition.buckets} BUCKETS"
     return (
         f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"OPTIONS ({_pairs(options | definition.load_options)}) {clause} LOCATION {literal(location)} "
-        f"TBLPROPERTIES ({_pairs({KIND_PROPERTY: definition.kind})})"
+        f"OPTIONS ({_pairs(options | definition.load_options)}) {clause} "
+        f"LOCATION {literal(f'{home}/{data_folder}')} "
+        f"TBLPROPERTIES ({_pairs({HOME_PROPERTY: home, 'tablewright.kind': definition.kind})})"
     )
 
 
@@ -60,6 +61,8 @@ def write_files(
         staging_table = unique_name(name)
         try:
             writer = rows.drop(BUCKET).write.bucketBy(definition.buckets, definition.keys)
+            if definition.kind == "row":
+                writer = writer.sortBy(definition.keys)
             writer.saveAsTable(staging_table, "parquet", path=folder, **options)
         finally:
             rows.sparkSession.sql(f"DROP TABLE IF EXISTS {staging_table}")

@@ -31,8 +31,9 @@ def keep_newest(table: Table, changes: DataFrame, keys: Sequence[str], version:
     """Keep one row per key: the greatest by ``version``, whether it is stored or among ``changes``."""
     with intermediate_results():
         changes = _staged(table, changes)
-        stored, changed_keys = _rows_in_reach(table, changes), changes.select(*keys).distinct()
-        if can_broadcast(changed_keys) and not can_broadcast(stored):
+        stored = _rows_in_reach(table, changes)
+        if not can_broadcast(stored) and can_broadcast(changed_keys := distinct_keys(changes, keys)):
+            # Few changes to many rows: only the rows that they compete with need a shuffle.
             contested = lookup_join(stored, changed_keys, keys, "left_semi", nulls_match=True)
             _swap_in(table, stored, changed_keys, greatest_per_key(contested.union(changes), keys, version))
         else:

@@ -12,12 +12,11 @@ it must not run at the same time as another write to the table.
 
 from __future__ import annotations
 
-import dataclasses
-import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -30,6 +29,7 @@ from tablewright.storage import Location
 from tablewright.tables import layout
 from tablewright.tables.conform import Conformer, refusing_misfits
 from tablewright.tables.definition import TableDefinition
+from tablewright.tables.metadata import TableRecord
 
 if TYPE_CHECKING:
     from tablewright.tables.warehouse import Warehouse
@@ -37,7 +37,7 @@ if TYPE_CHECKING:
 log = logging.getLogger(__name__)
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class LoadId:
     """Names an append so that repeating it stores nothing twice. A source's numbers must rise."""
 
@@ -53,32 +53,6 @@ class LoadId:
         return f"{self.source}.{self.number}"
 
 
-@dataclasses.dataclass(frozen=True)
-class TableRecord:
-    """What is kept on storage about a table, since Spark's catalog may not outlive the application.
-
-    ``rewritten_loads`` has, per source, the last load whose folder went into a rewrite.
-    """
-
-    definition: TableDefinition
-    data_folder: str
-    rewritten_loads: Mapping[str, int] = dataclasses.field(default_factory=dict)
-    dropped: bool = False
-
-    @classmethod
-    def read(cls, home: Location) -> TableRecord | None:
-        """Return the record in a table's folder, or None if there is no table."""
-        file = home / "table.json"
-        if not file.exists():
-            return None
-        stored = json.loads(file.read_text())
-        record = cls(**stored | {"definition": TableDefinition.from_json(stored["definition"])})
-        return None if record.dropped else record
-
-    def write(self, home: Location) -> None:
-        (home / "table.json").write_text(json.dumps(vars(self) | {"definition": self.definition.to_json()}))
-
-
 class Table:
     """A handle on a stored table. Get one from ``Warehouse.create_table`` or ``Warehouse.table``."""
 

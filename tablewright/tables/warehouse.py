@@ -19,7 +19,8 @@ from tablewright.sources.records import from_rows
 from tablewright.storage import Location, work_folder
 from tablewright.tables import layout
 from tablewright.tables.definition import TableDefinition
-from tablewright.tables.table import LoadId, Table, TableRecord, retire
+from tablewright.tables.metadata import CatalogEntry, TableRecord
+from tablewright.tables.table import LoadId, Table, retire
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ class Warehouse:
         return qualified
 
     def exists(self, name: str) -> bool:
-        return self._record(name) is not None or self._is_registered(name)
+        return self._record(name) is not None or self.spark.catalog.tableExists(self.qualify(name))
 
     def create_table(
         self,
@@ -109,17 +110,21 @@ class Warehouse:
         return self.create_external_table(dataset.name, "parquet", {"path": dataset.path(data_dir)}, dataset.columns)
 
     def table(self, name: str) -> Table:
-        """Open a stored table as it is now, registering it again if the catalog has forgotten it."""
+        """Open a stored table as it is now, registering it again if the catalog lacks it or is out of date."""
         record = self._record(name)
         if record is None:
             raise LookupError(f"no table {self.qualify(name)} is stored below {self.root.uri}")
-        if self._is_registered(name):
-            self.spark.catalog.refreshTable(self.qualify(name))
+        qualified, home, entry = self.qualify(name), self._home(name), self._catalog_entry(name)
+        if entry and entry.home != home.uri:
+            raise TableExists(f"the catalog has another table named {qualified}; detach that one first")
+        if entry and entry.location.endswith(record.data_folder):
+            self.spark.catalog.refreshTable(qualified)
         else:
+            self.detach(name)
             self._register(name, record)
             if record.definition.folder_columns:
-                self.spark.catalog.recoverPartitions(self.qualify(name))
-        return Table(self, self.qualify(name), self._home(name), record.definition)
+                self.spark.catalog.recoverPartitions(qualified)
+        return Table(self, qualified, home, record.definition)
 
     def open_all(self) -> list[Table]:
         """Open every table below the root, so that SQL text can name them after a restart."""
@@ -187,18 +192,20 @@ class Warehouse:
         This frees the name for a warehouse on another root. Tables that this library did not register
         are refused.
         """
-        if self._is_registered(name):
-            properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualify(name)}").collect()
-            if layout.KIND_PROPERTY not in {row.key for row in properties}:
+        if entry := self._catalog_entry(name):
+            if entry.home is None:
                 raise TableExists(f"{self.qualify(name)} does not belong to a warehouse")
             self.spark.sql(f"DROP TABLE {self.qualify(name)}")
 
     def drop_table(self, name: str, *, if_exists: bool = False) -> None:
         """Drop a table. An external table's data always stays; see ``retire`` for a stored table's."""
-        record = self._record(name)
-        if not (record or if_exists or self._is_registered(name)):
+        record, entry = self._record(name), self._catalog_entry(name)
+        if not (record or entry or if_exists):
             raise LookupError(f"no table {self.qualify(name)}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(name)}")
+        if entry:
+            if entry.owns_files or entry.home not in (None, self._home(name).uri):
+                raise TableExists(f"{self.qualify(name)} is not this warehouse's to drop")
+            self.spark.sql(f"DROP TABLE {self.qualify(name)}")
         if record:
             dataclasses.replace(record, dropped=True).write(self._home(name))
             retire(self._home(name) / record.data_folder)
@@ -209,13 +216,13 @@ class Warehouse:
     def _record(self, name: str) -> TableRecord | None:
         return TableRecord.read(self._home(name))
 
-    def _is_registered(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualify(name))
+    def _catalog_entry(self, name: str) -> CatalogEntry | None:
+        return CatalogEntry.find(self.spark, self.qualify(name))
 
     def _register(self, name: str, record: TableRecord) -> None:
         self._create_namespace(name)
-        location = self._home(name) / record.data_folder
-        self.spark.sql(layout.create_table_sql(self.qualify(name), record.definition, location.uri))
+        home = self._home(name).uri
+        self.spark.sql(layout.create_table_sql(self.qualify(name), record.definition, home, record.data_folder))
 
     def _create_namespace(self, table_name: str) -> None:
         namespace = self.qualify(table_name).partition(".")[0]

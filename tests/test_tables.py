@@ -6,6 +6,7 @@ import json
 import shutil
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,13 +219,43 @@ def test_another_session_sees_later_appends(spark, warehouse):
     assert client.preview(table.name, 3).count() == 3
 
 
-def test_only_a_warehouse_table_can_be_detached(warehouse):
+def test_a_table_that_belongs_to_someone_else_is_neither_detached_nor_dropped(warehouse):
     warehouse.sql("CREATE TABLE foreign_table USING parquet AS SELECT 1 AS k")
-    with pytest.raises(TableExists):
-        warehouse.detach("foreign_table")
+    for remove in (warehouse.detach, warehouse.drop_table):
+        with pytest.raises(TableExists):
+            remove("foreign_table")
     assert warehouse.read("foreign_table").count() == 1
 
 
+def test_warehouses_on_different_roots_do_not_mix_up_equal_names(spark, warehouse, tmp_path):
+    warehouse.append("t", pairs(spark, 5))
+    warehouse.detach("t")
+    other = Warehouse(spark, str(tmp_path), warehouse.namespace)
+    other.append("t", pairs(spark, 2))
+    with pytest.raises(TableExists):
+        warehouse.read("t")
+    other.detach("t")
+    assert warehouse.read("t").count() == 5
+
+
+def test_a_catalog_entry_that_missed_a_rewrite_is_brought_up_to_date(spark, warehouse):
+    table = warehouse.append("t", pairs(spark, 5))
+    old_folder = table.data_folder
+    table.overwrite(pairs(spark, 2))
+    spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{old_folder.uri}'")
+    assert warehouse.read("t").count() == 2
+
+
+def test_a_lookup_by_key_opens_only_one_bucket(spark, warehouse):
+    table = warehouse.create_table("t", "k int, v int", "row", LAYOUTS["keyed"])
+    table.append(pairs(spark, 30, partitions=1))
+    bucket = rows_by_bucket(table, ["k"]).where("k = 7").first().bucket_id
+    for file in data_files(table).where(F.col("bucket_id") != bucket).collect():
+        # The damage is made up for the test: opening one of these files would fail.
+        Path(file.path.removeprefix("file:")).write_bytes(bytes(file.bytes))
+    assert tuples(warehouse.sql("SELECT * FROM t WHERE k = ?", [7])) == [(7, 1)]
+
+
 def test_the_schema_is_delivered_as_declared(warehouse):
     table = warehouse.create_table("t", "Id BIGINT NOT NULL, code CHAR(6), price DECIMAL(38, 18), at TIMESTAMP_NTZ")
     assert StructType.fromJson(json.loads(warehouse.schema_json("T"))) == table.definition.schema
