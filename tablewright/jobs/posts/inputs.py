@@ -66,8 +66,9 @@ register_converter("json_post", flatten_json_posts)
 
 def tag_uses(posts: DataFrame, *keep: Column | str) -> DataFrame:
     """Return the columns ``keep`` and the lower-cased ``tag``, for every non-empty hashtag of every post."""
-    tags = posts.select(*keep, F.explode(F.array_remove("hashtags.text", "")).alias("tag"))
-    return tags.where("tag IS NOT NULL").withColumn("tag", F.lower("tag"))
+    # A filter after the explode would stop Spark from pruning the nested fields of the kept columns.
+    tags = F.filter("hashtags.text", lambda text: text != "")
+    return posts.select(*keep, F.explode(tags).alias("tag")).withColumn("tag", F.lower("tag"))
 
 
 def replay_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None, parts: int = 2) -> Replay:

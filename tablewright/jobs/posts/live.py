@@ -56,7 +56,7 @@ def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ``hashtag_window_counts`` in a table with a folder per day, open windows included."""
     replay = replay_posts(spark, data_dir, ["id", "hashtags"])
     counts = hashtag_window_counts(replay.stream()).withColumn("day", F.to_date("window_start"))
-    streams = Streams(Warehouse.for_job(spark, "hashtag_windows"))
+    streams = Streams(Warehouse.for_job(spark, "hashtag_windows"), state_on_disk=True)
     table = streams.maintain_table("tag_windows", counts, ["window_start", "tag"], ["post_count"], {"folder_by": "day"})
     replay.play(streams.catch_up)
     return table.read().drop("day")

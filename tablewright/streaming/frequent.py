@@ -23,8 +23,8 @@ class FrequentItems:
 
     def __call__(self, batch: DataFrame, load: LoadId) -> None:
         """Add the batch's exact counts, then lower all by the greatest count that finds no counter."""
-        counts = batch.toDF("item").where("item IS NOT NULL").rollup("item").count()
-        merged = self.summary.read().union(counts).groupBy("item").agg(F.sum("uses").alias("uses"))
+        uses = batch.toDF("item").where("item IS NOT NULL").selectExpr("explode(array(item, NULL))", "1")
+        merged = self.summary.read().union(uses).groupBy("item").agg(F.sum("uses").alias("uses"))
         leading = merged.orderBy(F.col("item").isNotNull(), F.desc("uses"), "item").limit(self.counters + 2)
         among_leading = Window.partitionBy()
         overfull = F.count("*").over(among_leading) == self.counters + 2

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,18 +19,17 @@ Sink = Callable[[DataFrame, LoadId], None]
 class Runner:
     """Starts and stops a query, never in the middle of a sink's write."""
 
-    def __init__(self, rows: DataFrame, sink: Sink, output_mode: str, checkpoint: Location, state_partitions: int):
+    def __init__(
+        self, rows: DataFrame, sink: Sink, output_mode: str, checkpoint: Location, settings: Mapping[str, object]
+    ) -> None:
         self.query: StreamingQuery | None = None
         self.stored_batches = 0
         self._spark = rows.sparkSession
         self._sink = sink
         self._checkpoint = checkpoint
         self._writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri)
-        self._settings = {
-            "spark.sql.shuffle.partitions": state_partitions,
-            # In update mode, a batch without data would have nothing to emit.
-            "spark.sql.streaming.noDataMicroBatches.enabled": output_mode != "update",
-        }
+        # In update mode, a batch without data would have nothing to emit.
+        self._settings = {**settings, "spark.sql.streaming.noDataMicroBatches.enabled": output_mode != "update"}
         self._writing = threading.Lock()
         self._stopping = False
         self._batches_begun_earlier: list[str] = []

@@ -18,18 +18,28 @@ from tablewright.tables.warehouse import Warehouse
 
 _POLL_SECONDS = 0.02
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 class Streams:
     """The streams of one warehouse, which also keeps their progress under their names.
 
     Every command can be repeated. A stream that is declared again, also by a later application, resumes
-    where it stopped. ``state_partitions`` is fixed at a stream's first start; the default is one per core.
+    where it stopped.
+
+    Two choices are fixed at a stream's first start: ``state_partitions``, by default one per core, and
+    ``state_on_disk``, for state that grows with the rate of input and may not fit in memory.
     """
 
-    def __init__(self, warehouse: Warehouse, state_partitions: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, state_partitions: int | None = None, state_on_disk: bool = False) -> None:
         self.warehouse = warehouse
         self.interval_seconds = 0.0
-        self._state_partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+        partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+        self._settings = {"spark.sql.shuffle.partitions": partitions} | (_STATE_ON_DISK if state_on_disk else {})
         self._streams: dict[str, Runner] = {}
 
     def init(self, interval_seconds: float) -> None:
@@ -99,7 +109,7 @@ class Streams:
         """Declare a continuous query. After a failure, ``sink`` gets its last batch and load id again."""
         self._require_free(name)
         checkpoint = self.warehouse.root / f"_streams/{self.warehouse.qualify(name)}"
-        self._streams[name.lower()] = Runner(rows, sink, output_mode, checkpoint, self._state_partitions)
+        self._streams[name.lower()] = Runner(rows, sink, output_mode, checkpoint, self._settings)
 
     @property
     def running(self) -> list[str]:

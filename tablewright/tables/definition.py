@@ -55,8 +55,8 @@ class TableDefinition:
             raise ValueError("a table needs at least one bucket")
         if self.folder_columns and self.folder_columns != names[-len(self.folder_columns) :]:
             raise ValueError("folder_by must name the last columns of the table, in order")
-        if self.folder_columns and self.buckets:
-            raise ValueError("a table is laid out in folders or in buckets, not both")
+        if self.folder_columns and self.buckets and not self.keys:
+            raise ValueError("the buckets of a table with folders need partition_by keys")
 
     @property
     def keys(self) -> list[str]:

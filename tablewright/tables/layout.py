@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,15 @@ MAX_BUCKETS_WITHOUT_SHUFFLE = 16
 def create_table_sql(name: str, definition: TableDefinition, home: str, data_folder: str) -> str:
     """Return the statement that enters the table stored in the folder ``home`` into Spark's catalog."""
     columns = ", ".join(f"{quoted(field.name)} {type_sql(field.dataType)}" for field in definition.schema)
-    options, clause = {"recursiveFileLookup": "true"}, ""
+    options, clauses = {"recursiveFileLookup": "true"}, []
     if definition.folder_columns:
         options = {"partitionOverwriteMode": "dynamic"}
-        clause = f"PARTITIONED BY ({_names(definition.folder_columns)})"
-    elif definition.keys:
-        clause = f"CLUSTERED BY ({_names(definition.keys)}) INTO {definition.buckets} BUCKETS"
+        clauses.append(f"PARTITIONED BY ({_names(definition.folder_columns)})")
+    if definition.keys:
+        clauses.append(f"CLUSTERED BY ({_names(definition.keys)}) INTO {definition.buckets} BUCKETS")
     return (
         f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"OPTIONS ({_pairs(options | definition.load_options)}) {clause} "
+        f"OPTIONS ({_pairs(options | definition.load_options)}) {' '.join(clauses)} "
         f"LOCATION {literal(f'{home}/{data_folder}')} "
         f"TBLPROPERTIES ({_pairs({HOME_PROPERTY: home, 'tablewright.kind': definition.kind})})"
     )
@@ -39,7 +39,8 @@ def create_table_sql(name: str, definition: TableDefinition, home: str, data_fol
 def assign_buckets(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Add the column ``BUCKET``: the hash of the keys, or a turn in dealing out rows that have none.
 
-    A bucket is a set of files, not a task: however many rows one key has, many tasks write them.
+    A bucket is a set of files, not a task: however many rows one key has, many tasks write them. That
+    also holds after a rebalance, which unlike a repartition splits what is too large for one task.
     """
     buckets = definition.buckets
     if not buckets:
@@ -47,11 +48,18 @@ def assign_buckets(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     if not definition.keys:
         turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
         return rows.withColumn(BUCKET, F.pmod(turn, F.lit(buckets)))
-    rows = rows.withColumn(BUCKET, F.pmod(F.hash(*map(quoted, definition.keys)), F.lit(buckets)))
-    # Unlike repartition, rebalance splits an oversized bucket over several tasks.
+    rows = rows.withColumn(BUCKET, _bucket_of_keys(definition))
     return rows.hint("rebalance", BUCKET) if buckets > MAX_BUCKETS_WITHOUT_SHUFFLE else rows
 
 
+def gather_by_folder(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Shuffle the rows for each bucket of each folder into as few tasks, and so files, as their size allows."""
+    if not definition.folder_columns:
+        return rows
+    bucket = _bucket_of_keys(definition) if definition.keys else F.lit(0)
+    return rows.withColumn(BUCKET, bucket).hint("rebalance", *definition.folder_columns, BUCKET).drop(BUCKET)
+
+
 def write_files(
     rows: DataFrame, name: str, definition: TableDefinition, folder: str, options: Mapping[str, str]
 ) -> None:
@@ -72,10 +80,11 @@ def write_files(
         rows.drop(BUCKET).write.save(folder, "parquet", "append", **options)
 
 
-def read_files(spark: SparkSession, definition: TableDefinition, folder: str) -> DataFrame:
-    """Scan a table's files in splits of even size, with no regard to buckets."""
+def read_files(spark: SparkSession, definition: TableDefinition, folder: str, only: Sequence[str] = ()) -> DataFrame:
+    """Scan a table's files, or ``only`` those in some subfolders, in even splits with no regard to buckets."""
     reader = spark.read.schema(runtime_schema(definition.schema))
-    return reader.option("recursiveFileLookup", not definition.folder_columns).parquet(folder)
+    options = {"basePath": folder} if definition.folder_columns else {"recursiveFileLookup": True}
+    return reader.options(**options).parquet(*(only or [folder]))
 
 
 def bucket_of_file(path: Column, definition: TableDefinition) -> Column:
@@ -95,6 +104,10 @@ def is_in_bucket(bucket: int, definition: TableDefinition) -> Column:
     return in_folder | ~path.contains(f"/{BUCKET}=") if bucket == 0 else in_folder
 
 
+def _bucket_of_keys(definition: TableDefinition) -> Column:
+    return F.pmod(F.hash(*map(quoted, definition.keys)), F.lit(definition.buckets))
+
+
 def _names(columns: Iterable[str]) -> str:
     return ", ".join(map(quoted, columns))
 

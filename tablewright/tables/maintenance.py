@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import CountMismatch
-from tablewright.session import run_together
+from tablewright.session import run_together, scoped_settings
 from tablewright.sources.records import from_rows
 from tablewright.storage import Location
 from tablewright.tables import layout
@@ -52,19 +52,36 @@ def data_files(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a table into files of about the target size, if that leaves fewer files.
+    """Rewrite a table into files of about the target size, where that leaves fewer files."""
+    files = data_files(table).withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
+    groups = ["folder", "bucket_id"] if table.definition.folder_columns else ["bucket_id"]
+    sizes = files.groupBy(*groups).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+    rewrite = _compact_folders if table.definition.folder_columns else _compact_buckets
+    files_before = rewrite(table, sizes, target_file_bytes)
+    return Compaction(files_before, data_files(table).count())
+
+
+def _compact_folders(table: Table, sizes: DataFrame, target_file_bytes: int) -> int:
+    """Overwrite only the folders that have a bucket of small files; return the table's earlier file count."""
+    # Spark sizes a task by its shuffled bytes, which are several times those of the file that it writes.
+    has_small_files = (F.col("files") > 1) & (F.col("bytes") / F.col("files") < target_file_bytes / 16)
+    folders = sizes.groupBy("folder").agg(F.sum("files"), F.bool_or(has_small_files)).collect()
+    if scattered := [folder for folder, _, is_scattered in folders if is_scattered]:
+        rows = layout.read_files(table.spark, table.definition, table.data_folder.uri, only=scattered)
+        with scoped_settings(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes}):
+            table.overwrite(layout.gather_by_folder(rows, table.definition))
+    return sum(files for _, files, _ in folders)
+
+
+def _compact_buckets(table: Table, sizes: DataFrame, target_file_bytes: int) -> int:
+    """Rewrite a table without folders; return its earlier file count.
 
     Nothing is shuffled: each bucket's files are read by as many tasks as it should have files, so a
     large bucket gets many. The table switches to the new files only if they hold as many rows.
     """
-    if table.definition.folder_columns:
-        raise ValueError("folders are compacted whenever a merge or an overwrite rewrites them")
-    sizes = data_files(table).groupBy("bucket_id").agg(F.count("*"), F.sum("bytes")).collect()
-    files_before = sum(files for _, files, _ in sizes)
-    wanted = _files_per_bucket(sizes, target_file_bytes, table.spark.sparkContext.defaultParallelism)
-    if sum(wanted.values()) == files_before:
-        return Compaction(files_before, files_before)
-
+    buckets = sizes.collect()
+    files_before = sum(bucket.files for bucket in buckets)
+    wanted = _files_per_bucket(buckets, target_file_bytes, table.spark.sparkContext.defaultParallelism)
     stored = table.scan()
 
     def write_bucket(folder: Location, bucket: int) -> None:
@@ -79,8 +96,9 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
         if rows_after != rows_before:
             raise CountMismatch(f"compacting {table.name} turned {rows_before} rows into {rows_after}")
 
-    table.rewrite(fill)
-    return Compaction(files_before, data_files(table).count())
+    if sum(wanted.values()) < files_before:
+        table.rewrite(fill)
+    return files_before
 
 
 def _files_per_bucket(sizes: Sequence[tuple[int, int, int]], target_file_bytes: int, cores: int) -> dict[int, int]:

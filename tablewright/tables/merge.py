@@ -17,6 +17,7 @@ from tablewright.operators.ranking import greatest_per_key
 from tablewright.plans.lineage import intermediate_results, materialize
 from tablewright.plans.sizing import can_broadcast
 from tablewright.tables.conform import Conformer, refusing_misfits
+from tablewright.tables.layout import gather_by_folder
 from tablewright.tables.table import Table
 
 
@@ -37,7 +38,7 @@ def keep_newest(table: Table, changes: DataFrame, keys: Sequence[str], version:
             contested = lookup_join(stored, changed_keys, keys, "left_semi", nulls_match=True)
             _swap_in(table, stored, changed_keys, greatest_per_key(contested.union(changes), keys, version))
         else:
-            table.overwrite(_by_folder(table, greatest_per_key(stored.union(changes), keys, version)))
+            table.overwrite(gather_by_folder(greatest_per_key(stored.union(changes), keys, version), table.definition))
 
 
 def serial_block(serial: Column, ids_per_run: int = 1_000_000, blocks: int = 256) -> Column:
@@ -67,12 +68,6 @@ def _swap_in(table: Table, stored: DataFrame, changed_keys: DataFrame, new_rows:
     """Replace the rows with the changed keys. If those are few, the other rows are copied unshuffled."""
     kept = lookup_join(stored, changed_keys, changed_keys.columns, "left_anti", nulls_match=True)
     if can_broadcast(changed_keys):
-        table.overwrite(kept.union(_by_folder(table, new_rows)))
+        table.overwrite(kept.union(gather_by_folder(new_rows, table.definition)))
     else:
-        table.overwrite(_by_folder(table, kept.union(new_rows)))
-
-
-def _by_folder(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each folder's rows in as few tasks as its size allows, so that it gets few files."""
-    folder_columns = table.definition.folder_columns
-    return rows.hint("rebalance", *folder_columns) if folder_columns else rows
+        table.overwrite(gather_by_folder(kept.union(new_rows), table.definition))

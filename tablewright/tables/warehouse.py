@@ -98,7 +98,7 @@ class Warehouse:
             if if_not_exists:
                 return self.read(name)
             raise TableExists(self.qualify(name))
-        self._create_namespace(name)
+        self._create_namespace(self._namespace_of(name))
         if "path" in options:
             # The catalog would take a relative path as relative to the namespace's folder.
             options = {**options, "path": Location(self.spark, options["path"]).uri}
@@ -153,14 +153,14 @@ class Warehouse:
     def sql(self, text: str, parameters: Sequence | Mapping[str, object] | None = None) -> DataFrame:
         """Run Spark SQL, in which plain table names refer to this warehouse's namespace.
 
-        Parameters are bound to ``?`` or ``:name`` as values. An ``INSERT`` statement follows Spark's
-        rules, which do not check required columns.
+        Parameters are bound to ``?`` or ``:name`` as values. Statements follow Spark's rules: ``INSERT``
+        does not check required columns, and ``DROP TABLE`` does no more than ``detach``.
         """
         if parameters is not None:
             parameters = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
-        self._create_namespace("any")
+        self._create_namespace(self.namespace)
         catalog.setCurrentDatabase(self.namespace)
         try:
             return self.spark.sql(text, parameters)
@@ -220,12 +220,14 @@ class Warehouse:
         return CatalogEntry.find(self.spark, self.qualify(name))
 
     def _register(self, name: str, record: TableRecord) -> None:
-        self._create_namespace(name)
+        self._create_namespace(self._namespace_of(name))
         home = self._home(name).uri
         self.spark.sql(layout.create_table_sql(self.qualify(name), record.definition, home, record.data_folder))
 
-    def _create_namespace(self, table_name: str) -> None:
-        namespace = self.qualify(table_name).partition(".")[0]
+    def _namespace_of(self, name: str) -> str:
+        return self.qualify(name).partition(".")[0]
+
+    def _create_namespace(self, namespace: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal((self.root / namespace).uri)}")
 
 

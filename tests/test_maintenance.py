@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tablewright.operators.checks import CountMismatch
 from tablewright.session import scoped_settings
 from tablewright.sources.records import from_rows
+from tablewright.storage import unique_name
 from tablewright.tables import layout
 from tablewright.tables.maintenance import Compaction, bucket_sizes, compact, data_files
 from tablewright.tables.merge import keep_newest, replace_matching, serial_block
+from tablewright.tables.warehouse import Warehouse
 from tests.support import bag, tuples
 
 
@@ -42,6 +44,18 @@ def test_files_of_the_target_size_are_left_alone(spark, warehouse):
     assert 1 < compact(table, target_file_bytes=3000).files_after < 7
 
 
+@pytest.mark.parametrize("options", [{}, {"partition_by": "k", "buckets": 2}], ids=str)
+def test_compaction_rewrites_only_the_folders_with_small_files(spark, tmp_path, options):
+    warehouse = Warehouse(spark, str(tmp_path / "my tables"), unique_name("test"))
+    table = warehouse.create_table("t", "k bigint, day string", options={"folder_by": "day", **options})
+    table.append(spark.range(90, numPartitions=1).selectExpr("id", "'tidy'"))
+    tidy_files = bag(data_files(table))
+    table.append(spark.range(90, numPartitions=3).selectExpr("id", "IF(id % 2 = 0, 'a/b: 100%', NULL)"))
+    rows, buckets = bag(table.read()), options.get("buckets", 1)
+    assert compact(table) == Compaction(files_before=7 * buckets, files_after=3 * buckets)
+    assert bag(table.read()) == rows and tidy_files <= bag(data_files(table))
+
+
 def test_a_compaction_that_loses_rows_is_not_applied(spark, warehouse, monkeypatch):
     table, write_files = scattered_table(spark, warehouse), layout.write_files
     monkeypatch.setattr(layout, "write_files", lambda rows, *rest: write_files(rows.where("v >= 0"), *rest))

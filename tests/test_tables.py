@@ -28,6 +28,7 @@ LAYOUTS = {
     "many buckets": {"partition_by": "k", "buckets": 20},
     "keyless": {"buckets": 3},
     "folders": {"folder_by": "v"},
+    "keyed folders": {"folder_by": "v", "partition_by": "k", "buckets": 2},
 }
 each_layout = pytest.mark.parametrize("options", LAYOUTS.values(), ids=LAYOUTS)
 
