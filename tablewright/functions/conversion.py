@@ -26,6 +26,7 @@ class Conversion:
     source_type: DataType
     target: StructField
     trim_excess_spaces: bool = False
+    allow_empty_text: bool = True
 
     def value(self) -> str:
         """Return the converted value as SQL; it is null where the source cannot be converted."""
@@ -56,6 +57,8 @@ class Conversion:
             yield "overflow", lost_in_cast
         elif self._changes_type():
             yield "not_convertible", lost_in_cast
+        if not self.allow_empty_text and self._target_type() == "string":
+            yield "empty_text", f"{self._cast()} = ''"
         if is_bounded_text(self.target.dataType):
             text = f"rtrim({self._cast()})" if self.trim_excess_spaces else self._cast()
             yield "too_long", f"length({text}) > {self.target.dataType.length}"

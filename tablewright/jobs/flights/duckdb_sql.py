@@ -26,9 +26,9 @@ _UNREADABLE = ", ".join(
 )
 _WITH_FEED = f"""
 WITH parsed AS MATERIALIZED (SELECT *, {_VALUES} FROM (SELECT *, string_split(line, ',') AS f FROM flight_lines)),
-judged AS MATERIALIZED (
+checked AS MATERIALIZED (
     SELECT *, coalesce({_UNREADABLE}) AS fault, len(f) = 29 AND fault IS NULL AS valid FROM parsed),
-feed AS (SELECT * FROM judged WHERE valid)
+feed AS (SELECT * FROM checked WHERE valid)
 """
 
 VALID_FEED_ROWS = f"{_WITH_FEED} SELECT {_ALL}, {_SLOT} FROM feed"
@@ -45,19 +45,19 @@ SELECT line_id, file_name, line, len(f)::INT AS field_count,
     CASE WHEN len(f) != 29 THEN 'field_count' WHEN fault.text = 'NA' THEN 'required_null'
          WHEN regexp_full_match(fault.text, '-?[0-9]+') THEN 'overflow' ELSE 'not_integer' END AS reason,
     CASE WHEN len(f) = 29 THEN fault.name END AS column_name
-FROM judged WHERE NOT valid
+FROM checked WHERE NOT valid
 """
 
 FILE_VERDICTS = f"""{_WITH_FEED}
 SELECT file_name, count(*) AS line_count, count(*) FILTER (NOT valid) AS invalid_lines,
     min(line_id) FILTER (NOT valid) AS first_invalid_line_id,
     CASE WHEN bool_and(valid) THEN count(*) ELSE 0 END AS stored_rows
-FROM judged GROUP BY file_name
+FROM checked GROUP BY file_name
 """
 
 FILES_BY_RUN = f"""{_WITH_FEED}
 SELECT file_name, (ntile(2) OVER (ORDER BY file_name))::INT AS run_no, count(*) FILTER (valid) AS stored_rows
-FROM judged GROUP BY file_name
+FROM checked GROUP BY file_name
 """
 
 FIELD_AUDIT = """

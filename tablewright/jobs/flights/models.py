@@ -22,7 +22,7 @@ def stratified_flight_sample(spark: SparkSession, data_dir: str, seed: int = 0)
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each flight of the later months its chance of arriving late, judged by the schedule alone."""
+    """Give each flight of the later months its chance of arriving late, going by the schedule alone."""
     schedule = ["monthi", "dayofweek", "crsdeptime", "uniquecarrier", "origin", "dest", "distance"]
     arrived = FLIGHTS.read(spark, data_dir).where("arrdelay IS NOT NULL")
     flights = arrived.select(*schedule, is_late("arrdelay").cast("int").alias("is_late"))

@@ -71,11 +71,10 @@ def within_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     salts = F.broadcast(_salts_of_heavy_keys(rows, keys))
-    salt_count = F.coalesce("_salts", F.lit(1))
-    salted_rows = _join(rows, salts, keys, "left", True).withColumn("_salt", F.pmod(_scatter(rows), salt_count))
-    copied_lookup = _join(lookup, salts, keys, "left", True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
-    )
+    own_salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(_scatter(rows), "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    salted_rows = _join(rows, salts, keys, "left", nulls_match=True).withColumn("_salt", own_salt)
+    copied_lookup = _join(lookup, salts, keys, "left", nulls_match=True).withColumn("_salt", every_salt)
     joined = _join(salted_rows.drop("_salts"), copied_lookup.drop("_salts"), [*keys, "_salt"], how, nulls_match)
     return joined.drop("_salt")
 

@@ -30,8 +30,10 @@ class Conformer:
         positions = [f"_{index}" for index in range(len(rows.columns))]
         self._input_names = rows.columns
         self._rows = rows.toDF(*positions)
+        # Spark would read the folder of an empty text back as null.
+        trim, folders = definition.trims_excess_spaces, definition.folder_columns
         self._conversions = [
-            Conversion(position, source.dataType, target, definition.trims_excess_spaces)
+            Conversion(position, source.dataType, target, trim, allow_empty_text=target.name not in folders)
             for position, source, target in zip(positions, rows.schema, definition.schema, strict=True)
         ]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,11 @@ BUCKET = "_bucket"
 MAX_BUCKETS_WITHOUT_SHUFFLE = 16
 
 
+def home_id(home: str) -> str:
+    """Identify a table's folder in the catalog, which would hide a path with a word like "token" in it."""
+    return hashlib.sha256(home.encode()).hexdigest()
+
+
 def create_table_sql(name: str, definition: TableDefinition, home: str, data_folder: str) -> str:
     """Return the statement that enters the table stored in the folder ``home`` into Spark's catalog."""
     columns = ", ".join(f"{quoted(field.name)} {type_sql(field.dataType)}" for field in definition.schema)
@@ -32,7 +38,7 @@ def create_table_sql(name: str, definition: TableDefinition, home: str, data_fol
         f"CREATE TABLE {name} ({columns}) USING parquet "
         f"OPTIONS ({_pairs(options | definition.load_options)}) {' '.join(clauses)} "
         f"LOCATION {literal(f'{home}/{data_folder}')} "
-        f"TBLPROPERTIES ({_pairs({HOME_PROPERTY: home, 'tablewright.kind': definition.kind})})"
+        f"TBLPROPERTIES ({_pairs({HOME_PROPERTY: home_id(home), 'tablewright.kind': definition.kind})})"
     )
 
 

@@ -41,10 +41,10 @@ class TableRecord:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """A table in Spark's catalog. ``home`` is its folder if a warehouse registered it."""
+    """A table in Spark's catalog. It has a ``home_id`` if a warehouse registered it."""
 
     location: str
-    home: str | None
+    home_id: str | None
     owns_files: bool
 
     @classmethod

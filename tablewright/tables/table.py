@@ -8,6 +8,8 @@ A table lives in one folder::
 An append writes beside the data folder and is renamed into it when complete. Failed and concurrent
 appends therefore never see each other's files. A rewrite fills a new data folder and switches to it;
 it must not run at the same time as another write to the table.
+
+A table with ``folder_by`` columns is a partitioned Spark table instead, written with ``insertInto``.
 """
 
 from __future__ import annotations

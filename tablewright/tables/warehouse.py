@@ -115,7 +115,7 @@ class Warehouse:
         if record is None:
             raise LookupError(f"no table {self.qualify(name)} is stored below {self.root.uri}")
         qualified, home, entry = self.qualify(name), self._home(name), self._catalog_entry(name)
-        if entry and entry.home != home.uri:
+        if entry and entry.home_id != layout.home_id(home.uri):
             raise TableExists(f"the catalog has another table named {qualified}; detach that one first")
         if entry and entry.location.endswith(record.data_folder):
             self.spark.catalog.refreshTable(qualified)
@@ -193,7 +193,7 @@ class Warehouse:
         are refused.
         """
         if entry := self._catalog_entry(name):
-            if entry.home is None:
+            if entry.home_id is None:
                 raise TableExists(f"{self.qualify(name)} does not belong to a warehouse")
             self.spark.sql(f"DROP TABLE {self.qualify(name)}")
 
@@ -203,7 +203,7 @@ class Warehouse:
         if not (record or entry or if_exists):
             raise LookupError(f"no table {self.qualify(name)}")
         if entry:
-            if entry.owns_files or entry.home not in (None, self._home(name).uri):
+            if entry.owns_files or entry.home_id not in (None, layout.home_id(self._home(name).uri)):
                 raise TableExists(f"{self.qualify(name)} is not this warehouse's to drop")
             self.spark.sql(f"DROP TABLE {self.qualify(name)}")
         if record:

@@ -85,6 +85,17 @@ def test_fixed_length_text_is_padded_and_excess_spaces_can_be_trimmed(warehouse)
     assert bag(table.scan()) == Counter([("a  ", "a "), (" 🙂 ", "ab "), (None, None)])
 
 
+def test_empty_text_cannot_name_a_folder(warehouse):
+    table = warehouse.create_table("t", "k int, day string", options={"folder_by": "day"})
+    with pytest.raises(LoadRefused, match="empty_text in column day"):
+        table.insert([(1, "")])
+
+
+def test_a_name_that_spark_takes_for_a_secret_can_be_reopened(spark, warehouse):
+    warehouse.append("url_tokens", pairs(spark, 3))
+    assert warehouse.read("url_tokens").count() == 3
+
+
 def test_odd_column_names_and_nested_types_survive(spark, warehouse):
     rows = spark.sql("SELECT 1 AS `a.b`, named_struct('x y', array(1)) AS `select`, map('k', 1) AS `it's`")
     assert tuples(warehouse.append("t", rows).read()) == tuples(rows)
