@@ -20,6 +20,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM only interprets longer methods, which makes generated code for wide rows several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and iterative jobs run the same plans again and again, in sessions cloned from this one. These
+    # two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression takes several more calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

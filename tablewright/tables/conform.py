@@ -27,14 +27,14 @@ class Conformer:
     def __init__(self, rows: DataFrame, definition: TableDefinition) -> None:
         if len(rows.columns) != len(definition.schema):
             raise ValueError(f"the table has {len(definition.schema)} columns, the rows {len(rows.columns)}")
-        positions = [f"_{index}" for index in range(len(rows.columns))]
-        self._input_names = rows.columns
-        self._rows = rows.toDF(*positions)
+        if len({name.lower() for name in rows.columns}) < len(rows.columns):
+            rows = rows.toDF(*definition.schema.names)
+        self._rows = rows
         # Spark would read the folder of an empty text back as null.
         trim, folders = definition.trims_excess_spaces, definition.folder_columns
         self._conversions = [
-            Conversion(position, source.dataType, target, trim, allow_empty_text=target.name not in folders)
-            for position, source, target in zip(positions, rows.schema, definition.schema, strict=True)
+            Conversion(quoted(source.name), source.dataType, target, trim, allow_empty_text=target.name not in folders)
+            for source, target in zip(rows.schema, definition.schema, strict=True)
         ]
 
     def fitting(self) -> DataFrame:
@@ -44,16 +44,18 @@ class Conformer:
     def misfits(self) -> DataFrame:
         """Return the other rows unchanged, with ``misfit_reason`` and ``misfit_column``."""
         flagged = self._rows.withColumn("_fault", first_fault(self._conversions)).where("_fault IS NOT NULL")
-        return flagged.selectExpr("* EXCEPT (_fault)", "_fault.*").toDF(
-            *self._input_names, "misfit_reason", "misfit_column"
-        )
+        fault = ["_fault.reason AS misfit_reason", "_fault.column_name AS misfit_column"]
+        return flagged.selectExpr("* EXCEPT (_fault)", *fault)
 
     def all_or_fail(self) -> DataFrame:
         """Return all rows converted; the job that stores them fails at the first misfit."""
         return self._select(self._rows, lambda conversion: conversion.value_or_error(_MISFIT_MESSAGE))
 
     def _select(self, rows: DataFrame, value: Callable[[Conversion], str]) -> DataFrame:
-        return rows.selectExpr(*(f"{value(column)} AS {quoted(column.target.name)}" for column in self._conversions))
+        columns = [(value(column), quoted(column.target.name)) for column in self._conversions]
+        if all(expression == name for expression, name in columns):
+            return rows
+        return rows.selectExpr(*(f"{expression} AS {name}" for expression, name in columns))
 
 
 @contextmanager

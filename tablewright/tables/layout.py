@@ -42,34 +42,29 @@ def create_table_sql(name: str, definition: TableDefinition, home: str, data_fol
     )
 
 
-def assign_buckets(rows: DataFrame, definition: TableDefinition) -> DataFrame:
-    """Add the column ``BUCKET``: the hash of the keys, or a turn in dealing out rows that have none.
+def arrange_for_buckets(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Prepare rows for ``write_files``: deal those without keys a ``BUCKET``, and gather many buckets' rows.
 
     A bucket is a set of files, not a task: however many rows one key has, many tasks write them. That
     also holds after a rebalance, which unlike a repartition splits what is too large for one task.
     """
-    buckets = definition.buckets
-    if not buckets:
-        return rows
-    if not definition.keys:
+    if definition.buckets and not definition.keys:
         turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-        return rows.withColumn(BUCKET, F.pmod(turn, F.lit(buckets)))
-    rows = rows.withColumn(BUCKET, _bucket_of_keys(definition))
-    return rows.hint("rebalance", BUCKET) if buckets > MAX_BUCKETS_WITHOUT_SHUFFLE else rows
+        return rows.withColumn(BUCKET, F.pmod(turn, F.lit(definition.buckets)))
+    if definition.keys and definition.buckets > MAX_BUCKETS_WITHOUT_SHUFFLE:
+        return _rebalanced(rows, definition)
+    return rows
 
 
 def gather_by_folder(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Shuffle the rows for each bucket of each folder into as few tasks, and so files, as their size allows."""
-    if not definition.folder_columns:
-        return rows
-    bucket = _bucket_of_keys(definition) if definition.keys else F.lit(0)
-    return rows.withColumn(BUCKET, bucket).hint("rebalance", *definition.folder_columns, BUCKET).drop(BUCKET)
+    return _rebalanced(rows, definition) if definition.folder_columns else rows
 
 
 def write_files(
     rows: DataFrame, name: str, definition: TableDefinition, folder: str, options: Mapping[str, str]
 ) -> None:
-    """Write rows with assigned buckets to an empty folder, as files of the table ``name``."""
+    """Write rows to an empty folder, as files in the buckets of the table ``name``."""
     if definition.keys:
         # Spark writes bucketed files only for a catalog table. Dropping that table leaves the files.
         staging_table = unique_name(name)
@@ -110,8 +105,9 @@ def is_in_bucket(bucket: int, definition: TableDefinition) -> Column:
     return in_folder | ~path.contains(f"/{BUCKET}=") if bucket == 0 else in_folder
 
 
-def _bucket_of_keys(definition: TableDefinition) -> Column:
-    return F.pmod(F.hash(*map(quoted, definition.keys)), F.lit(definition.buckets))
+def _rebalanced(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    bucket = F.pmod(F.hash(*map(quoted, definition.keys)), F.lit(definition.buckets)) if definition.keys else F.lit(0)
+    return rows.withColumn(BUCKET, bucket).hint("rebalance", *definition.folder_columns, BUCKET).drop(BUCKET)
 
 
 def _names(columns: Iterable[str]) -> str:

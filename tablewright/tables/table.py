@@ -141,7 +141,7 @@ class Table:
         retire(previous)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        placed = layout.assign_buckets(rows, self.definition)
+        placed = layout.arrange_for_buckets(rows, self.definition)
         layout.write_files(placed, self.name, self.definition, folder.uri, self.definition.load_options)
 
     def _store(self, rows: DataFrame, load: LoadId | None) -> None:

@@ -228,7 +228,9 @@ class Warehouse:
         return self.qualify(name).partition(".")[0]
 
     def _create_namespace(self, namespace: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal((self.root / namespace).uri)}")
+        if not self.spark.catalog.databaseExists(namespace):
+            folder = self.root / namespace
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal(folder.uri)}")
 
 
 def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
