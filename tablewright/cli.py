@@ -59,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
         run = job_commands.add_parser(name, help=about.splitlines()[0], description=about, parents=[session, result])
         run.add_argument("--data", required=True, help="folder that holds the input datasets")
         for option, default in _job_options(job).items():
-            run.add_argument(f"--{option}".replace("_", "-"), type=type(default), default=default, help="%(default)s")
+            flag = f"--{option}".replace("_", "-")
+            run.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
         run.set_defaults(command=_run_job, job=job)
 
     sql = commands.add_parser("sql", help="run SQL over stored tables", parents=[warehouse, result])

@@ -121,6 +121,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            self._replace_with(draft)
+
+    def _replace_with(self, draft) -> None:
         option = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE

@@ -16,8 +16,8 @@ from tablewright.tables.definition import TableDefinition
 HOME_PROPERTY = "tablewright.home"
 BUCKET = "_bucket"
 
-# Without a shuffle each task writes one file per bucket. Beyond this many, those files get too small.
-MAX_BUCKETS_WITHOUT_SHUFFLE = 16
+# Without a shuffle each task writes one file per bucket and folder. Beyond this many, those files get too small.
+MAX_FILES_PER_TASK = 16
 
 
 def home_id(home: str) -> str:
@@ -51,7 +51,7 @@ def arrange_for_buckets(rows: DataFrame, definition: TableDefinition) -> DataFra
     if definition.buckets and not definition.keys:
         turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
         return rows.withColumn(BUCKET, F.pmod(turn, F.lit(definition.buckets)))
-    if definition.keys and definition.buckets > MAX_BUCKETS_WITHOUT_SHUFFLE:
+    if definition.keys and definition.buckets > MAX_FILES_PER_TASK:
         return _rebalanced(rows, definition)
     return rows
 

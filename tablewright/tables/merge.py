@@ -17,7 +17,7 @@ from tablewright.operators.ranking import greatest_per_key
 from tablewright.plans.lineage import intermediate_results, materialize
 from tablewright.plans.sizing import can_broadcast
 from tablewright.tables.conform import Conformer, refusing_misfits
-from tablewright.tables.layout import gather_by_folder
+from tablewright.tables.layout import MAX_FILES_PER_TASK, gather_by_folder
 from tablewright.tables.table import Table
 
 
@@ -25,20 +25,20 @@ def replace_matching(table: Table, changes: DataFrame, keys: Sequence[str]) -> N
     """Insert ``changes``, and remove every stored row that has the key of one of them."""
     with intermediate_results():
         changes = _staged(table, changes)
-        _swap_in(table, _rows_in_reach(table, changes), distinct_keys(changes, keys), changes)
+        _Reach(table, changes).swap_in(distinct_keys(changes, keys), changes)
 
 
 def keep_newest(table: Table, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
     """Keep one row per key: the greatest by ``version``, whether it is stored or among ``changes``."""
     with intermediate_results():
         changes = _staged(table, changes)
-        stored = _rows_in_reach(table, changes)
-        if not can_broadcast(stored) and can_broadcast(changed_keys := distinct_keys(changes, keys)):
+        reach = _Reach(table, changes)
+        if not can_broadcast(reach.rows) and can_broadcast(changed_keys := distinct_keys(changes, keys)):
             # Few changes to many rows: only the rows that they compete with need a shuffle.
-            contested = lookup_join(stored, changed_keys, keys, "left_semi", nulls_match=True)
-            _swap_in(table, stored, changed_keys, greatest_per_key(contested.union(changes), keys, version))
+            contested = lookup_join(reach.rows, changed_keys, keys, "left_semi", nulls_match=True)
+            reach.swap_in(changed_keys, greatest_per_key(contested.union(changes), keys, version))
         else:
-            table.overwrite(gather_by_folder(greatest_per_key(stored.union(changes), keys, version), table.definition))
+            reach.overwrite(greatest_per_key(reach.rows.union(changes), keys, version))
 
 
 def serial_block(serial: Column, ids_per_run: int = 1_000_000, blocks: int = 256) -> Column:
@@ -56,18 +56,30 @@ def _staged(table: Table, changes: DataFrame) -> DataFrame:
         return materialize(Conformer(changes, table.definition).all_or_fail(), table.spark)
 
 
-def _rows_in_reach(table: Table, changes: DataFrame) -> DataFrame:
-    if not table.definition.folder_columns:
-        return table.scan()
-    folder = F.to_json(F.struct(*table.definition.folder_columns))
-    touched = [row[0] for row in changes.select(folder).distinct().collect()]
-    return table.read().where(folder.isin(touched))
+class _Reach:
+    """The part of a table that some changes fall into: their folders, or all of a table without folders."""
 
+    def __init__(self, table: Table, changes: DataFrame) -> None:
+        self._table, self._folders = table, []
+        if table.definition.folder_columns:
+            folder = F.to_json(F.struct(*table.definition.folder_columns))
+            self._folders = [row[0] for row in changes.select(folder).distinct().collect()]
+            self.rows = table.read().where(folder.isin(self._folders))
+        else:
+            self.rows = table.scan()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self._table.overwrite(self._gathered(rows))
+
+    def swap_in(self, changed_keys: DataFrame, new_rows: DataFrame) -> None:
+        """Replace the rows with the changed keys. If those are few, the other rows are copied unshuffled."""
+        kept = lookup_join(self.rows, changed_keys, changed_keys.columns, "left_anti", nulls_match=True)
+        if can_broadcast(changed_keys):
+            self._table.overwrite(kept.union(self._gathered(new_rows)))
+        else:
+            self.overwrite(kept.union(new_rows))
 
-def _swap_in(table: Table, stored: DataFrame, changed_keys: DataFrame, new_rows: DataFrame) -> None:
-    """Replace the rows with the changed keys. If those are few, the other rows are copied unshuffled."""
-    kept = lookup_join(stored, changed_keys, changed_keys.columns, "left_anti", nulls_match=True)
-    if can_broadcast(changed_keys):
-        table.overwrite(kept.union(gather_by_folder(new_rows, table.definition)))
-    else:
-        table.overwrite(gather_by_folder(kept.union(new_rows), table.definition))
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        definition = self._table.definition
+        files_per_task = len(self._folders) * (definition.buckets or 1)
+        return gather_by_folder(rows, definition) if files_per_task > MAX_FILES_PER_TASK else rows

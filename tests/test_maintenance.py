@@ -90,6 +90,12 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, warehouse):
     assert bag(table.read().select("version")) == {(1,): 37, (2,): 3}
 
 
+def test_a_merge_into_many_folders_writes_one_file_to_each(spark, warehouse, either_join):
+    table = warehouse.create_table("t", "id bigint, block int", options={"folder_by": "block"})
+    replace_matching(table, spark.range(400, numPartitions=4).selectExpr("id", "id % 20"), ["id"])
+    assert (table.count(), data_files(table).count()) == (400, 20)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "4k", "-1"])
 def test_the_newest_version_wins_in_any_order_of_batches(spark, warehouse, broadcast_limit):
     columns = "id bigint, version int, note string"
