@@ -25,9 +25,13 @@ def unpack_files(lines: DataFrame, folder: str | None = None) -> str:
     """Restore archived lines (``line_id``, ``file_name``, ``line``) as text files; return their folder.
 
     Each archived file becomes a subfolder of part files, so a huge one is written by many tasks and
-    nothing is shuffled. Names are hex-encoded, because an archived name need not be a legal path.
+    nothing is shuffled. Names are hex-encoded, because an archived name need not be a legal path. Without
+    a ``folder``, the files last until the application ends.
     """
-    folder = folder or work_folder(lines.sparkSession, "text").uri
+    if folder is None:
+        scratch = work_folder(lines.sparkSession, "text")
+        scratch.remove_at_exit_if_own()
+        folder = scratch.uri
     (
         lines.withColumn("file", F.concat(F.lit("x"), F.hex("file_name")))
         .sortWithinPartitions("file", "line_id")
