@@ -14,6 +14,7 @@ from tablewright.functions.conversion import Conversion, first_fault
 from tablewright.functions.numbers import INTEGER_PATTERN, integer_range_pattern, parse_integer
 from tablewright.functions.sqltext import literal, quoted
 from tablewright.functions.text import split_fields
+from tablewright.plans.lineage import with_column_once
 from tablewright.schema import Columns, as_struct, type_sql
 
 _INTEGER_BITS = {ByteType(): 8, ShortType(): 16, IntegerType(): 32, LongType(): 64}
@@ -100,7 +101,7 @@ class DelimitedFormat:
         return f"{re.escape(self.null_token)}|{number}" if field.nullable else number
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        return lines.withColumn("_fields", split_fields(F.col("line"), self.separator))
+        return with_column_once(lines, "_fields", split_fields(F.col("line"), self.separator))
 
     def _typed(self, split: DataFrame, integers_from: str, keep: Sequence[str]) -> DataFrame:
         """Pick the fields, then cast them. Two steps keep the generated code small enough for the JIT."""

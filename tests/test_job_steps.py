@@ -60,6 +60,10 @@ def test_top_lists_are_cut_before_their_shuffle(spark, generated_dir):
     assert PlanSummary.of(hashtag_top_by_language(spark, generated_dir)).operators.count("WindowGroupLimit") == 2
 
 
+def test_a_join_on_parsed_fields_splits_each_line_once(spark, generated_dir):
+    assert PlanSummary.of(quality.flight_feed_diff(spark, generated_dir)).text.count("split(") == 1
+
+
 def test_the_family_extract_is_sorted(spark, generated_dir):
     order = [(row.glb_root_order_id, row.trd_date) for row in families.order_family(spark, generated_dir).collect()]
     assert order and order == sorted(order)
