@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tablewright.functions.sqltext import quoted
+from tablewright.plans.lineage import materialize_counting
 from tablewright.plans.sizing import can_broadcast, measured
 
 # A key is spread over one task per this many of its rows.
@@ -25,8 +26,8 @@ def lookup_join(
     """Join on equally named keys, without ever sending all ``rows`` of one key to one task.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If either side is within the broadcast
-    limit, the other is not shuffled whole. If neither is, heavy keys are split by a salt, and their lookup
-    rows are copied to each part.
+    limit, the other is not shuffled whole. If neither is, the keys are counted first; heavy ones are split by
+    a salt, and their lookup rows are copied to each part.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"not a lookup join: {how}")
@@ -70,7 +71,11 @@ def within_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
-    salts = F.broadcast(_salts_of_heavy_keys(rows, keys))
+    # Stored, the heavy keys add one small scan to the plan, not two more copies of the plan of ``rows``.
+    salts, (heavy_keys,) = materialize_counting(_salts_of_heavy_keys(rows, keys), F.lit(True))
+    if not heavy_keys:
+        return _join(rows, lookup, keys, how, nulls_match)
+    salts = F.broadcast(salts)
     own_salt = F.when(F.col("_salts").isNull(), 0).otherwise(F.pmod(_scatter(rows), "_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
     salted_rows = _join(rows, salts, keys, "left", nulls_match=True).withColumn("_salt", own_salt)
