@@ -23,8 +23,12 @@ WIDEST = int(FILTER_WIDTHS.max())
 
 WINDOWS_AT_ONCE = 1 << 13
 TEXTS_PER_STEP = 32
-LEARNING_RATE = 0.05
-WORD_DROPOUT = 0.3
+LEARNING_RATE = 0.07
+WORD_DROPOUT = 0.1
+
+# For the starting weights: about one word in this many is taken to be a cue, with this share of positive texts.
+CUE_ONE_IN = 5000
+CUE_PRECISION = 0.95
 
 
 @dataclass
@@ -105,22 +109,26 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _initial_network(hashes: np.ndarray, sizes: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> TextCnn:
-    """Start each table row's first weight at its naive Bayes log ratio, and the filters looking at those weights.
+    """Start each table row with how likely its counts make it a cue, and the filters looking at that weight.
 
-    Only a filter's strongest window learns, so from a random start rare telling words would seldom be found.
+    Only a filter's strongest window learns, so from a random start rare cues would seldom be found. The other
+    weights are random for common words, which lets phrases be learned, and near zero for rare ones.
     """
     texts = np.zeros((2, HASH_TABLES * TABLE_ROWS), np.float32)
     for words, label in zip(np.split(hashes, np.cumsum(sizes))[:-1], labels, strict=True):
         texts[label, _table_rows(words)] += 1
     rate = (labels.sum() + 1) / (len(labels) + 3)
     prior = np.log(rate / (1 - rate))
-    tables = np.zeros((HASH_TABLES * TABLE_ROWS, TABLE_WIDTH), np.float32)
-    tables[:, 0] = np.log((texts[1] + 2) / (texts[0] + 2 * (1 - rate) / rate)) - prior
+    evidence = texts[1] * np.log(CUE_PRECISION / rate) + texts[0] * np.log((1 - CUE_PRECISION) / (1 - rate))
+    seen = texts.sum(axis=0)
+    tables = random.standard_normal((len(seen), TABLE_WIDTH), np.float32) * (seen / (seen + 50) / 2)[:, None]
+    tables[:, 0] = np.where(seen, 3 * sigmoid(evidence - np.log(CUE_ONE_IN)), 0)
 
     filters = random.normal(0, 0.1, (WIDEST, EMBEDDING_WIDTH, len(FILTER_WIDTHS)))
     filters[:, ::TABLE_WIDTH] += 1 / HASH_TABLES / np.sqrt(FILTER_WIDTHS)
     filters *= _in_window()[:, None, :]
-    weights = filters, -random.random(len(FILTER_WIDTHS)), np.full(len(FILTER_WIDTHS), 0.1), np.array([prior])
+    biases, output = random.uniform(-1, 0.2, len(FILTER_WIDTHS)), np.full(len(FILTER_WIDTHS), 0.1)
+    weights = filters, biases, output, np.array([prior - np.maximum(biases, 0) @ output])
     return TextCnn(tables, *(values.astype(np.float32) for values in weights))
 
 

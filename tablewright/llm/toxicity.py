@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import pack_lists, unpack_lists
 from tablewright.llm.batches import annotate, store
 from tablewright.llm.language import LanguageModel, fit_language_model
-from tablewright.llm.text_cnn import TextCnn, train_cnn
+from tablewright.llm.text_cnn import TEXTS_PER_STEP, TextCnn, train_cnn
 from tablewright.llm.words import hash_texts, unicode_words
 from tablewright.operators.joins import lookup_join
 
@@ -25,6 +25,9 @@ from tablewright.operators.joins import lookup_join
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 32 << 20
 
+EPOCHS = 4
+LEAST_STEPS = 100
+
 # One labelled document in this many is kept from the network even if the sample has room, to calibrate with.
 CALIBRATION_ONE_IN = 5
 
@@ -74,7 +77,8 @@ def fit_toxicity_model(sample: DataFrame) -> ToxicityModel:
     ordered = sample.orderBy(F.xxhash64("text"), "toxic")
     examples = annotate(ordered, ["text"], hash_words, "words array<bigint>").select("words", "toxic").toArrow()
     hashes, sizes = unpack_lists(examples["words"].combine_chunks())
-    network = train_cnn(hashes.view(np.uint64), sizes, examples["toxic"].to_numpy())
+    steps = max(EPOCHS * len(sizes) // TEXTS_PER_STEP, LEAST_STEPS)
+    network = train_cnn(hashes.view(np.uint64), sizes, examples["toxic"].to_numpy(), steps)
     return ToxicityModel(network, fit_language_model(sample))
 
 
