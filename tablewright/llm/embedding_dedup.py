@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import unpack_lists
 from tablewright.llm.batches import annotate, store
-from tablewright.operators.components import connected_components
+from tablewright.llm.graphs import link_components, unite
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.ranking import number_rows
 
@@ -60,9 +60,9 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     counted = tiled.join(degrees, "row_no", "left").selectExpr(
         "label", "embedding", "node", "coalesce(links, 0) + copies - 1 AS n_links"
     )
-    linked = lookup_join(usable, counted, ["label", "embedding"]).select("vec_id", "node", "n_links")
+    linked = lookup_join(usable, store(counted), ["label", "embedding"]).select("vec_id", "node", "n_links")
     linked = store(linked.union(rows.where("NOT usable").select("vec_id", "vec_id", F.lit(0))))
-    components = connected_components(findings.select("node", "root").union(linked.select("vec_id", "node")))
+    components = link_components(findings.select("node", "root").union(linked.select("vec_id", "node")))
     labelled = lookup_join(linked, components.toDF("vec_id", "component"), ["vec_id"], "left")
     return labelled.selectExpr(
         "vec_id", "n_links", "coalesce(component, vec_id) AS component_id", "component IS NULL AS kept"
@@ -165,7 +165,7 @@ def _compare_tiles(tiled: DataFrame, basis: np.ndarray, threshold: float) -> Dat
         for left, right in similar_pairs(*halves, basis, threshold):
             np.add.at(links, left, copies[right + offset])
             np.add.at(links, right + offset, copies[left])
-            _unite(parents, left, right + offset)
+            unite(parents, left, right + offset)
         roots = nodes.copy()
         np.minimum.at(roots, parents, nodes)
         found = pa.table({"row_no": rows["row_no"], "node": nodes, "links": links, "root": roots[parents]})
@@ -176,16 +176,6 @@ def _compare_tiles(tiled: DataFrame, basis: np.ndarray, threshold: float) -> Dat
     return grouped.applyInArrow(compare, "row_no bigint, node bigint, links bigint, root bigint")
 
 
-def _unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the trees that the edges connect, leaving every node pointing at its root."""
-    while len(left):
-        left, right = parents[left], parents[right]
-        left, right = left[left != right], right[left != right]
-        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(parents, grandparents := parents[parents]):
-            parents[:] = grandparents
-
-
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """Return vectors of one length as rows, each scaled exactly by a power of two so that no square overflows."""
     vectors = unpack_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
