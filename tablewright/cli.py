@@ -15,7 +15,8 @@ from tablewright import jobs
 from tablewright.jobs.flights.loads import load_flights
 from tablewright.plans.summary import PlanSummary
 from tablewright.session import build_session
-from tablewright.tables.maintenance import compact
+from tablewright.tables.csv_import import import_report, register_csv
+from tablewright.tables.maintenance import compact, storage_report
 from tablewright.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 Job = Callable[..., DataFrame]
@@ -73,11 +74,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table")
     load.set_defaults(command=lambda given: load_flights(_warehouse(given), given.path, given.table))
 
+    csv = commands.add_parser("import-csv", help="make a typed table of a CSV folder", parents=[warehouse, result])
+    csv.add_argument("folder")
+    csv.add_argument("table")
+    csv.add_argument("--null-token", default="", help="text that means null, besides the empty one")
+    csv.set_defaults(command=_import_csv)
+
+    storage = commands.add_parser("storage", help="report used and leftover storage", parents=[warehouse, result])
+    storage.set_defaults(command=_report_storage)
+
     describe = commands.add_parser("describe", help="list a table's declared columns", parents=[warehouse, result])
     describe.add_argument("table")
     describe.set_defaults(command=lambda given: _deliver(_warehouse(given).describe(given.table), given))
 
-    compaction = commands.add_parser("compact", help="rewrite a table into few files", parents=[warehouse])
+    compaction = commands.add_parser("compact", help="merge the small files of a table", parents=[warehouse])
     compaction.add_argument("table")
     compaction.set_defaults(command=lambda given: print(compact(_warehouse(given).table(given.table))))
     return parser
@@ -94,9 +104,21 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _run_sql(arguments: argparse.Namespace) -> None:
+    _deliver(_warehouse(arguments).sql(arguments.text, arguments.parameters), arguments)
+
+
+def _import_csv(arguments: argparse.Namespace) -> None:
+    warehouse = _warehouse(arguments)
+    register_csv(warehouse, arguments.folder, arguments.table, null_token=arguments.null_token)
+    _deliver(import_report(warehouse, arguments.table), arguments)
+
+
+def _report_storage(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
-    warehouse.open_all()
-    _deliver(warehouse.sql(arguments.text, arguments.parameters or None), arguments)
+    _deliver(storage_report(warehouse), arguments)
+    for name, folders in warehouse.leftovers().items():
+        for folder in folders:
+            print(f"left over from {name}: {folder}")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:

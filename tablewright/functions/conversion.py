@@ -7,7 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import CharType, DataType, IntegralType, StringType, StructField, VarcharType
+from pyspark.sql.types import (
+    CharType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    VarcharType,
+)
 
 from tablewright.functions.numbers import INTEGER_PATTERN
 from tablewright.functions.sqltext import literal
@@ -57,6 +66,10 @@ class Conversion:
             yield "overflow", lost_in_cast
         elif self._changes_type():
             yield "not_convertible", lost_in_cast
+            if self._may_round():
+                exact = "double" if isinstance(self.source_type, StringType) else type_sql(self.source_type)
+                kept, given = (f"try_cast({value} AS {exact})" for value in (self._cast(), self.source))
+                yield "lost_fraction", f"{kept} IS DISTINCT FROM {given}"
         if not self.allow_empty_text and self._target_type() == "string":
             yield "empty_text", f"{self._cast()} = ''"
         if is_bounded_text(self.target.dataType):
@@ -75,6 +88,10 @@ class Conversion:
     def _parses_integer(self) -> bool:
         return isinstance(self.source_type, StringType) and isinstance(self.target.dataType, IntegralType)
 
+    def _may_round(self) -> bool:
+        has_fraction = isinstance(self.source_type, FractionalType | StringType)
+        return has_fraction and isinstance(self.target.dataType, IntegralType | DecimalType)
+
     def _looks_like_integer(self) -> str:
         return f"({self.source} RLIKE {literal(INTEGER_PATTERN)})"
 

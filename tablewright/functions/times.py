@@ -11,15 +11,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_instant(wall_clock: Column) -> Column:
-    """Turn a ``timestamp_ntz`` into the instant it names in UTC, as watermarks require."""
+    """Turn a ``timestamp_ntz`` into the instant it names in UTC."""
     return F.timestamp_seconds((wall_clock - F.expr(_EPOCH)).cast("decimal(20,6)"))
 
 
-def utc_wall_clock(instant: Column) -> Column:
-    """Turn an instant into the ``timestamp_ntz`` that a UTC clock shows at it."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-
-
 def utc_seconds(wall_clock: Column) -> Column:
     """Turn a ``timestamp_ntz`` into whole seconds since 1970."""
     return F.unix_seconds(utc_instant(wall_clock))

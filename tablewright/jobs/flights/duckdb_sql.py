@@ -220,3 +220,10 @@ SELECT origin, len(delays) AS delay_rows, delays[(50 * delay_rows + 99) // 100]
 FROM (SELECT origin, list(arrdelay ORDER BY arrdelay) AS delays
       FROM flights WHERE origin IS NOT NULL AND arrdelay IS NOT NULL GROUP BY origin)
 """
+
+CARRIER_TOTALS_BY_STAGE = """
+SELECT stage, uniquecarrier, carrier_name, count(*) AS flight_rows, sum(arrdelay)::BIGINT AS delay_sum
+FROM (SELECT *, unnest([IF(monthi <= 6, 'attached', NULL), 'appended', 'compacted', IF(cancelled = 0, 'replaced', NULL)])
+    AS stage FROM flights)
+LEFT JOIN carriers USING (uniquecarrier) WHERE stage IS NOT NULL GROUP BY ALL
+"""

@@ -16,7 +16,7 @@ from tablewright.jobs.flights.inputs import (
 )
 from tablewright.operators.ranking import number_rows
 from tablewright.session import run_together
-from tablewright.sources.text import archived_file_name, stream_lines, unpack_files
+from tablewright.sources.text import stream_lines, unpack_files, with_archived_names
 from tablewright.storage import work_folder
 from tablewright.streaming.replay import Replay
 from tablewright.streaming.streams import Streams
@@ -65,12 +65,8 @@ def flight_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_files(warehouse, inbox, "flights", run_no=3)
 
     stored = warehouse.read("flights").groupBy("source_file").count()
-    return (
-        warehouse.read("flights_files")
-        .join(stored, "source_file", "left")
-        .groupBy(archived_file_name(F.col("source_file")).alias("file_name"), "run_no")
-        .agg(sum_or_zero("count").alias("stored_rows"))
-    )
+    parts = with_archived_names(warehouse.read("flights_files").join(stored, "source_file", "left"), names)
+    return parts.groupBy("file_name", "run_no").agg(sum_or_zero("count").alias("stored_rows"))
 
 
 def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:

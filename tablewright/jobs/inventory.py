@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.jobs.flights.inputs import FLIGHTS
+from tablewright.jobs.flights.inputs import CARRIERS, FLIGHTS
 from tablewright.jobs.offers.catalog import PARTSUPP
 from tablewright.jobs.orders.inputs import ORDER_DETAILS
 from tablewright.jobs.posts.inputs import POSTS
+from tablewright.tables.maintenance import compact, storage_report
 from tablewright.tables.warehouse import Warehouse
 
 MAIN_DATASETS = [FLIGHTS, ORDER_DETAILS, PARTSUPP, POSTS]
@@ -24,3 +25,17 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for dataset in MAIN_DATASETS:
         warehouse.register_dataset(dataset, data_dir)
     return warehouse.row_counts([dataset.name for dataset in MAIN_DATASETS])
+
+
+def table_storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three tables; compact one and drop one after a restart; after another, report what storage holds."""
+    loading, flights = Warehouse.for_job(spark, "storage_audit"), FLIGHTS.read(spark, data_dir)
+    for half in ("monthi <= 6", "monthi > 6"):
+        loading.append("flights", flights.where(half))
+    for dataset in (PARTSUPP, CARRIERS):
+        loading.append(dataset.name, dataset.read(spark, data_dir))
+
+    tidying = loading.restarted()
+    compact(tidying.table("flights"))
+    tidying.drop_table("partsupp")
+    return storage_report(tidying.restarted())

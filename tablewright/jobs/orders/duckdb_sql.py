@@ -131,3 +131,12 @@ COLUMN_PROFILE = " UNION ALL ".join(
     + " FROM order_details"
     for name in _TYPES
 )
+
+EVENTS_WITH_ROOTS = """
+WITH roots AS (
+    SELECT glb_root_order_id AS root, event_ts AS root_ts, src_sys AS root_sys FROM order_details
+    WHERE sys_order_id = glb_root_order_id
+    QUALIFY row_number() OVER (PARTITION BY root ORDER BY event_ts NULLS LAST, src_sys NULLS LAST) = 1)
+SELECT single_order_did, sys_order_id, glb_root_order_id, event_ts, root IS NOT NULL AS has_root, root_ts, root_sys
+FROM order_details LEFT JOIN roots ON root = glb_root_order_id
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tablewright.operators.components import connected_components
 from tablewright.operators.joins import lookup_join, related_rows, semi_join
 from tablewright.operators.ranking import sort_rows
 from tablewright.plans.sizing import measured
+from tablewright.session import run_together
 from tablewright.streaming.related import RelatedRows
 from tablewright.streaming.replay import Replay
 from tablewright.streaming.streams import Streams
@@ -22,6 +25,11 @@ FAMILY = "glb_root_order_id"
 # The label that the family extract carries in its first column.
 EXTRACT_TAG = "5-CTFIX_ORDER"
 
+EVENTS_WITH_ROOTS = f"""
+SELECT events.*, roots.{FAMILY} IS NOT NULL AS has_root, root_ts, root_sys
+FROM events LEFT JOIN roots ON events.{FAMILY} = roots.{FAMILY}
+"""
+
 
 def recent_family_events(events: DataFrame, since: str) -> DataFrame:
     """Keep the events that name a family and whose trading day, as text, is not before ``since``."""
@@ -100,7 +108,28 @@ def stream_order_family(spark: SparkSession, data_dir: str, since: str = SINCE,
 
     warehouse = Warehouse.for_job(spark, "family_stream")
     table = warehouse.create_table("family_events", recent.schema)
-    streams = Streams(warehouse)
-    streams.follow("families", recent, RelatedRows(table, FAMILY, F.col("src_sys") == system))
+    streams, sink = Streams(warehouse), RelatedRows(table, FAMILY, F.col("src_sys") == system)
+    streams.follow("families", recent, sink)
     replay.play(streams.catch_up)
+    sink.forget_released()
     return table.read()
+
+
+def keyed_tables_join(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """Store events and root orders by family, and join them by SQL to give each event its root's start and system.
+
+    One family can be far larger than a task, so the join does not go by the buckets.
+    """
+    orders = ORDER_DETAILS.read(spark, data_dir)
+    events = orders.select("single_order_did", "sys_order_id", FAMILY, "event_ts")
+    start = F.min(F.struct(F.isnull("event_ts"), "event_ts", F.isnull("src_sys"), "src_sys"))
+    starts = orders.where(F.col("sys_order_id") == F.col(FAMILY)).groupBy(FAMILY)
+    roots = starts.agg(start["event_ts"].alias("root_ts"), start["src_sys"].alias("root_sys"))
+
+    warehouse, by_family = Warehouse.for_job(spark, "family_join"), {"partition_by": FAMILY, "buckets": buckets}
+    loads = [
+        partial(warehouse.create_table(name, rows.schema, options=by_family).append, rows)
+        for name, rows in {"events": events, "roots": roots}.items()
+    ]
+    run_together(spark, loads)
+    return warehouse.append("rooted_events", warehouse.ignoring_buckets().sql(EVENTS_WITH_ROOTS)).read()

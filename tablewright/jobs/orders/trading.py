@@ -12,7 +12,6 @@ from tablewright.functions.times import utc_seconds
 from tablewright.jobs.orders.inputs import ORDER_DETAILS
 from tablewright.session import separate_session
 from tablewright.streaming.replay import range_part
-from tablewright.tables.merge import keep_newest, serial_block
 from tablewright.tables.table import Table
 from tablewright.tables.warehouse import Warehouse
 
@@ -78,13 +77,13 @@ def ticker_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_events(warehouse: Warehouse, name: str, events: DataFrame) -> Table:
     """Bring the table ``name``, which holds each order's newest event, up to date with a batch of events.
 
-    Batches may come in any order and more than once. Orders are filed by the serial number that ends
-    their id, so a batch about recent orders rewrites little of the table.
+    Batches may come in any order and more than once. A batch writes one row per order that it mentions, and
+    leaves the earlier files as they are.
     """
-    serial = F.regexp_extract("sys_order_id", r"([0-9]+)\z", 1).try_cast("bigint")
-    changes = events.where("sys_order_id IS NOT NULL").select(*STATE_COLUMNS, serial_block(serial).alias("block"))
-    table = warehouse.create_table(name, changes.schema, options={"folder_by": "block"}, if_not_exists=True)
-    keep_newest(table, changes, ["sys_order_id"], VERSION_ORDER)
+    changes = events.where("sys_order_id IS NOT NULL").select(*STATE_COLUMNS)
+    options = {"unique_by": "sys_order_id", "newest_by": ", ".join(VERSION_ORDER)}
+    table = warehouse.create_table(name, changes.schema, options=options, if_not_exists=True)
+    table.append(changes)
     return table
 
 
@@ -94,4 +93,4 @@ def order_state_upsert(spark: SparkSession, data_dir: str, batches: int = 2) ->
     batch_of_event = range_part(events, utc_seconds(F.col("event_rcv_ts")), batches)
     for batch in range(batches):
         merge_order_events(warehouse, "order_state", events.where(batch_of_event == batch))
-    return warehouse.read("order_state").select(*STATE_COLUMNS)
+    return warehouse.read("order_state")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.jobs.orders.inputs import ORDER_COLUMNS, ORDER_DETAILS
 from tablewright.operators.profiling import estimate_cardinalities, profile_columns
+from tablewright.schema import runtime_schema
 from tablewright.tables.table import Table
 from tablewright.tables.warehouse import DEFAULT_NAMESPACE, Warehouse, describe_schema
 
@@ -26,11 +27,17 @@ def wide_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_schema_fetch(spark: SparkSession, data_dir: str, name: str = "APP.ORDER_DETAILS") -> DataFrame:
-    """Publish the events as ``app.order_details`` and list its columns, from the JSON that a client gets."""
+    """Declare ``app.order_details`` and list its columns, from the JSON that a client gets. No row is copied.
+
+    The declaration must agree with the names and types in the order files.
+    """
+    found = spark.read.parquet(ORDER_DETAILS.path(data_dir), mergeSchema=True).schema
+    declared = runtime_schema(ORDER_COLUMNS)
+    if differences := {field.simpleString() for field in found} ^ {field.simpleString() for field in declared}:
+        raise ValueError(f"the order files and their declaration differ in {sorted(differences)}")
     warehouse = Warehouse.for_job(spark, "schema_fetch", DEFAULT_NAMESPACE)
     warehouse.detach("order_details")
-    warehouse.detach("order_details_rejects")
-    store_order_details(warehouse, ORDER_DETAILS.read(spark, data_dir))
+    warehouse.create_table("order_details", ORDER_COLUMNS)
     return describe_schema(spark, StructType.fromJson(json.loads(warehouse.schema_json(name))))
 
 

@@ -18,20 +18,23 @@ from tablewright.tables.warehouse import Warehouse
 DELIVERY_COLUMNS = f"delivery_id bigint, {POST_COLUMNS}"
 
 
-def post_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_stream_table(spark: SparkSession, data_dir: str, files_per_batch: int = 0) -> DataFrame:
     """Take a stream table of flattened posts through its whole life, and return the rows it stored.
 
-    The commands are given twice, as a script that is rerun would give them; that changes nothing.
+    The commands are given twice, as a script that is rerun would give them; that changes nothing. A batch
+    takes all waiting files, or at most ``files_per_batch``.
     """
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    posts = POSTS.read_stream(spark, data_dir, **options)
     streams = Streams(Warehouse.for_job(spark, "post_stream"))
     streams.stop()
     streams.init(interval_seconds=2)
     streams.init(interval_seconds=4)
-    history = streams.create_table("live_posts", POST_COLUMNS, POSTS.read_stream(spark, data_dir), "post")
+    history = streams.create_table("live_posts", POST_COLUMNS, posts, "post")
     try:
         streams.start()
         streams.start()
-        streams.await_batches("live_posts", 1)
+        streams.catch_up()
     finally:
         streams.stop()
         streams.stop()
@@ -54,10 +57,15 @@ def post_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("posts")
 
 
-def stream_current_batch_query(spark: SparkSession, data_dir: str, interval_seconds: float = 2) -> DataFrame:
-    """Query a running stream table by name after each batch; return all answers with their ``batch_no``."""
+def stream_current_batch_query(
+    spark: SparkSession, data_dir: str, interval_seconds: float = 2, parts: int = 3
+) -> DataFrame:
+    """Query a running stream table by name after each batch; return all answers with their ``batch_no``.
+
+    The batches are the non-empty ones of ``parts`` equal spans of arrival time.
+    """
     spark = separate_session(spark)
-    replay = replay_posts(spark, data_dir, parts=3)
+    replay = replay_posts(spark, data_dir, parts=parts)
     streams = Streams(Warehouse.for_job(spark, "current_batch"))
     streams.init(interval_seconds)
     history = streams.create_table("live_posts", DELIVERY_COLUMNS, replay.stream(), "post")
@@ -95,8 +103,6 @@ def post_backfill_and_stream(spark: SparkSession, data_dir: str, live_from: str
 def stream_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw JSON messages into a table of posts, setting unusable ones aside, and return it."""
     spark = separate_session(spark)
-    # JSON lets an object repeat a key. Spark takes that for malformed unless told to let the last one win.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     streams = Streams(Warehouse.for_job(spark, "json_posts"))
     messages = POST_FEED.read_stream(spark, data_dir)
     history = streams.create_table("live_posts", f"msg_id bigint, {POST_COLUMNS}", messages, "json_post")

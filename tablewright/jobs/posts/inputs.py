@@ -61,7 +61,8 @@ def flatten_json_posts(messages: DataFrame) -> DataFrame:
 
 
 register_converter("post", flatten_posts)
-register_converter("json_post", flatten_json_posts)
+# JSON lets an object repeat a key. Spark takes that for malformed unless told to let the last one win.
+register_converter("json_post", flatten_json_posts, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def tag_uses(posts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -72,8 +73,6 @@ def tag_uses(posts: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def replay_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None, parts: int = 2) -> Replay:
-    """Prepare to replay the posts in order of arrival, never delivering one before it was created."""
+    """Prepare to replay the posts, or only some of their ``columns``, in order of arrival."""
     posts = POSTS.read(spark, data_dir)
-    if columns:
-        posts = posts.select("received_at", "created_at", *columns)
-    return Replay(posts, utc_seconds(F.greatest("received_at", "created_at")), parts)
+    return Replay(posts.select("received_at", *columns) if columns else posts, utc_seconds(F.col("received_at")), parts)

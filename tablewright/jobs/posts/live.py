@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.times import utc_instant, utc_wall_clock
 from tablewright.jobs.posts.inputs import POST_COLUMNS, replay_posts, tag_uses
 from tablewright.schema import as_struct
 from tablewright.streaming.converters import convert
+from tablewright.streaming.distinct import DistinctCounts
 from tablewright.streaming.frequent import FrequentItems
 from tablewright.streaming.streams import Streams
-from tablewright.tables.merge import serial_block
 from tablewright.tables.warehouse import Warehouse
 
 MAX_LATENESS = "2 hours"
@@ -27,39 +26,33 @@ def stream_latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay, post = replay_posts(spark, data_dir), as_struct(POST_COLUMNS).names
     version = ["received_at", "delivery_id"]
-    deliveries = convert(replay.stream(), "post").select(*post, *version, serial_block(F.col("id")).alias("block"))
+    deliveries = convert(replay.stream(), "post").select(*post, *version)
     streams = Streams(Warehouse.for_job(spark, "latest_posts"))
-    table = streams.maintain_table("latest_posts", deliveries, ["id"], version, {"folder_by": "block"})
+    table = streams.maintain_table("latest_posts", deliveries, ["id"], version)
     replay.play(streams.catch_up)
     return table.read().select(*post)
 
 
-def hashtag_window_counts(posts: DataFrame) -> DataFrame:
-    """Count a stream's distinct posts per tag in one-hour windows that start every half hour.
+def follow_hashtag_windows(streams: Streams, name: str, posts: DataFrame) -> DistinctCounts:
+    """Declare running counts of distinct posts per tag, in one-hour windows that start every half hour.
 
-    A delivery counts if it took at most ``MAX_LATENESS``. The watermark trails by as much, so it frees a
-    window's state without dropping such a delivery, provided that deliveries come in order of arrival.
+    A delivery counts if it took at most ``MAX_LATENESS``, whenever the stream gets to see it.
     """
     on_time = posts.where(F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {MAX_LATENESS}"))
-    uses = tag_uses(on_time, "id", utc_instant(F.col("created_at")).alias("created"))
-    return (
-        uses.withWatermark("created", MAX_LATENESS)
-        .select(F.window("created", "60 minutes", "30 minutes"), "tag", "id")
-        .dropDuplicates()
-        .groupBy("window", "tag")
-        .agg(F.count("*").alias("post_count"))
-        .select(utc_wall_clock(F.col("window.start")).alias("window_start"), "tag", "post_count")
-    )
-
-
-def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ``hashtag_window_counts`` in a table with a folder per day, open windows included."""
-    replay = replay_posts(spark, data_dir, ["id", "hashtags"])
-    counts = hashtag_window_counts(replay.stream()).withColumn("day", F.to_date("window_start"))
-    streams = Streams(Warehouse.for_job(spark, "hashtag_windows"), state_on_disk=True)
-    table = streams.maintain_table("tag_windows", counts, ["window_start", "tag"], ["post_count"], {"folder_by": "day"})
+    windowed = tag_uses(on_time, "id", "created_at").select(F.window("created_at", "60 minutes", "30 minutes"), "*")
+    uses = windowed.selectExpr("window.start AS window_start", "tag", "id", "to_date(window.start) AS day")
+    sink = DistinctCounts(streams.warehouse, name, uses.schema)
+    streams.follow(name, uses, sink)
+    return sink
+
+
+def stream_hashtag_windows(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
+    """Keep the counts of ``follow_hashtag_windows`` up to date, open windows included, and return them."""
+    replay = replay_posts(spark, data_dir, ["id", "created_at", "hashtags"], parts)
+    streams = Streams(Warehouse.for_job(spark, "hashtag_windows"))
+    windows = follow_hashtag_windows(streams, "tag_windows", replay.stream())
     replay.play(streams.catch_up)
-    return table.read().drop("day")
+    return windows.counts.read().withColumnRenamed("members", "post_count")
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:

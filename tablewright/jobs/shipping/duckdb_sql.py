@@ -11,31 +11,40 @@ _FORMS = {
     "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
-_WITH_RECORDS = f"""
+
+
+def records_sql(lines: str, header: list[str]) -> str:
+    """Return a WITH clause that splits a table of lines, and keeps the data lines as ``records``."""
+    return f"""
 WITH split AS (
     SELECT [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
             FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)] AS v
-    FROM order_csv WHERE regexp_full_match(line || ',', '(?:(?:{_FIELD}),){{11}}')),
+    FROM {lines} WHERE regexp_full_match(line || ',', '(?:(?:{_FIELD}),){{{len(header)}}}')),
 records AS (
-    SELECT v FROM split
-    WHERE v IS DISTINCT FROM {list(SHIPPING_COLUMNS)} AND coalesce(list_max([length(x) FOR x IN v]), 0) <= 4096)
+    SELECT v FROM split WHERE v IS DISTINCT FROM {header} AND coalesce(list_max([length(x) FOR x IN v]), 0) <= 4096)
 """
 
 
-def _read_as(text: str, data_type: str) -> str:
+def read_as_sql(text: str, data_type: str) -> str:
     if data_type == "string":
         return text
     return f"CASE WHEN regexp_full_match({text}, '{_FORMS[data_type]}') THEN try_cast({text} AS {data_type}) END"
 
 
+def inferred_type_sql(text: str) -> str:
+    fitting = " ".join(f"WHEN count({read_as_sql(text, data_type)}) THEN '{data_type}'" for data_type in _FORMS)
+    return f"CASE count({text}) WHEN 0 THEN 'string' {fitting} ELSE 'string' END"
+
+
+_WITH_RECORDS = records_sql("order_csv", list(SHIPPING_COLUMNS))
+
 TYPED_ORDERS = f"{_WITH_RECORDS} FROM records SELECT " + ", ".join(
-    f"{_read_as(f'v[{place}]', data_type)} AS {name}"
+    f"{read_as_sql(f'v[{place}]', data_type)} AS {name}"
     for place, (name, data_type) in enumerate(SHIPPING_COLUMNS.items(), start=1)
 )
 
 INFERRED_TYPES = _WITH_RECORDS + " UNION ALL ".join(
-    f"SELECT {place} AS column_no, '{name}' AS column_name, CASE count(v[{place}]) WHEN 0 THEN 'string' "
-    + " ".join(f"WHEN count({_read_as(f'v[{place}]', data_type)}) THEN '{data_type}'" for data_type in _FORMS)
-    + f" ELSE 'string' END AS data_type, count(v[{place}]) AS filled_values FROM records"
+    f"SELECT {place} AS column_no, '{name}' AS column_name, {inferred_type_sql(f'v[{place}]')} AS data_type, "
+    f"count(v[{place}]) AS filled_values FROM records"
     for place, name in enumerate(SHIPPING_COLUMNS, start=1)
 )

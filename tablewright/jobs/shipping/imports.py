@@ -6,12 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.inference import infer_types, retyped, with_inferred_types
-from tablewright.session import run_together
+from tablewright.operators.inference import infer_types, read_as_types
 from tablewright.sources.csv import CsvFiles, export_csv, read_exported_csv
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.text import unpack_files
 from tablewright.storage import work_folder
+from tablewright.tables.csv_import import SOURCE_TEXT, register_csv
 from tablewright.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,30 +34,22 @@ SHIPPING_COLUMNS = {
 }
 
 
-def shipping_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return CsvFiles(spark, unpack_files(ORDER_CSV.read(spark, data_dir)), list(SHIPPING_COLUMNS))
-
-
 def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type from all data lines, and count its values."""
-    return infer_types(shipping_files(spark, data_dir).records())
+    return infer_types(CsvFiles(spark, unpack_files(ORDER_CSV.read(spark, data_dir)), list(SHIPPING_COLUMNS)).records())
 
 
 def csv_infer_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a table with inferred types of the files, export it without header, and return the export.
 
-    Malformed lines go to a quarantine table. Codes and free text stay text, even if they look like numbers.
+    Malformed lines go to a quarantine table. The export is converted from each field's original text, so no
+    value depends on what other rows made of its column's type.
     """
-    warehouse, files = Warehouse.for_job(spark, "shipping"), shipping_files(spark, data_dir)
-    texts = [name for name, data_type in SHIPPING_COLUMNS.items() if data_type == "string"]
-    writes = [
-        lambda: warehouse.append("orders", with_inferred_types(files.records(), keep_as_text=texts)),
-        lambda: warehouse.append("orders_rejects", files.rejects()),
-    ]
-    table, _ = run_together(spark, writes)
+    warehouse, files = Warehouse.for_job(spark, "shipping"), unpack_files(ORDER_CSV.read(spark, data_dir))
+    table = register_csv(warehouse, files, "orders", header=list(SHIPPING_COLUMNS), keep_text=True)
     log.info("%s has %d rows of %s", table.name, table.count(), table.definition.schema.simpleString())
 
-    expected = retyped(table.read(), SHIPPING_COLUMNS)
+    expected = read_as_types(table.read().select(f"{SOURCE_TEXT}.*"), SHIPPING_COLUMNS)
     folder = f"{work_folder(spark, 'shipping_export').uri}/orders"
     export_csv(expected, folder, header=False)
     return read_exported_csv(spark, folder, expected.schema, header=False)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,35 +32,17 @@ def infer_types(texts: DataFrame) -> DataFrame:
     ).drop("position")
 
 
-def with_inferred_types(texts: DataFrame, keep_as_text: Collection[str] = ()) -> DataFrame:
-    """Convert text columns to their inferred types.
-
-    Name codes that may look like numbers in ``keep_as_text``, or they lose their leading zeros.
-    """
-    types = dict.fromkeys(texts.columns, "string")
-    if set(texts.columns) - set(keep_as_text):
-        types |= {row.column_name: row.data_type for row in infer_types(texts.drop(*keep_as_text)).collect()}
-    return texts.selectExpr(*(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in texts.columns))
-
-
-def retyped(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Turn columns of inferred types into the expected ``types``; a value that does not convert is null.
-
-    One odd value widens a whole inferred column, and this narrows the other values again.
-    """
-    columns = []
-    for name, inferred in rows.dtypes:
-        value, expected = F.col(quoted(name)), types[name]
-        if expected in (inferred, "string"):
-            converted = value
-        elif inferred == "string":
-            converted = _read_as(value, expected)
-        elif "date" in (inferred, expected):
-            converted = F.lit(None)
-        else:
-            converted = F.when(value.try_cast(expected) == value, value)
-        columns.append(converted.cast(expected).alias(name))
-    return rows.select(*columns)
+def inferred_columns(texts: DataFrame) -> list[Column]:
+    """Return the text columns converted to their inferred types."""
+    types = {row.column_name: row.data_type for row in infer_types(texts).collect()}
+    return [F.expr(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}") for name in texts.columns]
+
+
+def read_as_types(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns to given ``types``, each value by its own text; one that does not convert is null."""
+    columns = {name: F.col(quoted(name)) for name in texts.columns}
+    converted = {name: _read_as(text, types[name]) for name, text in columns.items() if types[name] != "string"}
+    return texts.select(*(value.alias(name) for name, value in (columns | converted).items()))
 
 
 def _types_that_hold(text: Column) -> Column:

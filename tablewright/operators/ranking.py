@@ -53,7 +53,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     As an aggregate, this leaves one row per key and task before anything is shuffled.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
-    greatest = F.expr(f"max(struct({', '.join(map(quoted, ranked))})) AS _greatest")
-    columns = [quoted(name) if name in keys else f"_greatest.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*map(quoted, keys)).agg(greatest).selectExpr(*columns)
+    greatest, columns = greatest_row_sql(rows.columns, keys, order)
+    return rows.groupBy(*map(quoted, keys)).agg(F.expr(greatest)).selectExpr(*columns)
+
+
+def greatest_row_sql(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> tuple[str, list[str]]:
+    """Return the aggregate of ``greatest_per_key``, and the expressions that unpack it into the columns."""
+    ranked = [*order, *(name for name in columns if name not in {*keys, *order})]
+    unpacked = [quoted(name) if name in keys else f"_greatest.{quoted(name)}" for name in columns]
+    return f"max(struct({', '.join(map(quoted, ranked))})) AS _greatest", unpacked

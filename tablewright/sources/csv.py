@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import copy
 import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.sqltext import quoted
-from tablewright.plans.lineage import with_column_once
+from tablewright.functions.sqltext import literal, quoted
+from tablewright.plans.lineage import materialize, with_column_once
 from tablewright.schema import Columns, runtime_schema
 from tablewright.sources.text import read_lines
 from tablewright.storage import unique_name
@@ -28,6 +29,9 @@ _LOSSLESS_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Values may hold line breaks, so a reader cannot split an exported file among tasks.
+EXPORTED_ROWS_PER_FILE = 1_000_000
+
 
 class CsvFiles:
     """CSV files with a header and one record per line, checked line by line.
@@ -37,10 +41,15 @@ class CsvFiles:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, header: Sequence[str] | None = None, max_chars: int = 4096
+        self,
+        spark: SparkSession,
+        path: str,
+        header: Sequence[str] | None = None,
+        max_chars: int = 4096,
+        null_token: str = "",
     ) -> None:
         lines = read_lines(spark, path)
-        self.header = list(header or _first_record(lines))
+        self.header, self._null_token = list(header or _first_record(lines)), null_token
         line, values = F.col("line"), F.col("_values")
         too_long = (F.octet_length(line) > max_chars) & F.exists(values, lambda v: F.length(v) > max_chars)
         self._lines = with_column_once(lines, "_values", _split_record(line)).withColumn(
@@ -50,10 +59,19 @@ class CsvFiles:
             .when(too_long, "too_long"),
         )
 
+    def parsed_once(self) -> CsvFiles:
+        """Parse the files now and store the outcome, for a caller that reads it several times."""
+        stored = copy.copy(self)
+        stored._lines = materialize(self._lines.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
+        return stored
+
     def records(self) -> DataFrame:
-        """Return the data lines as text columns; empty values are null."""
+        """Return the data lines as text columns; empty values and the null token are null."""
         is_data = F.col("reason").isNull() & (F.col("_values") != F.lit(self.header))
-        values = [f"nullif(_values[{index}], '') AS {quoted(name)}" for index, name in enumerate(self.header)]
+        values = [
+            f"IF(_values[{index}] IN ('', {literal(self._null_token)}), NULL, _values[{index}]) AS {quoted(name)}"
+            for index, name in enumerate(self.header)
+        ]
         return self._lines.where(is_data).selectExpr(*values)
 
     def rejects(self) -> DataFrame:
@@ -65,7 +83,7 @@ def export_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
     """Write rows to a new folder as RFC 4180 CSV: null is an empty field, empty text is ``""``."""
     if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
         raise ValueError("a null in the only column would be a blank line, which CSV readers skip")
-    rows.write.options(**_LOSSLESS_DIALECT).csv(folder, header=header)
+    rows.write.options(**_LOSSLESS_DIALECT, maxRecordsPerFile=EXPORTED_ROWS_PER_FILE).csv(folder, header=header)
 
 
 def exported_csv_options(header: bool = True) -> dict[str, str]:

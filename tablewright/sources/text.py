@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.storage import work_folder
 
 _LINE_COLUMNS = ("value AS line", "_metadata.file_path AS source_file")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,24 +26,32 @@ def unpack_files(lines: DataFrame, folder: str | None = None) -> str:
     """Restore archived lines (``line_id``, ``file_name``, ``line``) as text files; return their folder.
 
     Each archived file becomes a subfolder of part files, so a huge one is written by many tasks and
-    nothing is shuffled. Names are hex-encoded, because an archived name need not be a legal path. Without
-    a ``folder``, the files last until the application ends.
+    nothing is shuffled. Subfolders are named by a hash, because an archived name need not be a legal path.
+    Without a ``folder``, the files last until the application ends.
     """
     if folder is None:
         scratch = work_folder(lines.sparkSession, "text")
         scratch.remove_at_exit_if_own()
         folder = scratch.uri
-    (
-        lines.withColumn("file", F.concat(F.lit("x"), F.hex("file_name")))
-        .sortWithinPartitions("file", "line_id")
-        .select("file", "line")
-        .write.mode("append")
-        .partitionBy("file")
-        .text(folder)
-    )
+    lines, seen = lines.withColumn("file", F.sha2("file_name", 256)), Observation()
+    marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    _write_parts(lines.observe(seen, F.count_if(marked).alias("marked")).where(~marked), folder, ["file"])
+    if seen.get["marked"]:
+        # Readers drop a byte order mark at the start of a part, so the first such line of a part gets a spare one.
+        parts = lines.where(marked).withColumn("task", F.spark_partition_id())
+        is_first = F.row_number().over(Window.partitionBy("file", "task").orderBy("line_id")) == 1
+        shielded = F.concat(F.when(is_first, _BYTE_ORDER_MARK).otherwise(""), "line")
+        _write_parts(parts.withColumn("line", shielded), folder, ["file", "task"])
     return folder
 
 
-def archived_file_name(source_file: Column) -> Column:
-    """Return the archived name behind the path of a part file that ``unpack_files`` wrote."""
-    return F.unhex(F.regexp_extract(source_file, r"/file=x([0-9A-F]*)/[^/]+\z", 1)).cast("string")
+def with_archived_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``file_name`` behind each ``source_file`` that ``unpack_files`` wrote from ``lines``."""
+    names = lines.select("file_name").distinct().withColumn("_file", F.sha2("file_name", 256))
+    hashed = rows.withColumn("_file", F.regexp_extract("source_file", "/file=([0-9a-f]{64})/", 1))
+    return hashed.join(names, "_file", "left").drop("_file")
+
+
+def _write_parts(lines: DataFrame, folder: str, subfolders: list[str]) -> None:
+    ordered = lines.sortWithinPartitions(*subfolders, "line_id").select(*subfolders, "line")
+    ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*subfolders).text(folder)

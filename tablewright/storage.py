@@ -77,6 +77,10 @@ class Location:
         """List the names of the files directly inside this folder."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
+    def entry_count(self) -> int:
+        """Count the files and folders directly inside this folder."""
+        return len(self._files.listStatus(self._path))
+
     def new_folder(self, label: str) -> Location:
         """Make an empty folder with an unused name inside this one. Only such folders are removable."""
         folder = self / unique_name(label)
@@ -98,6 +102,16 @@ class Location:
         if self.uri in _made_in_this_run:
             self._files.deleteOnExit(self._path)
 
+    def disown(self) -> None:
+        """Treat the folders below this one as an earlier run's, which are never removed."""
+        _made_in_this_run.difference_update([uri for uri in list(_made_in_this_run) if uri.startswith(f"{self.uri}/")])
+
+    def move_once(self, target: Location) -> None:
+        """Move a file or folder to a free name, unless someone has done so already."""
+        self._files.mkdirs(target._path.getParent())
+        if not (target.exists() or self._files.rename(self._path, target._path) or target.exists()):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
     def publish_as(self, target: Location) -> None:
         """Give a finished folder its final name, which must still be free."""
         if target.exists():

@@ -6,7 +6,7 @@ serves a stream and a bulk load. It marks a message that it cannot use with a no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,19 +18,22 @@ Converter = Callable[[DataFrame], DataFrame]
 
 REJECT_REASON = "reject_reason"
 
-_converters: dict[str, Converter] = {}
+_converters: dict[str, tuple[Converter, Mapping[str, str]]] = {}
 
 
-def register_converter(name: str, converter: Converter) -> None:
-    """Make a converter available under a name, in place of any earlier one."""
-    _converters[name.lower()] = converter
+def register_converter(name: str, converter: Converter, settings: Mapping[str, str] | None = None) -> None:
+    """Make a converter available under a name, in place of any earlier one, with the SQL ``settings`` it needs."""
+    _converters[name.lower()] = converter, settings or {}
 
 
 def convert(messages: DataFrame, name: str) -> DataFrame:
-    """Apply the converter registered under ``name``."""
+    """Apply the converter registered under ``name``. Its settings stay in the session, as the result is lazy."""
     if name.lower() not in _converters:
         raise LookupError(f"no converter is named {name!r}; there are {sorted(_converters)}")
-    return _converters[name.lower()](messages)
+    converter, settings = _converters[name.lower()]
+    for key, value in settings.items():
+        messages.sparkSession.conf.set(key, value)
+    return converter(messages)
 
 
 def per_message(function: Callable[[Record], Iterable[Result]], columns: Columns) -> Converter:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import lookup_join, within_key_ranges
+from tablewright.plans.lineage import materialize_counting
 from tablewright.session import run_together
 from tablewright.tables.table import LoadId, Table
 
@@ -15,8 +16,11 @@ class RelatedRows:
     """A sink that appends to ``output`` every row whose key some row meeting ``condition`` shares.
 
     Spark's stream-stream semi join needs a time bound, and keeps all rows of a key in one state
-    partition. Here the state is two append-only tables instead: the keys that have qualified, and the rows
-    that arrived before their key did. A key qualifies in exactly one batch, which releases its rows.
+    partition. Here the state is two tables instead: the keys that have qualified, and the rows that arrived
+    before their key did. A key qualifies in exactly one batch, which releases its rows.
+
+    Only a batch with new keys reads the waiting rows, and only those in the range of its keys. Released rows
+    are pruned once they make up half of the waiting ones, so pruning costs no more than releasing did.
     """
 
     def __init__(self, output: Table, key: str, condition: Column) -> None:
@@ -24,20 +28,29 @@ class RelatedRows:
         schema, create = output.definition.schema, output.warehouse.create_table
         self.qualified = create(f"{output.name}_keys", StructType([schema[key]]), if_not_exists=True)
         self.waiting = create(f"{output.name}_waiting", schema, if_not_exists=True)
+        self._released = 0
 
     def __call__(self, batch: DataFrame, load: LoadId) -> None:
+        # A batch that was cut short may have keys stored whose rows are not yet released.
+        if self._released and not self.qualified.has_load(load) and 2 * self._released >= self.waiting.count():
+            self.forget_released()
+
         keys = [self.key]
         batch = batch.where(F.col(self.key).isNotNull())
         candidates = batch.where(self.condition).select(*keys).distinct()
-        self.qualified.append(candidates.join(self.qualified.read(), keys, "left_anti"), load=load)
-
-        qualified = self.qualified.read()
-        released = lookup_join(self.waiting.read(), self.qualified.read_load(load), keys, "left_semi")
-        passing = released.unionByName(lookup_join(batch, qualified, keys, "left_semi"))
+        self.qualified.append(lookup_join(candidates, self.qualified.read(), keys, "left_anti"), load=load)
+
+        qualified, new_keys = self.qualified.read(), self.qualified.read_load(load)
+        passing = lookup_join(batch, qualified, keys, "left_semi")
+        if not new_keys.isEmpty():
+            found = lookup_join(within_key_ranges(self.waiting.scan(), new_keys), new_keys, keys, "left_semi")
+            released, (count,) = materialize_counting(found, F.lit(True))
+            passing, self._released = released.unionByName(passing), self._released + count
         held_back = lookup_join(batch, qualified, keys, "left_anti")
         writes = [lambda: self.output.append(passing, load=load), lambda: self.waiting.append(held_back, load=load)]
         run_together(self.output.spark, writes)
 
     def forget_released(self) -> None:
-        """Shrink the waiting rows to those not yet released. Call this after the stream has caught up."""
+        """Shrink the waiting rows to those not yet released. Only safe between completed batches."""
         self.waiting.overwrite(lookup_join(self.waiting.read(), self.qualified.read(), [self.key], "left_anti"))
+        self._released = 0

@@ -7,24 +7,18 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.plans.sizing import estimated_bytes
 from tablewright.storage import work_folder
 
-PART_BYTES_PER_CORE = 512 * 1024 * 1024
-MAX_PARTS = 1000
-
 
 class Replay:
     """Feeds all of ``rows``, unchanged, to a file stream in parts that follow the order of ``arrival``.
 
     This lets history run through the same code as live input, with room to stop or query in between.
-    There are more than ``parts`` parts if each would otherwise exceed ``PART_BYTES_PER_CORE``.
+    The span of ``arrival`` is cut into exactly ``parts`` equal ranges, whatever the size of the data or cluster.
     """
 
     def __init__(self, rows: DataFrame, arrival: Column, parts: int = 2) -> None:
         self._rows = rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        parts = max(parts, min(MAX_PARTS, estimated_bytes(rows) // (cores * PART_BYTES_PER_CORE) + 1))
         folder = work_folder(rows.sparkSession, "replay")
         folder.remove_at_exit_if_own()
         self._pending, self._inbox = folder.new_folder("pending"), folder.new_folder("inbox")

@@ -12,7 +12,6 @@ from tablewright.schema import Columns, as_struct, runtime_schema
 from tablewright.session import run_together
 from tablewright.streaming.converters import REJECT_REASON, convert
 from tablewright.streaming.runner import Runner, Sink
-from tablewright.tables.merge import keep_newest
 from tablewright.tables.table import LoadId, Table
 from tablewright.tables.warehouse import Warehouse
 
@@ -98,11 +97,13 @@ class Streams:
     ) -> Table:
         """Declare a stored table that holds, per key, the row of a stream that is greatest by ``version``.
 
-        For a running aggregate, any column that only grows, such as its count, serves as the version.
+        For a running aggregate, any column that only grows, such as its count, serves as the version. A batch
+        writes only its own rows; ``compact`` drops the superseded ones.
         """
         self._require_free(name)
+        options = {**(options or {}), "unique_by": ", ".join(keys), "newest_by": ", ".join(version)}
         table = self.warehouse.create_table(name, runtime_schema(rows.schema), options=options, if_not_exists=True)
-        self.follow(name, rows, lambda batch, _: keep_newest(table, batch, keys, version), "update")
+        self.follow(name, rows, lambda batch, load: table.append(batch, load=load), "update")
         return table
 
     def follow(self, name: str, rows: DataFrame, sink: Sink, output_mode: str = "append") -> None:

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tablewright.functions.conversion import Conversion, first_fault
 from tablewright.functions.sqltext import quoted
@@ -37,9 +38,11 @@ class Conformer:
             for source, target in zip(rows.schema, definition.schema, strict=True)
         ]
 
-    def fitting(self) -> DataFrame:
-        """Return the rows that fit, converted."""
-        return self._select(self._rows.where(first_fault(self._conversions).isNull()), Conversion.value)
+    def fitting(self, seen: Observation) -> DataFrame:
+        """Return the rows that fit, converted. Once they are written, ``seen`` has the number of ``misfits``."""
+        fits = first_fault(self._conversions).isNull()
+        observed = self._rows.observe(seen, F.count_if(~fits).alias("misfits"))
+        return self._select(observed.where(fits), Conversion.value)
 
     def misfits(self) -> DataFrame:
         """Return the other rows unchanged, with ``misfit_reason`` and ``misfit_column``."""

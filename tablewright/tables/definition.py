@@ -17,6 +17,7 @@ _FILE_OPTIONS_BY_KIND = {"column": {}, "row": {"parquet.block.size": str(8 * 102
 # Options that are kept with the table but have no effect, since the file system sees to these things.
 _RECORDED_OPTIONS = {"column_batch_size", "persistent", "redundancy"}
 _LAYOUT_OPTIONS = {"partition_by", "buckets", "folder_by", "column_max_delta_rows", "trim_excess_spaces"}
+_UPSERT_OPTIONS = {"unique_by", "newest_by"}
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,8 @@ class TableDefinition:
         folder_by: trailing columns that get a folder per value, which scans and merges can skip.
         column_max_delta_rows: the most rows that one load writes to one file.
         trim_excess_spaces: ``true`` drops trailing spaces that exceed a declared text length.
+        unique_by: key columns, which make every append an upsert. Reads give one row per key, null being a key.
+        newest_by: the columns by which that row is the greatest of its key; the other columns break ties.
     """
 
     schema: StructType
@@ -47,10 +50,14 @@ class TableDefinition:
         names = self.schema.names
         if self.kind not in _FILE_OPTIONS_BY_KIND:
             raise ValueError(f"the kind must be 'column' or 'row', not {self.kind!r}")
-        if unknown := set(self.options) - _LAYOUT_OPTIONS - _RECORDED_OPTIONS:
+        if unknown := set(self.options) - _LAYOUT_OPTIONS - _UPSERT_OPTIONS - _RECORDED_OPTIONS:
             raise ValueError(f"unknown table options: {sorted(unknown)}")
-        if unknown := set(self.keys) - set(names):
-            raise ValueError(f"partition_by names unknown columns: {sorted(unknown)}")
+        if unknown := {*self.keys, *self.unique_by, *self.newest_by} - set(names):
+            raise ValueError(f"the options name unknown columns: {sorted(unknown)}")
+        if self.newest_by and not self.unique_by:
+            raise ValueError("newest_by needs unique_by")
+        if self.unique_by and self.folder_columns:
+            raise ValueError("a table with unique_by cannot have folder_by columns")
         if self.buckets is not None and self.buckets < 1:
             raise ValueError("a table needs at least one bucket")
         if self.folder_columns and self.folder_columns != names[-len(self.folder_columns) :]:
@@ -66,6 +73,14 @@ class TableDefinition:
     def folder_columns(self) -> list[str]:
         return self._column_list("folder_by")
 
+    @property
+    def unique_by(self) -> list[str]:
+        return self._column_list("unique_by")
+
+    @property
+    def newest_by(self) -> list[str]:
+        return self._column_list("newest_by")
+
     @property
     def buckets(self) -> int | None:
         if "buckets" in self.options:

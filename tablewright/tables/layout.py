@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.sqltext import literal, quoted
+from tablewright.operators.ranking import greatest_row_sql
 from tablewright.schema import runtime_schema, type_sql
 from tablewright.storage import unique_name
 from tablewright.tables.definition import TableDefinition
@@ -42,14 +43,35 @@ def create_table_sql(name: str, definition: TableDefinition, home: str, data_fol
     )
 
 
-def arrange_for_buckets(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+def versions_name(name: str) -> str:
+    """Name the catalog table of all stored versions of a table with ``unique_by``, whose own name is a view."""
+    return f"{name}__versions"
+
+
+def files_name(name: str, definition: TableDefinition) -> str:
+    """Name the catalog table that reads the files of the table ``name``."""
+    return versions_name(name) if definition.unique_by else name
+
+
+def create_view_sql(name: str, definition: TableDefinition) -> str:
+    """Return the statement that lets ``name`` show the newest of the stored versions of each key."""
+    greatest, columns = greatest_row_sql(definition.schema.names, definition.unique_by, definition.newest_by)
+    keys = _names(definition.unique_by)
+    return (
+        f"CREATE VIEW {name} AS SELECT {', '.join(columns)} "
+        f"FROM (SELECT {keys}, {greatest} FROM {versions_name(name)} GROUP BY {keys})"
+    )
+
+
+def arrange_for_buckets(rows: DataFrame, definition: TableDefinition, first_turn: int = 0) -> DataFrame:
     """Prepare rows for ``write_files``: deal those without keys a ``BUCKET``, and gather many buckets' rows.
 
     A bucket is a set of files, not a task: however many rows one key has, many tasks write them. That
-    also holds after a rebalance, which unlike a repartition splits what is too large for one task.
+    also holds after a rebalance, which unlike a repartition splits what is too large for one task. Small
+    loads need different values of ``first_turn``, or they would all start with the same bucket.
     """
     if definition.buckets and not definition.keys:
-        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+        turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id()) + first_turn
         return rows.withColumn(BUCKET, F.pmod(turn, F.lit(definition.buckets)))
     if definition.keys and definition.buckets > MAX_FILES_PER_TASK:
         return _rebalanced(rows, definition)
@@ -72,17 +94,17 @@ def write_files(
             writer = rows.drop(BUCKET).write.bucketBy(definition.buckets, definition.keys)
             if definition.kind == "row":
                 writer = writer.sortBy(definition.keys)
-            writer.saveAsTable(staging_table, "parquet", path=folder, **options)
+            writer.partitionBy(definition.folder_columns).saveAsTable(staging_table, "parquet", path=folder, **options)
         finally:
             rows.sparkSession.sql(f"DROP TABLE IF EXISTS {staging_table}")
     elif definition.buckets:
         rows.write.save(folder, "parquet", "append", partitionBy=BUCKET, **options)
     else:
-        rows.drop(BUCKET).write.save(folder, "parquet", "append", **options)
+        rows.drop(BUCKET).write.save(folder, "parquet", "append", definition.folder_columns or None, **options)
 
 
 def read_files(spark: SparkSession, definition: TableDefinition, folder: str, only: Sequence[str] = ()) -> DataFrame:
-    """Scan a table's files, or ``only`` those in some subfolders, in even splits with no regard to buckets."""
+    """Scan a table's files, or ``only`` some of them, in even splits with no regard to buckets."""
     reader = spark.read.schema(runtime_schema(definition.schema))
     options = {"basePath": folder} if definition.folder_columns else {"recursiveFileLookup": True}
     return reader.options(**options).parquet(*(only or [folder]))

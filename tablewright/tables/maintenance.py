@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import CountMismatch
 from tablewright.session import run_together, scoped_settings
 from tablewright.sources.records import from_rows
-from tablewright.storage import Location
+from tablewright.storage import Location, unique_name
 from tablewright.tables import layout
 from tablewright.tables.table import Table
+from tablewright.tables.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 MIN_BYTES_PER_TASK = 8 * 1024 * 1024
 
+# A table with unique keys is rewritten whole once this share of its stored rows is superseded.
+MAX_SUPERSEDED_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -29,14 +34,14 @@ class Compaction:
 
 def rows_by_bucket(table: Table, columns: Sequence[str] = ()) -> DataFrame:
     """Count the ``stored_rows`` per ``bucket_id`` and value of ``columns``, going by where they lie."""
-    per_file = table.scan().groupBy(F.col("_metadata.file_path").alias("_file"), *columns).count()
+    per_file = table.scan_files().groupBy(F.col("_metadata.file_path").alias("_file"), *columns).count()
     bucket = layout.bucket_of_file(F.col("_file"), table.definition).alias("bucket_id")
     return per_file.groupBy(bucket, *columns).agg(F.sum("count").alias("stored_rows"))
 
 
 def bucket_sizes(table: Table) -> DataFrame:
     """Return every bucket, also an empty one, with ``bucket_rows`` and the ``table_rows`` they add up to."""
-    stored, table_rows = run_together(table.spark, [rows_by_bucket(table).collect, table.count])
+    stored, table_rows = run_together(table.spark, [rows_by_bucket(table).collect, table.scan_files().count])
     sizes = dict.fromkeys(range(table.definition.buckets or 1), 0) | dict(stored)
     if sum(sizes.values()) != table_rows:
         raise CountMismatch(f"{table.name} has {table_rows} rows, but its buckets hold {sum(sizes.values())}")
@@ -46,59 +51,113 @@ def bucket_sizes(table: Table) -> DataFrame:
 
 def data_files(table: Table) -> DataFrame:
     """List the table's data files by ``path``, ``bytes`` and ``bucket_id`` without opening them."""
-    files = table.spark.read.load(table.data_folder.uri, "binaryFile", recursiveFileLookup=True)
-    bucket = layout.bucket_of_file(F.col("path"), table.definition)
-    return files.select("path", F.col("length").alias("bytes"), bucket.alias("bucket_id"))
+    files = _files_below(table.spark, [table.data_folder.uri])
+    return files.withColumn("bucket_id", layout.bucket_of_file(F.col("path"), table.definition))
+
+
+def storage_report(warehouse: Warehouse) -> DataFrame:
+    """Report per table, dropped ones included, its rows, its data files and those left over. Nothing is changed."""
+
+    def measure(folders: list[str]) -> tuple[int, int]:
+        files, size = _files_below(spark, folders).agg(F.count("*"), F.sum("bytes")).first() if folders else (0, 0)
+        return files, size or 0
+
+    def report(name: str, table: Table | None) -> tuple:
+        live = (table.count(), *measure([table.data_folder.uri])) if table else (0, 0, 0)
+        return name.removeprefix(f"{warehouse.namespace}."), bool(table), *live, *measure(leftovers[name])
+
+    spark, leftovers = warehouse.spark, warehouse.leftovers()
+    tables = {table.name: table for table in warehouse.open_all()}
+    columns = """table_name string, table_exists boolean, live_rows bigint, live_files bigint, live_bytes bigint,
+        leftover_files bigint, leftover_bytes bigint"""
+    return from_rows(spark, run_together(spark, [partial(report, name, tables.get(name)) for name in leftovers]), columns)
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a table into files of about the target size, where that leaves fewer files."""
-    files = data_files(table).withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
-    groups = ["folder", "bucket_id"] if table.definition.folder_columns else ["bucket_id"]
-    sizes = files.groupBy(*groups).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-    rewrite = _compact_folders if table.definition.folder_columns else _compact_buckets
-    files_before = rewrite(table, sizes, target_file_bytes)
-    return Compaction(files_before, data_files(table).count())
-
-
-def _compact_folders(table: Table, sizes: DataFrame, target_file_bytes: int) -> int:
-    """Overwrite only the folders that have a bucket of small files; return the table's earlier file count."""
-    # Spark sizes a task by its shuffled bytes, which are several times those of the file that it writes.
-    has_small_files = (F.col("files") > 1) & (F.col("bytes") / F.col("files") < target_file_bytes / 16)
-    folders = sizes.groupBy("folder").agg(F.sum("files"), F.bool_or(has_small_files)).collect()
-    if scattered := [folder for folder, _, is_scattered in folders if is_scattered]:
-        rows = layout.read_files(table.spark, table.definition, table.data_folder.uri, only=scattered)
-        with scoped_settings(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes}):
-            table.overwrite(layout.gather_by_folder(rows, table.definition))
-    return sum(files for _, files, _ in folders)
-
-
-def _compact_buckets(table: Table, sizes: DataFrame, target_file_bytes: int) -> int:
-    """Rewrite a table without folders; return its earlier file count.
-
-    Nothing is shuffled: each bucket's files are read by as many tasks as it should have files, so a
-    large bucket gets many. The table switches to the new files only if they hold as many rows.
+    """Merge the small files of each bucket into files of about the target size; other files stay untouched.
+
+    The table takes the new files only if they hold as many rows as the old ones. Like any scan, this lists
+    the table's files in the application's own process.
     """
-    buckets = sizes.collect()
-    files_before = sum(bucket.files for bucket in buckets)
+    files = data_files(table).collect()
+    if table.definition.unique_by and table.count() < (1 - MAX_SUPERSEDED_SHARE) * table.scan_files().count():
+        table.overwrite(table.scan_files())
+    elif small := _small_files(table, files, target_file_bytes):
+        everything = len(small) == len(files)
+        only = [] if everything else [file.path for file in small]
+        rows = layout.read_files(table.spark, table.definition, table.data_folder.uri, only)
+        if table.definition.folder_columns:
+            outgoing = _paths_within(table.data_folder, small)
+            table.replace_files(outgoing, partial(_merge_by_folder, table, rows, target_file_bytes))
+        elif everything:
+            table.rewrite(partial(_merge_by_bucket, table, rows, small, target_file_bytes))
+        else:
+            merge = partial(_merge_by_bucket, table, rows, small, target_file_bytes)
+            table.replace_files(_whole_loads_or_files(table, small, files), merge)
+    return Compaction(len(files), data_files(table).count())
+
+
+def _small_files(table: Table, files: Sequence[Row], target_file_bytes: int) -> list[Row]:
+    """Return the small files that share their bucket, and their folder if those matter, with another small one."""
+    by_folder = bool(table.definition.folder_columns)
+
+    def group(file: Row) -> tuple:
+        return file.bucket_id, by_folder and file.path.rpartition("/")[0]
+
+    # Folders are merged by a shuffle, whose bytes are several times those of the files that come out of it.
+    small = [file for file in files if file.bytes <= target_file_bytes / (16 if by_folder else 2)]
+    sizes = Counter(map(group, small))
+    return [file for file in small if sizes[group(file)] > 1]
+
+
+def _whole_loads_or_files(table: Table, small: Sequence[Row], files: Sequence[Row]) -> list[str]:
+    """Name a load that has only small files by its folder, so that no empty folders pile up."""
+    outgoing = set(_paths_within(table.data_folder, small))
+    staying = {path.partition("/")[0] for path in _paths_within(table.data_folder, files) if path not in outgoing}
+    return sorted({path if path.partition("/")[0] in staying else path.partition("/")[0] for path in outgoing})
+
+
+def _merge_by_folder(table: Table, rows: DataFrame, target_file_bytes: int, folder: Location) -> list[str]:
+    gathered, options = layout.gather_by_folder(rows, table.definition), table.definition.file_options
+    write = partial(layout.write_files, gathered, table.name, table.definition, folder.uri, options)
+    with scoped_settings(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes}):
+        _write_checked(table, rows, folder, [write])
+    return _paths_within(folder, _files_below(table.spark, [folder.uri]).collect())
+
+
+def _merge_by_bucket(
+    table: Table, rows: DataFrame, small: Sequence[Row], target_file_bytes: int, folder: Location
+) -> list[str]:
+    """Nothing is shuffled: a bucket's files are read by as many tasks as it should have files."""
+    counts, sizes = Counter(file.bucket_id for file in small), Counter()
+    for file in small:
+        sizes[file.bucket_id] += file.bytes
+    buckets = [(bucket, count, sizes[bucket]) for bucket, count in counts.items()]
     wanted = _files_per_bucket(buckets, target_file_bytes, table.spark.sparkContext.defaultParallelism)
-    stored = table.scan()
-
-    def write_bucket(folder: Location, bucket: int) -> None:
-        rows = stored.where(layout.is_in_bucket(bucket, table.definition)).withColumn(layout.BUCKET, F.lit(bucket))
-        target, options = f"{folder.uri}/compacted_{bucket}", table.definition.file_options
-        layout.write_files(rows.coalesce(wanted[bucket]), table.name, table.definition, target, options)
-
-    def fill(folder: Location) -> None:
-        writes = [partial(write_bucket, folder, bucket) for bucket in wanted]
-        rows_before, *_ = run_together(table.spark, [stored.count, *writes])
-        rows_after = layout.read_files(table.spark, table.definition, folder.uri).count()
-        if rows_after != rows_before:
-            raise CountMismatch(f"compacting {table.name} turned {rows_before} rows into {rows_after}")
-
-    if sum(wanted.values()) < files_before:
-        table.rewrite(fill)
-    return files_before
+    names = {bucket: unique_name(f"compacted_{bucket}") for bucket in wanted}
+
+    def write_bucket(bucket: int) -> None:
+        own = rows.where(layout.is_in_bucket(bucket, table.definition)).withColumn(layout.BUCKET, F.lit(bucket))
+        target, options = (folder / names[bucket]).uri, table.definition.file_options
+        layout.write_files(own.coalesce(wanted[bucket]), table.name, table.definition, target, options)
+
+    _write_checked(table, rows, folder, [partial(write_bucket, bucket) for bucket in wanted])
+    return list(names.values())
+
+
+def _write_checked(table: Table, rows: DataFrame, folder: Location, writes: Sequence[Callable[[], None]]) -> None:
+    rows_before, *_ = run_together(table.spark, [rows.count, *writes])
+    rows_after = layout.read_files(table.spark, table.definition, folder.uri).count()
+    if rows_after != rows_before:
+        raise CountMismatch(f"compacting {table.name} turned {rows_before} rows into {rows_after}")
+
+
+def _files_below(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.load(folders, "binaryFile", recursiveFileLookup=True).selectExpr("path", "length AS bytes")
+
+
+def _paths_within(folder: Location, files: Sequence[Row]) -> list[str]:
+    return [file.path.removeprefix(f"{folder.uri}/") for file in files]
 
 
 def _files_per_bucket(sizes: Sequence[tuple[int, int, int]], target_file_bytes: int, cores: int) -> dict[int, int]:

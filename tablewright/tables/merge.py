@@ -1,19 +1,18 @@
-"""Keyed updates of stored tables.
+"""Replace the rows of a stored table by key.
 
-Parquet files cannot be changed, so a merge rewrites them. Give a large table ``folder_by`` columns whose
-values follow from the key: then only the folders that the changes fall into are read and rewritten.
-Both merges are idempotent, and null key values equal each other.
+Parquet files cannot be changed, so this rewrites them. Give a large table ``folder_by`` columns that are part of
+the key: then only the folders that the changes fall into are read and rewritten. For frequent small changes
+to a table with one row per key, declare it with ``unique_by`` and simply append.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import distinct_keys, lookup_join
-from tablewright.operators.ranking import greatest_per_key
 from tablewright.plans.lineage import intermediate_results, materialize
 from tablewright.plans.sizing import can_broadcast
 from tablewright.tables.conform import Conformer, refusing_misfits
@@ -22,64 +21,32 @@ from tablewright.tables.table import Table
 
 
 def replace_matching(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Insert ``changes``, and remove every stored row that has the key of one of them."""
-    with intermediate_results():
-        changes = _staged(table, changes)
-        _Reach(table, changes).swap_in(distinct_keys(changes, keys), changes)
-
-
-def keep_newest(table: Table, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
-    """Keep one row per key: the greatest by ``version``, whether it is stored or among ``changes``."""
-    with intermediate_results():
-        changes = _staged(table, changes)
-        reach = _Reach(table, changes)
-        if not can_broadcast(reach.rows) and can_broadcast(changed_keys := distinct_keys(changes, keys)):
-            # Few changes to many rows: only the rows that they compete with need a shuffle.
-            contested = lookup_join(reach.rows, changed_keys, keys, "left_semi", nulls_match=True)
-            reach.swap_in(changed_keys, greatest_per_key(contested.union(changes), keys, version))
-        else:
-            reach.overwrite(greatest_per_key(reach.rows.union(changes), keys, version))
+    """Insert ``changes``, and remove every stored row that has the key of one of them.
 
-
-def serial_block(serial: Column, ids_per_run: int = 1_000_000, blocks: int = 256) -> Column:
-    """Return a ``folder_by`` value for ids that are issued in rising order; null goes to block 0.
-
-    Neighbouring ids share a block, so changes to recent ids touch few folders.
+    Repeating this changes nothing, and null key values equal each other.
     """
-    run = F.call_function("div", F.coalesce(serial, F.lit(0)), F.lit(ids_per_run))
-    return F.pmod(run, F.lit(blocks)).cast("int")
-
-
-def _staged(table: Table, changes: DataFrame) -> DataFrame:
-    """Convert the changes and compute them once, as a merge reads them several times."""
-    with refusing_misfits(table.name):
-        return materialize(Conformer(changes, table.definition).all_or_fail(), table.spark)
-
-
-class _Reach:
-    """The part of a table that some changes fall into: their folders, or all of a table without folders."""
-
-    def __init__(self, table: Table, changes: DataFrame) -> None:
-        self._table, self._folders = table, []
-        if table.definition.folder_columns:
-            folder = F.to_json(F.struct(*table.definition.folder_columns))
-            self._folders = [row[0] for row in changes.select(folder).distinct().collect()]
-            self.rows = table.read().where(folder.isin(self._folders))
-        else:
-            self.rows = table.scan()
-
-    def overwrite(self, rows: DataFrame) -> None:
-        self._table.overwrite(self._gathered(rows))
-
-    def swap_in(self, changed_keys: DataFrame, new_rows: DataFrame) -> None:
-        """Replace the rows with the changed keys. If those are few, the other rows are copied unshuffled."""
-        kept = lookup_join(self.rows, changed_keys, changed_keys.columns, "left_anti", nulls_match=True)
-        if can_broadcast(changed_keys):
-            self._table.overwrite(kept.union(self._gathered(new_rows)))
-        else:
-            self.overwrite(kept.union(new_rows))
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        definition = self._table.definition
-        files_per_task = len(self._folders) * (definition.buckets or 1)
-        return gather_by_folder(rows, definition) if files_per_task > MAX_FILES_PER_TASK else rows
+    definition = table.definition
+    if outside := set(definition.folder_columns) - {key.lower() for key in keys}:
+        raise ValueError(f"the key must include {sorted(outside)}, or its rows could lie in any folder")
+    with intermediate_results():
+        with refusing_misfits(table.name):
+            changes = materialize(Conformer(changes, definition).all_or_fail(), table.spark)
+        reached, folders = _rows_in_reach(table, changes)
+        many_files = folders * (definition.buckets or 1) > MAX_FILES_PER_TASK
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            return gather_by_folder(rows, definition) if many_files else rows
+
+        changed_keys = distinct_keys(changes, keys)
+        kept = lookup_join(reached, changed_keys, keys, "left_anti", nulls_match=True)
+        # If the changed keys are few, the other rows are copied without a shuffle.
+        table.overwrite(kept.union(gathered(changes)) if can_broadcast(changed_keys) else gathered(kept.union(changes)))
+
+
+def _rows_in_reach(table: Table, changes: DataFrame) -> tuple[DataFrame, int]:
+    """Return the rows and the number of the folders that the changes fall into; without folders, all rows."""
+    if not table.definition.folder_columns:
+        return table.scan(), 0
+    folder = F.to_json(F.struct(*table.definition.folder_columns))
+    folders = [row[0] for row in changes.select(folder).distinct().collect()]
+    return table.read().where(folder.isin(folders)), len(folders)

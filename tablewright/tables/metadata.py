@@ -3,37 +3,50 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
 from tablewright.storage import Location
 from tablewright.tables.definition import TableDefinition
-from tablewright.tables.layout import HOME_PROPERTY
+from tablewright.tables.layout import HOME_PROPERTY, versions_name
 
 
 @dataclass(frozen=True)
 class TableRecord:
     """What is kept on storage about a table, since Spark's catalog may not outlive the application.
 
-    ``rewritten_loads`` has, per source, the last load whose folder went into a rewrite.
+    ``rewritten_loads`` has, per source, the last load whose folder went into a rewrite. ``leftovers`` names the
+    folders of former data that may still be there. ``pending_moves`` is the journal of a change that takes
+    several renames: once it is written the change counts, and whoever reads the record next completes it.
     """
 
     definition: TableDefinition
     data_folder: str
     rewritten_loads: Mapping[str, int] = field(default_factory=dict)
     dropped: bool = False
+    leftovers: Sequence[str] = ()
+    pending_moves: Sequence[Sequence[str]] = ()
 
     @classmethod
-    def read(cls, home: Location) -> TableRecord | None:
+    def read(cls, home: Location, *, even_if_dropped: bool = False) -> TableRecord | None:
         """Return the record in a table's folder, or None if there is no table."""
         file = home / "table.json"
         if not file.exists():
             return None
         stored = json.loads(file.read_text())
         record = cls(**stored | {"definition": TableDefinition.from_json(stored["definition"])})
-        return None if record.dropped else record
+        for source, target in record.pending_moves:
+            (home / source).move_once(home / target)
+        return replace(record, pending_moves=()) if even_if_dropped or not record.dropped else None
+
+    def existing_leftovers(self, home: Location) -> list[str]:
+        return [name for name in self.leftovers if (home / name).exists()]
+
+    def leaving(self, home: Location, folder_name: str, **changes: object) -> TableRecord:
+        """Return the record after a change that leaves a folder unused."""
+        return replace(self, leftovers=[*self.existing_leftovers(home), folder_name], **changes)
 
     def write(self, home: Location) -> None:
         (home / "table.json").write_text(json.dumps(vars(self) | {"definition": self.definition.to_json()}))
@@ -46,12 +59,20 @@ class CatalogEntry:
     location: str
     home_id: str | None
     owns_files: bool
+    drop_statements: Sequence[str]
 
     @classmethod
     def find(cls, spark: SparkSession, name: str) -> CatalogEntry | None:
         if not spark.catalog.tableExists(name):
             return None
         entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+        if entry["type"] == "VIEW" and (versions := cls.find(spark, versions_name(name))):
+            return replace(versions, drop_statements=[f"DROP VIEW {name}", *versions.drop_statements])
         # Spark files a JDBC table as managed, although dropping it touches no data.
         owns_files = entry["type"] == "MANAGED" and entry.get("provider", "").lower() != "jdbc"
-        return cls(entry.get("location", ""), entry.get("table_properties", {}).get(HOME_PROPERTY), owns_files)
+        home_id = entry.get("table_properties", {}).get(HOME_PROPERTY)
+        return cls(entry.get("location", ""), home_id, owns_files, [f"DROP TABLE {name}"])
+
+    def drop(self, spark: SparkSession) -> None:
+        for statement in self.drop_statements:
+            spark.sql(statement)

@@ -4,12 +4,16 @@ A table lives in one folder::
 
     table.json            the definition, and the name of the current data folder
     data_<id>/<load>/     Parquet files, one subfolder per append
+    replaced_<id>/        small files that a compaction has replaced
 
 An append writes beside the data folder and is renamed into it when complete. Failed and concurrent
 appends therefore never see each other's files. A rewrite fills a new data folder and switches to it;
 it must not run at the same time as another write to the table.
 
 A table with ``folder_by`` columns is a partitioned Spark table instead, written with ``insertInto``.
+
+In a table with ``unique_by`` an append only adds the newest version of each of its keys, so it costs as much as
+its own rows. Reads pick each key's newest version, and compaction drops the superseded ones.
 """
 
 from __future__ import annotations
@@ -21,13 +25,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tablewright.functions.sqltext import literal
+from tablewright.operators.ranking import greatest_per_key
 from tablewright.schema import runtime_schema
-from tablewright.session import run_together
 from tablewright.sources.records import from_rows
-from tablewright.storage import Location
+from tablewright.storage import Location, unique_name
 from tablewright.tables import layout
 from tablewright.tables.conform import Conformer, refusing_misfits
 from tablewright.tables.definition import TableDefinition
@@ -64,6 +68,7 @@ class Table:
         self.name = name
         self.definition = definition
         self._home = home
+        self._files_name = layout.files_name(name, definition)
 
     @property
     def data_folder(self) -> Location:
@@ -75,6 +80,10 @@ class Table:
 
     def scan(self) -> DataFrame:
         """Return all rows in splits of even size. Prefer this to ``read`` when one bucket may be huge."""
+        return self._newest(self.scan_files())
+
+    def scan_files(self) -> DataFrame:
+        """Like ``scan``, but with the superseded versions of a table with ``unique_by``."""
         return layout.read_files(self.spark, self.definition, self.data_folder.uri)
 
     def read_load(self, load: LoadId) -> DataFrame:
@@ -101,11 +110,11 @@ class Table:
             with refusing_misfits(self.name):
                 self._store(conformer.all_or_fail(), load)
         else:
-            writes = [
-                lambda: self._store(conformer.fitting(), load),
-                lambda: self.warehouse.append(quarantine, conformer.misfits(), load=load),
-            ]
-            run_together(self.spark, writes)
+            seen = Observation()
+            stored_now = self._store(conformer.fitting(seen), load)
+            # Input without misfits is read only once. A repeated load may still have to store its misfits.
+            misfits = conformer.misfits().limit(0) if stored_now and seen.get == {"misfits": 0} else conformer.misfits()
+            self.warehouse.append(quarantine, misfits, load=load)
 
     def insert(self, rows: DataFrame | Iterable[Sequence]) -> None:
         """Append positional rows that may be shorter than the table; the missing columns become null.
@@ -131,27 +140,52 @@ class Table:
 
     def rewrite(self, fill: Callable[[Location], None], *, load: LoadId | None = None) -> None:
         """Let ``fill`` write a new data folder, and switch the table to it unless ``fill`` raises."""
-        previous, loads = self.data_folder, self._last_loads()
+        record, loads = self._record(), self._last_loads()
         if load:
             loads[load.source] = load.number
         with self._new_folder("data") as folder:
             fill(folder)
-        TableRecord(self.definition, folder.name, loads).write(self._home)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder.uri)}")
-        retire(previous)
+        record.leaving(self._home, record.data_folder, data_folder=folder.name, rewritten_loads=loads).write(self._home)
+        self.spark.sql(f"ALTER TABLE {self._files_name} SET LOCATION {literal(folder.uri)}")
+        retire(self._home / record.data_folder)
+
+    def replace_files(self, outgoing: Sequence[str], fill: Callable[[Location], Sequence[str]]) -> None:
+        """Replace some files or subfolders of the data by those that ``fill`` writes, and leave the rest in place.
+
+        ``fill`` gets an empty folder and returns the paths in it, which keep their names in the data folder.
+        The ``outgoing`` ones are kept as leftovers. A crash leaves the table as it was or as it will be.
+        """
+        record, aside = self._record(), unique_name("replaced")
+        with self._new_folder("load") as folder:
+            moves = [(f"{folder.name}/{path}", f"{record.data_folder}/{path}") for path in fill(folder)]
+        moves += [(f"{record.data_folder}/{path}", f"{aside}/{path}") for path in outgoing]
+        record.leaving(self._home, aside, rewritten_loads=self._last_loads(), pending_moves=moves).write(self._home)
+        self._record().write(self._home)
+        folder.remove_if_own()
+        self.spark.catalog.refreshTable(self._files_name)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        keys = self.definition.unique_by
+        return greatest_per_key(rows, keys, self.definition.newest_by) if keys else rows
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        placed = layout.arrange_for_buckets(rows, self.definition)
+        deals = self.definition.buckets and not self.definition.keys
+        first_turn = self.data_folder.entry_count() if deals else 0
+        placed = layout.arrange_for_buckets(self._newest(rows), self.definition, first_turn)
         layout.write_files(placed, self.name, self.definition, folder.uri, self.definition.load_options)
 
-    def _store(self, rows: DataFrame, load: LoadId | None) -> None:
+    def _store(self, rows: DataFrame, load: LoadId | None) -> bool:
+        """Store rows unless their load is stored already, and tell whether they were."""
         if self.definition.folder_columns:
             self._insert_into_folders(rows, load, overwrite=False)
-        elif not (load and self.has_load(load)):
+        elif load and self.has_load(load):
+            return False
+        else:
             with self._new_folder("load") as folder:
                 self._write(rows, folder)
                 folder.publish_as(self.data_folder / (load.folder_name if load else folder.name))
-            self.spark.catalog.refreshTable(self.name)
+            self.spark.catalog.refreshTable(self._files_name)
+        return True
 
     def _insert_into_folders(self, rows: DataFrame, load: LoadId | None, overwrite: bool) -> None:
         if load:

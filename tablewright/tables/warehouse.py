@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -14,12 +13,14 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from tablewright.functions.sqltext import literal
 from tablewright.schema import Columns, runtime_schema
+from tablewright.session import separate_session
 from tablewright.sources.dataset import Dataset
 from tablewright.sources.records import from_rows
 from tablewright.storage import Location, work_folder
 from tablewright.tables import layout
 from tablewright.tables.definition import TableDefinition
 from tablewright.tables.metadata import CatalogEntry, TableRecord
+from tablewright.tables.statements import Parameters, Statement
 from tablewright.tables.table import LoadId, Table, retire
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.namespace = namespace.lower()
+        self._named_in_views: list[str] = []
 
     @classmethod
     def for_job(cls, spark: SparkSession, label: str, namespace: str | None = None) -> Warehouse:
@@ -50,6 +52,24 @@ class Warehouse:
         log.info("the tables of this job are below %s", root.uri)
         return cls(spark, root.uri, namespace or root.name)
 
+    def ignoring_buckets(self) -> Warehouse:
+        """Return this warehouse in a session of its own that suits joins and grouping on a skewed key.
+
+        Going by buckets saves a shuffle, but gives each bucket to one task. In this session tables are read in
+        even splits instead, and Spark divides a heavy key's share of a join among many tasks.
+        """
+        spark = separate_session(self.spark)
+        spark.conf.set("spark.sql.sources.bucketing.enabled", "false")
+        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        return Warehouse(spark, self.root.uri, self.namespace)
+
+    def restarted(self) -> Warehouse:
+        """Let go of all tables, and return a warehouse that knows as little of them as a new application would."""
+        for name in self.table_names():
+            self.detach(name)
+        self.root.disown()
+        return Warehouse(separate_session(self.spark), self.root.uri, self.namespace)
+
     def qualify(self, name: str) -> str:
         """Return ``namespace.table`` in lower case. A name splits at its first dot."""
         qualified = (name if "." in name else f"{self.namespace}.{name}").lower()
@@ -58,7 +78,10 @@ class Warehouse:
         return qualified
 
     def exists(self, name: str) -> bool:
-        return self._record(name) is not None or self.spark.catalog.tableExists(self.qualify(name))
+        return self.is_stored(name) or self.spark.catalog.tableExists(self.qualify(name))
+
+    def is_stored(self, name: str) -> bool:
+        return self._record(name) is not None
 
     def create_table(
         self,
@@ -76,7 +99,9 @@ class Warehouse:
                 return self.table(name)
             raise TableExists(self.qualify(name))
         home = self._home(name)
-        record = TableRecord(definition, home.new_folder("data").name)
+        earlier = TableRecord.read(home, even_if_dropped=True)
+        leftovers = earlier.existing_leftovers(home) if earlier else []
+        record = TableRecord(definition, home.new_folder("data").name, leftovers=leftovers)
         self._register(name, record)
         record.write(home)
         return Table(self, self.qualify(name), home, definition)
@@ -117,24 +142,34 @@ class Warehouse:
         qualified, home, entry = self.qualify(name), self._home(name), self._catalog_entry(name)
         if entry and entry.home_id != layout.home_id(home.uri):
             raise TableExists(f"the catalog has another table named {qualified}; detach that one first")
-        if entry and entry.location.endswith(record.data_folder):
-            self.spark.catalog.refreshTable(qualified)
-        else:
+        if not (entry and entry.location.endswith(record.data_folder)):
             self.detach(name)
             self._register(name, record)
-            if record.definition.folder_columns:
-                self.spark.catalog.recoverPartitions(qualified)
+        if record.definition.folder_columns:
+            self.spark.catalog.recoverPartitions(qualified)
+        self.spark.catalog.refreshTable(layout.files_name(qualified, record.definition))
         return Table(self, qualified, home, record.definition)
 
-    def open_all(self) -> list[Table]:
-        """Open every table below the root, so that SQL text can name them after a restart."""
-        names = [
+    def table_names(self, *, even_if_dropped: bool = False) -> list[str]:
+        """List the tables that are stored below the root."""
+        return [
             f"{namespace}.{table}"
             for namespace in self.root.folder_names()
             for table in (self.root / namespace).folder_names()
-            if TableRecord.read(self.root / f"{namespace}/{table}")
+            if TableRecord.read(self.root / f"{namespace}/{table}", even_if_dropped=even_if_dropped)
         ]
-        return [self.table(name) for name in names]
+
+    def open_all(self) -> list[Table]:
+        """Open every table below the root, so that plain ``spark.sql`` can name them after a restart."""
+        return [self.table(name) for name in self.table_names()]
+
+    def leftovers(self) -> dict[str, list[str]]:
+        """Return per table, dropped ones included, the folders of former data. Their owner may remove them."""
+        homes = {name: self._home(name) for name in self.table_names(even_if_dropped=True)}
+        return {
+            name: [(home / old).uri for old in TableRecord.read(home, even_if_dropped=True).existing_leftovers(home)]
+            for name, home in homes.items()
+        }
 
     def append(self, name: str, rows: DataFrame, *, load: LoadId | None = None) -> Table:
         """Append rows to a table, first creating a column table from their schema if there is none."""
@@ -150,20 +185,24 @@ class Warehouse:
         """Return any few rows of a table, reading no more of it than needed."""
         return self.read(name).limit(rows)
 
-    def sql(self, text: str, parameters: Sequence | Mapping[str, object] | None = None) -> DataFrame:
+    def sql(self, text: str, parameters: Parameters = None) -> DataFrame:
         """Run Spark SQL, in which plain table names refer to this warehouse's namespace.
 
-        Parameters are bound to ``?`` or ``:name`` as values. Statements follow Spark's rules: ``INSERT``
-        does not check required columns, and ``DROP TABLE`` does no more than ``detach``.
+        The stored tables that the text names are opened as they are now. ``CREATE TABLE``, ``INSERT`` and
+        ``DROP TABLE`` act like ``create_table``, ``Table.insert`` and ``drop_table``; other changes to a stored
+        table are refused. Parameters are bound to ``?`` or ``:name`` as values.
         """
-        if parameters is not None:
-            parameters = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+        statement = Statement(self.spark, text, parameters)
+        names = statement.table_names + (self.table_names() if statement.computes_names else [])
+        if statement.kind.startswith("CreateView"):
+            self._named_in_views += names
+        stored = [name for name in dict.fromkeys(names + self._named_in_views) if self._bring_up_to_date(name)]
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         self._create_namespace(self.namespace)
         catalog.setCurrentDatabase(self.namespace)
         try:
-            return self.spark.sql(text, parameters)
+            return statement.run(self, names_stored_table=any(name in stored for name in names))
         finally:
             catalog.setCurrentDatabase(previous)
 
@@ -195,7 +234,7 @@ class Warehouse:
         if entry := self._catalog_entry(name):
             if entry.home_id is None:
                 raise TableExists(f"{self.qualify(name)} does not belong to a warehouse")
-            self.spark.sql(f"DROP TABLE {self.qualify(name)}")
+            entry.drop(self.spark)
 
     def drop_table(self, name: str, *, if_exists: bool = False) -> None:
         """Drop a table. An external table's data always stays; see ``retire`` for a stored table's."""
@@ -205,10 +244,20 @@ class Warehouse:
         if entry:
             if entry.owns_files or entry.home_id not in (None, layout.home_id(self._home(name).uri)):
                 raise TableExists(f"{self.qualify(name)} is not this warehouse's to drop")
-            self.spark.sql(f"DROP TABLE {self.qualify(name)}")
+            entry.drop(self.spark)
         if record:
-            dataclasses.replace(record, dropped=True).write(self._home(name))
-            retire(self._home(name) / record.data_folder)
+            home = self._home(name)
+            record.leaving(home, record.data_folder, dropped=True).write(home)
+            retire(home / record.data_folder)
+
+    def _bring_up_to_date(self, name: str) -> bool:
+        """Open a stored table, or forget one that another application has dropped. Tell whether it is stored."""
+        record = TableRecord.read(self._home(name), even_if_dropped=True)
+        if record and not record.dropped:
+            return bool(self.table(name))
+        if record and (entry := self._catalog_entry(name)) and entry.home_id == layout.home_id(self._home(name).uri):
+            entry.drop(self.spark)
+        return False
 
     def _home(self, name: str) -> Location:
         return self.root / self.qualify(name).replace(".", "/")
@@ -221,8 +270,11 @@ class Warehouse:
 
     def _register(self, name: str, record: TableRecord) -> None:
         self._create_namespace(self._namespace_of(name))
-        home = self._home(name).uri
-        self.spark.sql(layout.create_table_sql(self.qualify(name), record.definition, home, record.data_folder))
+        home, qualified, definition = self._home(name).uri, self.qualify(name), record.definition
+        files_name = layout.files_name(qualified, definition)
+        self.spark.sql(layout.create_table_sql(files_name, definition, home, record.data_folder))
+        if definition.unique_by:
+            self.spark.sql(layout.create_view_sql(qualified, definition))
 
     def _namespace_of(self, name: str) -> str:
         return self.qualify(name).partition(".")[0]

@@ -61,6 +61,8 @@ def either_join(request):
 
 @pytest.fixture(scope="session")
 def generated_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -38,3 +38,12 @@ def test_flights_are_loaded_compacted_described_and_queried(tmp_path, capsys):
     cli.main(["sql", "SELECT 'found ' || count(*) FROM legs WHERE origin = ?", "AAA", *place])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("files_before=2, files_after=1", "arrdelayslot", "found 2"))
+
+
+def test_a_csv_folder_is_imported_and_its_storage_reported(tmp_path, capsys):
+    (tmp_path / "rows.csv").write_text("amount\n1.5\nNA\n")
+    place = ["--warehouse", str(tmp_path / "tables"), "--namespace", unique_name("cli")]
+    cli.main(["import-csv", str(tmp_path / "rows.csv"), "sales", "--null-token", "NA", *place])
+    cli.main(["storage", *place])
+    printed = capsys.readouterr().out
+    assert "double" in printed and "sales_rejects" in printed

@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.jobs.flights import quality, reports
 from tablewright.jobs.flights.exports import flights_sorted_export
@@ -14,15 +15,17 @@ from tablewright.jobs.flights.ingest import load_new_files
 from tablewright.jobs.flights.inputs import FLIGHTS
 from tablewright.jobs.flights.loads import load_flights
 from tablewright.jobs.flights.upkeep import append_in_stages
+from tablewright.jobs.inventory import table_storage_audit
 from tablewright.jobs.offers.catalog import cheapest_supplier, client_key_lookup
 from tablewright.jobs.orders import families, trading, wide_table
 from tablewright.jobs.posts.reports import hashtag_top_by_language
 from tablewright.jobs.records.loads import load_key_values, load_typed_records
+from tablewright.operators.classifier import fit_odds_model
 from tablewright.plans.summary import PlanSummary
 from tablewright.session import scoped_settings
 from tablewright.sources.records import from_rows
 from tests.awkward_tables import flight_line
-from tests.support import bag, tuples
+from tests.support import bag, duckdb_result, tuples
 
 # Per job: the most shuffles, the most fields read, and a filter that must reach the scan.
 PLAN_BUDGETS = {
@@ -46,6 +49,28 @@ PLAN_BUDGETS = {
     cheapest_supplier: (2, 4, "GreaterThan(ps_availqty,0)"),
 }
 
+# The text columns of the order table by declared length; all others have 20 characters.
+ORDER_TEXT_LENGTHS = {
+    1: """solicited_fg cncl_by_fg rule80af limit_order_disp_ind merged_order_fg reg_nms_prints rule92
+        synthetic_fg anonymous_order_fg cb_swap_order_fg as_of_trd_fg""",
+    4: """order_restr short_sell_exempt_cd dest_id_src reject_reason_cd multileg_rpt_type order_action_type
+        barrier_style auto_ioi_ref_type trading_type order_trd_type""",
+    32: """ticker_symbol""",
+    64: """sys_order_id sys_parent_order_id sys_alt_order_id sys_root_order_id glb_root_order_id rcvd_order_id
+        event_initiator_id trdr_sys_logon_id sys_acct_id_src cust_exch_acct_id sys_security_alt_id
+        exec_instr merged_to_order_id client_order_refid client_order_orig_refid sent_to_order_id
+        reg_nms_link_id discretion_price basket_order_id sls_person_id parent_clrefid created_by
+        external_trdr_id sys_client_acct_id sys_trdr_id src_feed_ref_cd sys_security_id
+        glb_root_order_id_suffix exch_participant_id ioi_qty cmsn sys_leg_ref_id exch_order_id deal_id
+        cxl_reason""",
+    120: """sys_order_stat_desc_txt""",
+    128: """data_sndg_sys_nm parent_order_sys_nm glb_root_order_sys_nm cust_acct_mnemonic channel_nm digest_key""",
+    256: """locate_id locate_broker credit_breach_override info_barrier_id""",
+    512: """security_desc""",
+    2000: """locate_override_reason reg_nms_excep_txt rule92_override_txt exmpt_stgy_price_inst setl_instrs
+        comment_txt""",
+}
+
 
 @pytest.mark.parametrize("job", PLAN_BUDGETS, ids=lambda job: job.__name__)
 def test_plan_stays_within_its_budget(spark, generated_dir, job):
@@ -56,6 +81,42 @@ def test_plan_stays_within_its_budget(spark, generated_dir, job):
     assert not plan.runs_python
 
 
+@pytest.mark.parametrize("job", PLAN_BUDGETS, ids=lambda job: job.__name__)
+def test_without_broadcasts_a_plan_adds_only_the_shuffles_of_its_joins(spark, generated_dir, job, without_broadcasts):
+    plan = PlanSummary.of(job(spark, generated_dir))
+    assert plan.shuffles <= PLAN_BUDGETS[job][0] + 2 * plan.operators.count("SortMergeJoin")
+    assert plan.operators.count("Scan") <= 8
+
+
+def test_the_scans_of_a_classifier_grow_in_step_with_its_features(spark, without_broadcasts):
+    rows = spark.range(200)
+    for count in (1, 4):
+        model = fit_odds_model(rows, [F.col("id") % (2 + n) for n in range(count)], F.col("id") % 2 == 0)
+        assert PlanSummary.of(model.score(rows, "odds")).operators.count("Scan") == 3 * count
+
+
+def test_the_fetched_schema_has_the_given_types_and_copies_no_rows(spark, generated_dir, tmp_path):
+    lengths = {name: length for length, names in ORDER_TEXT_LENGTHS.items() for name in names.split()}
+    given = tuples(duckdb_result(generated_dir, "SELECT column_name, lower(column_type) FROM (DESCRIBE order_details)"))
+    expected = [
+        (name, f"varchar({lengths.get(name, 20)})" if kind == "varchar" else kind.replace("integer", "int"))
+        for name, kind in given
+    ]
+    assert tuples(wide_table.table_schema_fetch(spark, generated_dir).select("column_name", "data_type")) == expected
+    assert not spark.table("app.order_details").inputFiles()
+    spark.range(1).write.parquet(str(tmp_path / "order_details.parquet"))
+    with pytest.raises(ValueError, match="differ"):
+        wide_table.table_schema_fetch(spark, str(tmp_path))
+
+
+def test_the_storage_audit_counts_live_rows_and_what_was_left_behind(spark, data_dir):
+    report = {row.table_name: row for row in table_storage_audit(spark, data_dir).collect()}
+    assert {name: row.table_exists for name, row in report.items()} == {"flights": 1, "carriers": 1, "partsupp": 0}
+    assert report["flights"].live_rows == FLIGHTS.read(spark, data_dir).count()
+    assert report["partsupp"][2:5] == (0, 0, 0) and report["carriers"][5:] == (0, 0)
+    assert all(report[name].leftover_files and report[name].leftover_bytes for name in ("flights", "partsupp"))
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, generated_dir):
     assert PlanSummary.of(hashtag_top_by_language(spark, generated_dir)).operators.count("WindowGroupLimit") == 2
 

@@ -11,6 +11,7 @@ from tablewright.jobs.flights import ingest as flight_ingest
 from tablewright.jobs.flights import loads as flight_loads
 from tablewright.jobs.flights import quality as flight_quality
 from tablewright.jobs.flights import reports as flight_reports
+from tablewright.jobs.flights import scripts as flight_scripts
 from tablewright.jobs.flights import upkeep as flight_upkeep
 from tablewright.jobs.offers import catalog as offer_catalog
 from tablewright.jobs.offers import duckdb_sql as offer_sql
@@ -38,6 +39,7 @@ SQL_OF_JOB = {
     flight_loads.flight_feed_merge: flight_sql.MERGED_ARCHIVE,
     flight_ingest.flight_incremental_load: flight_sql.FILES_BY_RUN,
     flight_ingest.stream_flight_lines: flight_sql.NAMED_FEED_ROWS,
+    flight_scripts.client_sql_live_tables: flight_sql.CARRIER_TOTALS_BY_STAGE,
     flight_upkeep.required_columns_guard: flight_sql.REQUIRED_COLUMN_NULLS,
     flight_upkeep.char_varchar_columns: flight_sql.PADDED_CODE_PAIRS,
     flight_quality.flight_text_rejects: flight_sql.REJECTED_LINES,
@@ -62,6 +64,7 @@ SQL_OF_JOB = {
     order_families.order_family: order_sql.FAMILY_EXTRACT,
     order_families.order_family_summary: order_sql.FAMILY_SUMMARY,
     order_families.merged_order_families: order_sql.FAMILY_GROUPS,
+    order_families.keyed_tables_join: order_sql.EVENTS_WITH_ROOTS,
     order_families.stream_order_family: order_sql.FOLLOWED_FAMILY_EVENTS,
     order_trees.order_chain_depth: order_sql.CHAIN_DEPTHS,
     order_trees.order_subtree_totals: order_sql.SUBTREE_TOTALS,

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import CountMismatch
-from tablewright.session import scoped_settings
 from tablewright.sources.records import from_rows
-from tablewright.storage import unique_name
+from tablewright.storage import Location, unique_name
 from tablewright.tables import layout
-from tablewright.tables.maintenance import Compaction, bucket_sizes, compact, data_files
-from tablewright.tables.merge import keep_newest, replace_matching, serial_block
+from tablewright.tables.maintenance import Compaction, bucket_sizes, compact, data_files, storage_report
+from tablewright.tables.merge import replace_matching
+from tablewright.tables.table import LoadId
 from tablewright.tables.warehouse import Warehouse
 from tests.support import bag, tuples
 
@@ -56,12 +56,61 @@ def test_compaction_rewrites_only_the_folders_with_small_files(spark, tmp_path,
     assert bag(table.read()) == rows and tidy_files <= bag(data_files(table))
 
 
-def test_a_compaction_that_loses_rows_is_not_applied(spark, warehouse, monkeypatch):
-    table, write_files = scattered_table(spark, warehouse), layout.write_files
-    monkeypatch.setattr(layout, "write_files", lambda rows, *rest: write_files(rows.where("v >= 0"), *rest))
+@pytest.mark.parametrize("options", [{}, {"folder_by": "day"}], ids=str)
+def test_a_compaction_that_loses_rows_is_not_applied(spark, warehouse, monkeypatch, options):
+    table, write_files = warehouse.create_table("t", "v bigint, day int", options=options), layout.write_files
+    table.append(spark.range(70, numPartitions=7).selectExpr("id", "1"))
+    monkeypatch.setattr(layout, "write_files", lambda rows, *rest: write_files(rows.where("v > 0"), *rest))
     with pytest.raises(CountMismatch):
         compact(table)
-    assert (table.count(), data_files(table).count()) == (601, 7)
+    assert (table.count(), data_files(table).count()) == (70, 7)
+
+
+def full_and_tiny_files(spark, warehouse, options):
+    table = warehouse.create_table("t", "k int, v bigint", options=options)
+    table.append(spark.range(20_000, numPartitions=2).selectExpr("id", "xxhash64(id)"))
+    full_files = bag(data_files(table))
+    for number in range(3):
+        table.append(spark.range(10, numPartitions=1).selectExpr("id", "id"), load=LoadId("feed", number))
+    return table, full_files
+
+
+@pytest.mark.parametrize("options", [{}, {"partition_by": "k", "buckets": 2}, {"buckets": 2}], ids=str)
+def test_full_files_stay_in_place_while_tiny_ones_are_merged(spark, warehouse, options):
+    table, full_files = full_and_tiny_files(spark, warehouse, options)
+    rows, sizes = bag(table.read()), tuples(bucket_sizes(table))
+    assert compact(table, target_file_bytes=50_000) == Compaction(5 * len(sizes), 3 * len(sizes))
+    table.append(spark.range(10).selectExpr("id", "id"), load=LoadId("feed", 2))
+    assert full_files <= bag(data_files(table))
+    assert (bag(table.read()), tuples(bucket_sizes(table))) == (rows, sizes)
+    assert storage_report(warehouse).first().leftover_files == 3 * len(sizes)
+
+
+def test_a_compaction_that_is_cut_short_between_renames_is_completed_by_the_next_reader(spark, warehouse, monkeypatch):
+    (table, _), move_once, moved = full_and_tiny_files(spark, warehouse, {}), Location.move_once, []
+
+    def failing_move(source, target):
+        if len(moved) == 2:
+            raise OSError("the application was lost")
+        moved.append(move_once(source, target))
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "move_once", failing_move)
+        compact(table, target_file_bytes=50_000)
+    reopened = warehouse.restarted().table("t")
+    assert (reopened.count(), data_files(reopened).count()) == (20_030, 3)
+
+
+def test_leftovers_are_listed_after_a_restart_and_outlive_their_table(spark, warehouse):
+    first = scattered_table(spark, warehouse).data_folder.uri
+    later = warehouse.restarted()
+    compact(later.table("t"))
+    second = later.table("t").data_folder.uri
+    later = later.restarted()
+    later.drop_table("t")
+    assert [row[:6] for row in tuples(storage_report(later))] == [("t", False, 0, 0, 0, 8)]
+    later.append("t", spark.range(3, numPartitions=1))
+    assert later.restarted().leftovers() == {warehouse.qualify("t"): [first, second]}
 
 
 @pytest.mark.parametrize("options", [{}, {"folder_by": "month"}], ids=str)
@@ -80,11 +129,13 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, warehouse):
     table = warehouse.create_table("t", "id bigint, version int, block int", options={"folder_by": "block"})
 
     def versions(ids, version):
-        return ids.select("id", F.lit(version), serial_block(F.col("id"), ids_per_run=10))
+        return ids.select("id", F.lit(version), F.expr("id DIV 10"))
 
     table.append(versions(spark.range(40), 1))
     before = set(bag(data_files(table).select("path")))
-    keep_newest(table, versions(spark.range(12, 15), 2), ["id"], ["version"])
+    with pytest.raises(ValueError, match="block"):
+        replace_matching(table, versions(spark.range(12, 15), 2), ["id"])
+    replace_matching(table, versions(spark.range(12, 15), 2), ["id", "block"])
     replaced = before - set(bag(data_files(table).select("path")))
     assert replaced and all("/block=1/" in path for (path,) in replaced)
     assert bag(table.read().select("version")) == {(1,): 37, (2,): 3}
@@ -92,18 +143,31 @@ def test_a_merge_rewrites_only_the_folders_it_touches(spark, warehouse):
 
 def test_a_merge_into_many_folders_writes_one_file_to_each(spark, warehouse, either_join):
     table = warehouse.create_table("t", "id bigint, block int", options={"folder_by": "block"})
-    replace_matching(table, spark.range(400, numPartitions=4).selectExpr("id", "id % 20"), ["id"])
+    replace_matching(table, spark.range(400, numPartitions=4).selectExpr("id", "id % 20"), ["id", "block"])
     assert (table.count(), data_files(table).count()) == (400, 20)
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "4k", "-1"])
-def test_the_newest_version_wins_in_any_order_of_batches(spark, warehouse, broadcast_limit):
+@pytest.mark.parametrize("options", [{}, {"partition_by": "id", "buckets": 2}], ids=str)
+def test_the_newest_version_wins_in_any_order_of_batches(spark, warehouse, options):
     columns = "id bigint, version int, note string"
-    table = warehouse.create_table("t", columns)
+    table = warehouse.create_table("t", columns, options={"unique_by": "id", "newest_by": "version", **options})
     table.append(spark.range(100, 2100).selectExpr("id", "1", "sha1(string(id))"))
+    earlier_files = bag(data_files(table))
     newer, older = [(1, 2, "b"), (1, 2, "a"), (None, 1, "x"), (100, 2, "up")], [(1, 1, "z"), (None, None, "y")]
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        for batch in (newer, older, newer):
-            keep_newest(table, from_rows(spark, batch, columns), ["id"], ["version"])
-    assert table.count() == 2002
-    assert bag(table.read().where("length(note) < 9")) == Counter([(1, 2, "b"), (None, 1, "x"), (100, 2, "up")])
+    for batch in (newer, older, newer):
+        table.append(from_rows(spark, batch, columns))
+    assert earlier_files < bag(data_files(table)), "an upsert must leave the stored files alone"
+    for rows in (table.read(), table.scan(), warehouse.restarted().sql("SELECT * FROM t")):
+        assert rows.count() == 2002
+        assert bag(rows.where("length(note) < 9")) == Counter([(1, 2, "b"), (None, 1, "x"), (100, 2, "up")])
+
+
+def test_a_replayed_upsert_stores_nothing_and_compaction_drops_superseded_versions(spark, warehouse):
+    table = warehouse.create_table("t", "id bigint, version int", options={"unique_by": "id", "newest_by": "version"})
+    for version in (1, 2, 2):
+        table.append(spark.range(10).select("id", F.lit(version)), load=LoadId("feed", version))
+    assert table.scan_files().count() == 20
+    compact(table)
+    assert bag(table.scan_files().select("version")) == bag(table.read().select("version")) == {(2,): 10}
+    warehouse.sql("DROP TABLE t")
+    assert not [entry for entry in spark.catalog.listTables(warehouse.namespace) if not entry.isTemporary]

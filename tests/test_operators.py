@@ -11,8 +11,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tablewright.functions.times import utc_instant, utc_wall_clock
-from tablewright.operators.inference import infer_types, retyped, with_inferred_types
+from tablewright.functions.times import utc_instant, utc_seconds
+from tablewright.operators.inference import infer_types, inferred_columns, read_as_types
 from tablewright.operators.joins import anti_join, lookup_join, semi_join, within_key_ranges
 from tablewright.operators.mapping import map_partitions, map_records
 from tablewright.operators.ranking import number_rows, sort_rows
@@ -105,20 +105,20 @@ def test_one_odd_value_widens_an_inferred_type(spark):
     texts = from_rows(spark, zip(*(values for _, values in cases), strict=True), columns)
     expected = [data_type for data_type, _ in cases]
     assert [row.data_type for row in sorted(infer_types(texts).collect())] == expected
-    assert [data_type for _, data_type in with_inferred_types(texts, ["c0"]).dtypes] == ["string", *expected[1:]]
+    assert [data_type for _, data_type in texts.select(*inferred_columns(texts)).dtypes] == expected
 
 
-def test_retyping_narrows_the_values_that_fit(spark):
-    rows = from_rows(spark, [(4.0, "2015-01-02", 1), (4.5, "soon", 2)], "n double, day string, other int")
-    narrowed = retyped(rows, {"n": "int", "day": "date", "other": "date"})
-    assert tuples(narrowed) == [(4, date(2015, 1, 2), None), (None, None, None)]
+def test_each_text_is_converted_on_its_own(spark):
+    rows = from_rows(spark, [("4", "2015-01-02", "01"), ("4.0", "soon", "2")], "n string, day string, code string")
+    converted = read_as_types(rows, {"n": "int", "day": "date", "code": "string"})
+    assert tuples(converted) == [(4, date(2015, 1, 2), "01"), (None, None, "2")]
 
 
 def test_zoneless_times_convert_as_utc_in_any_session_zone(spark):
     times = [datetime(2016, 9, 25, 3, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     rows, instant = from_rows(spark, zip(times), "time timestamp_ntz"), utc_instant(F.col("time"))
-    converted = rows.select(F.unix_micros(instant), utc_wall_clock(instant))
-    assert tuples(converted) == [(1_474_772_400_000_001, times[0]), (-1, times[1])]
+    converted = rows.select(F.unix_micros(instant), utc_seconds(F.col("time")))
+    assert tuples(converted) == [(1_474_772_400_000_001, 1_474_772_400), (-1, -1)]
 
 
 def test_records_reach_python_and_come_back_unchanged(spark):

@@ -22,7 +22,7 @@ from tablewright.sources.csv import CsvFiles, export_csv, exported_csv_options,
 from tablewright.sources.delimited import DelimitedFormat
 from tablewright.sources.jdbc import Database
 from tablewright.sources.records import from_records, from_rows, record_schema
-from tablewright.sources.text import archived_file_name, read_lines, unpack_files
+from tablewright.sources.text import read_lines, unpack_files, with_archived_names
 from tablewright.storage import unique_name, work_folder
 from tests.awkward_tables import AWKWARD_TEXTS, INTEGER_TEXTS
 from tests.support import bag, tuples
@@ -92,10 +92,12 @@ def test_delimited_text_refuses_layouts_that_it_cannot_read(spark):
         DelimitedFormat("a double").is_valid()
 
 
-def test_unpacked_files_keep_their_lines_and_names(spark):
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_unpacked_files_keep_their_lines_and_names(spark, tasks):
     lines = [(1, "a/b ü.txt", "one"), (2, "a/b ü.txt", ""), (3, "", " two "), (4, "_x", "one")]
-    folder = unpack_files(from_rows(spark, lines, "line_id bigint, file_name string, line string"))
-    restored = read_lines(spark, folder).select(archived_file_name(F.col("source_file")), "line")
+    lines += [(5, "n" * 300, "\ufeffmarked"), (6, "n" * 300, "\ufeff\ufeff"), (7, "_x", "\ufeff"), (8, "_x", "\ufeff")]
+    archived = from_rows(spark, lines, "line_id bigint, file_name string, line string").coalesce(tasks)
+    restored = with_archived_names(read_lines(spark, unpack_files(archived)), archived).select("file_name", "line")
     assert bag(restored) == Counter(line[1:] for line in lines)
 
 

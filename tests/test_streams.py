@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 import uuid
 from collections import Counter
 from datetime import datetime, timedelta
@@ -12,10 +13,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablewright import LoadId, Streams, register_converter
-from tablewright.jobs.posts.ingest import stream_json_posts
-from tablewright.jobs.posts.inputs import POST_FEED
-from tablewright.jobs.posts.live import hashtag_window_counts
+from tablewright import LoadId, Streams, Warehouse, register_converter
+from tablewright.jobs.posts.ingest import post_stream_table
+from tablewright.jobs.posts.inputs import POSTS
+from tablewright.jobs.posts.live import follow_hashtag_windows
+from tablewright.session import separate_session
 from tablewright.sources.records import from_rows
 from tablewright.streaming.converters import per_message
 from tablewright.streaming.frequent import FrequentItems
@@ -119,9 +121,32 @@ def test_rejected_messages_are_kept_with_their_reason(streams, inbox):
     assert sorted(tuples(rejects)) == [('{"id":', "not_json"), ("{}", "no_id")]
 
 
-def test_a_message_that_repeats_a_key_is_well_formed(spark, tmp_path):
-    write_dataset(tmp_path, POST_FEED, [{"msg_id": 1, "payload": '{"id":7,"extra":1,"extra":2}'}])
-    assert tuples(stream_json_posts(spark, str(tmp_path)).select("id")) == [(7,)]
+def test_a_converter_brings_its_own_settings_to_any_session(spark, tmp_path):
+    session = separate_session(spark)
+    session.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    inbox, streams = Inbox(session, tmp_path), Streams(Warehouse.for_job(session, "test"))
+    history = streams.create_table("posts", "id bigint", inbox.stream("payload string"), "json_post")
+    inbox.deliver({"payload": '{"id":7,"extra":1,"extra":2}'})
+    streams.catch_up()
+    assert tuples(history.read()) == [(7,)]
+
+
+def test_no_batch_starts_before_the_interval_is_over(streams, inbox):
+    history = streams.create_table("messages", "id int", inbox.stream())
+    inbox.deliver({"id": 1})
+    streams.init(interval_seconds=10**6)
+    streams.start()
+    streams.await_batches("messages", 1)
+    inbox.deliver({"id": 2})
+    time.sleep(3)
+    assert tuples(history.read()) == [(1,)]
+
+
+def test_the_stream_table_job_takes_every_batch_and_ends_without_files(spark, awkward_dir, tmp_path):
+    stored = post_stream_table(spark, awkward_dir, files_per_batch=1)
+    assert bag(stored.select("id")) == bag(POSTS.read(spark, awkward_dir).select("id"))
+    write_dataset(tmp_path, POSTS, [], files=0)
+    assert post_stream_table(spark, str(tmp_path)).isEmpty()
 
 
 @pytest.mark.parametrize("compacted", [False, True])
@@ -165,18 +190,20 @@ def test_a_failing_sink_is_reported_and_gets_the_same_batch_again(streams, inbox
     assert len(loads) == 2 and loads[0] == loads[1]
 
 
-def test_window_state_is_freed_as_time_moves_on(spark, inbox, tmp_path_factory):
+@pytest.mark.parametrize("step", [1, -1])
+def test_window_counts_depend_on_neither_order_nor_age_nor_a_crash(streams, inbox, step):
     columns = "id bigint, created_at timestamp_ntz, received_at timestamp_ntz, hashtags array<struct<text: string>>"
-    writer = hashtag_window_counts(inbox.stream(columns)).writeStream.format("noop").outputMode("update")
-    query = writer.start(checkpointLocation=str(tmp_path_factory.mktemp("progress")))
-    try:
-        for day in range(2):
-            time = datetime(2017, 3, 6) + timedelta(days=day)
-            inbox.deliver({"id": day, "created_at": time, "received_at": time, "hashtags": [{"text": "a"}]})
-            query.processAllAvailable()
-        assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
-    finally:
-        query.stop()
+    windows = follow_hashtag_windows(streams, "windows", inbox.stream(columns))
+    old, new, half_hour = datetime(1969, 12, 31, 23, 30), datetime(2017, 3, 6), timedelta(minutes=30)
+    for post_id, created, hours_late in [(1, old + half_hour / 2, 0), (2, new, 2), (2, new, 1), (3, new, 0)][::step]:
+        post = {"id": post_id, "created_at": created, "hashtags": [{"text": "A"}, {"text": "a"}]}
+        too_late = post | {"id": 9, "received_at": created + timedelta(hours=3)}
+        inbox.deliver(post | {"received_at": created + timedelta(hours=hours_late)}, too_late)
+        streams.catch_up()
+    forget_last_commit(streams)
+    streams.catch_up()
+    expected = [(old - half_hour, "a", 1), (old, "a", 1), (new - half_hour, "a", 2), (new, "a", 2)]
+    assert sorted(tuples(windows.counts.read())) == expected and windows.members.count() == 6
 
 
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, streams):
@@ -214,3 +241,16 @@ def test_related_rows_are_released_once_whenever_their_key_qualifies(spark, ware
             assert sink.output.count() == released
     sink.forget_released()
     assert tuples(sink.waiting.read()) == [("b", "-")]
+
+
+def test_waiting_rows_are_read_only_for_new_keys_and_pruned_once_released(spark, warehouse, monkeypatch):
+    columns, scans = "key string, source string", []
+    sink = RelatedRows(warehouse.create_table("related", columns), "key", F.col("source") == "x")
+    for method in ("read", "scan"):
+        original = getattr(sink.waiting, method)
+        monkeypatch.setattr(sink.waiting, method, lambda original=original: scans.append(number) or original())
+    for number in range(10):
+        rows = [("a", "x" if number in (5, 8) else "-"), ("a", "-"), ("b", "-")]
+        sink(from_rows(spark, rows, columns), LoadId("feed", number))
+    assert set(scans) == {5, 6}, "batch 5 releases the key, and batch 6 prunes its rows"
+    assert sink.output.count() == 20 and bag(sink.waiting.read()) == {("b", "-"): 10}

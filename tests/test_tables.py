@@ -232,7 +232,8 @@ def test_another_session_sees_later_appends(spark, warehouse):
 
 
 def test_a_table_that_belongs_to_someone_else_is_neither_detached_nor_dropped(warehouse):
-    warehouse.sql("CREATE TABLE foreign_table USING parquet AS SELECT 1 AS k")
+    warehouse.spark.sql(f"CREATE DATABASE {warehouse.namespace}")
+    warehouse.spark.sql(f"CREATE TABLE {warehouse.namespace}.foreign_table USING parquet AS SELECT 1 AS k")
     for remove in (warehouse.detach, warehouse.drop_table):
         with pytest.raises(TableExists):
             remove("foreign_table")
@@ -286,3 +287,31 @@ def test_a_parameter_is_a_value_and_reaches_the_scan(spark, warehouse):
     assert "EqualTo(name" in PlanSummary.of(lookup).pushed_filters
     assert tuples(warehouse.sql("SELECT * FROM t WHERE name = :name", {"name": "a"})) == [("a",)]
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_number_that_would_lose_its_fraction_is_a_misfit(spark, warehouse):
+    table = warehouse.create_table("t", "whole int, price decimal(5, 2)")
+    rows = spark.sql("VALUES (2D, 1.250), (1.9D, 1.250), (2D, 1.255), (NULL, NULL)")
+    table.append(rows, quarantine="rejects")
+    assert bag(table.read().selectExpr("whole", "string(price)")) == {(2, "1.25"): 1, (None, None): 1}
+    reasons = bag(warehouse.read("rejects").select("misfit_reason", "misfit_column"))
+    assert reasons == {("lost_fraction", "whole"): 1, ("lost_fraction", "price"): 1}
+
+
+def test_input_without_misfits_is_read_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = spark.range(5, numPartitions=1).mapInArrow(counting, "id bigint")
+    warehouse.create_table("t", "id int NOT NULL").append(rows, quarantine="rejects")
+    assert (reads.value, warehouse.read("t").count(), warehouse.read("rejects").count()) == (1, 5, 0)
+
+
+def test_single_inserts_into_a_table_without_keys_take_the_buckets_in_turn(warehouse):
+    table = warehouse.create_table("t", "k int", options={"buckets": 7})
+    for _ in range(7):
+        table.insert([(1,)])
+    assert bag(rows_by_bucket(table).select("stored_rows")) == {(1,): 7}
