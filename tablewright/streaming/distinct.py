@@ -34,7 +34,7 @@ class DistinctCounts:
         period = F.to_json(F.struct(self._period))
         touched = period.isin([row[0] for row in arrived.select(period).distinct().collect()])
         known = self.members.read().where(touched)
-        self.members.append(arrived.subtract(known))
+        self.members.append(lookup_join(arrived, known, arrived.columns, "left_anti", nulls_match=True))
 
         groups = distinct_keys(arrived, self._group)
         members = lookup_join(self.members.read().where(touched), groups, self._group, "left_semi", nulls_match=True)

@@ -15,6 +15,8 @@ from tablewright.tables.table import LoadId
 
 Sink = Callable[[DataFrame, LoadId], None]
 
+POLL_SECONDS = 0.02
+
 
 class Runner:
     """Starts and stops a query, never in the middle of a sink's write."""
@@ -32,21 +34,36 @@ class Runner:
         self._settings = {**settings, "spark.sql.streaming.noDataMicroBatches.enabled": output_mode != "update"}
         self._writing = threading.Lock()
         self._stopping = False
+        self._trigger: dict[str, object] = {}
         self._batches_begun_earlier: list[str] = []
 
     @property
     def is_running(self) -> bool:
         return self.query is not None and self.query.isActive
 
-    def start(self, **trigger: object) -> bool:
-        """Start the query unless it is running, and tell whether it was started."""
+    def start(self, **trigger: object) -> None:
+        """Start the query unless it is running."""
         if self.is_running:
-            return False
-        self._stopping = False
+            return
+        self._stopping, self._trigger = False, trigger
         self._batches_begun_earlier = (self._checkpoint / "offsets").file_names()
         with scoped_settings(self._spark, self._settings):
             self.query = self._writer.trigger(**trigger).foreachBatch(self._take_batch).start()
-        return True
+
+    def hurry(self) -> Callable[[], None]:
+        """Begin to take all waiting input without pauses. The returned call waits for that, and goes on as before."""
+        trigger = self._trigger if self.is_running else None
+        while self.is_running and not self.query.status["message"].startswith("Waiting"):
+            self.query.awaitTermination(POLL_SECONDS)
+        self.stop()
+        self.start(availableNow=True)
+
+        def finish() -> None:
+            self.query.awaitTermination()
+            if trigger:
+                self.start(**trigger)
+
+        return finish
 
     def stop(self) -> None:
         if self.is_running:

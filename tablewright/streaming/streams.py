@@ -11,12 +11,10 @@ from tablewright.functions.sqltext import quoted
 from tablewright.schema import Columns, as_struct, runtime_schema
 from tablewright.session import run_together
 from tablewright.streaming.converters import REJECT_REASON, convert
-from tablewright.streaming.runner import Runner, Sink
+from tablewright.streaming.runner import POLL_SECONDS, Runner, Sink
 from tablewright.tables.table import LoadId, Table
 from tablewright.tables.warehouse import Warehouse
 
-_POLL_SECONDS = 0.02
-
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -127,19 +125,15 @@ class Streams:
             stream.stop()
 
     def catch_up(self) -> None:
-        """Process all input that has arrived. Streams that were not running are stopped again afterwards."""
-        started = {name for name, stream in self._streams.items() if stream.start(availableNow=True)}
-        for name, stream in self._streams.items():
-            if name in started:
-                stream.query.awaitTermination()
-            else:
-                stream.query.processAllAvailable()
+        """Process all input that has arrived, without waiting for the interval. Stopped streams stay stopped."""
+        for finish in [stream.hurry() for stream in self._streams.values()]:
+            finish()
 
     def await_batches(self, name: str, count: int) -> None:
         """Wait until a running stream has stored ``count`` batches since it was declared."""
         stream = self._streams[name.lower()]
         while stream.stored_batches < count:
-            if stream.query is None or stream.query.awaitTermination(_POLL_SECONDS):
+            if stream.query is None or stream.query.awaitTermination(POLL_SECONDS):
                 raise RuntimeError(f"stream {name} is not running")
 
     def drop_table(self, name: str, *, if_exists: bool = False) -> None:

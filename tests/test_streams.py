@@ -140,6 +140,8 @@ def test_no_batch_starts_before_the_interval_is_over(streams, inbox):
     inbox.deliver({"id": 2})
     time.sleep(3)
     assert tuples(history.read()) == [(1,)]
+    streams.catch_up()
+    assert history.count() == 2 and streams.running == ["messages"]
 
 
 def test_the_stream_table_job_takes_every_batch_and_ends_without_files(spark, awkward_dir, tmp_path):
@@ -163,7 +165,9 @@ def test_a_batch_that_is_replayed_after_a_crash_is_stored_once(streams, inbox, c
     assert sorted(tuples(history.read())) == [(1,), (2,), (3,)]
 
 
-def test_running_totals_survive_a_crash(streams, inbox):
+@pytest.mark.parametrize("state_on_disk", [False, True])
+def test_running_totals_survive_a_crash(warehouse, inbox, state_on_disk):
+    streams = Streams(warehouse, state_partitions=2, state_on_disk=state_on_disk)
     totals = streams.maintain_table("totals", inbox.stream().groupBy("words").count(), ["words"], ["count"])
     inbox.deliver({"words": "a"}, {"words": "a"}, {})
     streams.catch_up()
