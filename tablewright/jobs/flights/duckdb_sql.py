@@ -223,7 +223,7 @@ FROM (SELECT origin, list(arrdelay ORDER BY arrdelay) AS delays
 
 CARRIER_TOTALS_BY_STAGE = """
 SELECT stage, uniquecarrier, carrier_name, count(*) AS flight_rows, sum(arrdelay)::BIGINT AS delay_sum
-FROM (SELECT *, unnest([IF(monthi <= 6, 'attached', NULL), 'appended', 'compacted', IF(cancelled = 0, 'replaced', NULL)])
-    AS stage FROM flights)
+FROM (FROM flights SELECT *,
+    unnest([IF(monthi <= 6, 'attached', NULL), 'appended', 'compacted', IF(cancelled = 0, 'replaced', NULL)]) AS stage)
 LEFT JOIN carriers USING (uniquecarrier) WHERE stage IS NOT NULL GROUP BY ALL
 """

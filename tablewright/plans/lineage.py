@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,14 @@ def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     return stored, list(seen.get.values())
 
 
+def observed_nothing(seen: Observation) -> bool:
+    """Tell whether all observed counts are known to be 0. Spark loses those of a stage that it found empty."""
+    try:
+        return not any(seen.get.values())
+    except Py4JJavaError:
+        return False
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, fixing each partition's content and row order."""
     shared_folder(rows.sparkSession)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.plans.lineage import observed_nothing
 from tablewright.storage import work_folder
 
 _LINE_COLUMNS = ("value AS line", "_metadata.file_path AS source_file")
@@ -36,7 +37,7 @@ def unpack_files(lines: DataFrame, folder: str | None = None) -> str:
     lines, seen = lines.withColumn("file", F.sha2("file_name", 256)), Observation()
     marked = F.col("line").startswith(_BYTE_ORDER_MARK)
     _write_parts(lines.observe(seen, F.count_if(marked).alias("marked")).where(~marked), folder, ["file"])
-    if seen.get["marked"]:
+    if not observed_nothing(seen):
         # Readers drop a byte order mark at the start of a part, so the first such line of a part gets a spare one.
         parts = lines.where(marked).withColumn("task", F.spark_partition_id())
         is_first = F.row_number().over(Window.partitionBy("file", "task").orderBy("line_id")) == 1

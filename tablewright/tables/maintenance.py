@@ -70,7 +70,8 @@ def storage_report(warehouse: Warehouse) -> DataFrame:
     tables = {table.name: table for table in warehouse.open_all()}
     columns = """table_name string, table_exists boolean, live_rows bigint, live_files bigint, live_bytes bigint,
         leftover_files bigint, leftover_bytes bigint"""
-    return from_rows(spark, run_together(spark, [partial(report, name, tables.get(name)) for name in leftovers]), columns)
+    rows = run_together(spark, [partial(report, name, tables.get(name)) for name in leftovers])
+    return from_rows(spark, rows, columns)
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:

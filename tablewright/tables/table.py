@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation
 
 from tablewright.functions.sqltext import literal
 from tablewright.operators.ranking import greatest_per_key
+from tablewright.plans.lineage import observed_nothing
 from tablewright.schema import runtime_schema
 from tablewright.sources.records import from_rows
 from tablewright.storage import Location, unique_name
@@ -113,7 +114,7 @@ class Table:
             seen = Observation()
             stored_now = self._store(conformer.fitting(seen), load)
             # Input without misfits is read only once. A repeated load may still have to store its misfits.
-            misfits = conformer.misfits().limit(0) if stored_now and seen.get == {"misfits": 0} else conformer.misfits()
+            misfits = conformer.misfits().limit(0) if stored_now and observed_nothing(seen) else conformer.misfits()
             self.warehouse.append(quarantine, misfits, load=load)
 
     def insert(self, rows: DataFrame | Iterable[Sequence]) -> None:

@@ -66,7 +66,8 @@ def test_sql_and_calls_share_one_life_cycle(spark, warehouse):
 
 
 def test_a_table_is_created_from_a_query_or_not_at_all(spark, warehouse):
-    warehouse.sql("CREATE TABLE t CLUSTERED BY (k) INTO 2 BUCKETS COMMENT 'as is' AS (SELECT ? AS k) UNION SELECT 2", [1])
+    layout = "CLUSTERED BY (k) INTO 2 BUCKETS COMMENT 'as is'"
+    warehouse.sql(f"CREATE TABLE t {layout} AS (SELECT ? AS k) UNION SELECT 2", [1])
     assert bag(warehouse.read("t")) == {(1,): 1, (2,): 1} and warehouse.table("t").definition.keys == ["k"]
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         warehouse.sql("CREATE TABLE u AS SELECT 1 / (k - 1) AS ratio FROM t")

@@ -315,3 +315,11 @@ def test_single_inserts_into_a_table_without_keys_take_the_buckets_in_turn(wareh
     for _ in range(7):
         table.insert([(1,)])
     assert bag(rows_by_bucket(table).select("stored_rows")) == {(1,): 7}
+
+
+@pytest.mark.parametrize("options", [{}, {"partition_by": "k", "buckets": 20}, {"unique_by": "k"}], ids=str)
+@pytest.mark.parametrize("value", ["CAST(NULL AS INT)", "nullif(id, id)"])
+def test_a_load_of_nothing_but_misfits_is_set_aside_whole(spark, warehouse, options, value):
+    table = warehouse.create_table("t", "k int NOT NULL", options=options)
+    table.append(spark.range(3).selectExpr(f"{value} AS k"), quarantine="rejects")
+    assert (table.count(), warehouse.read("rejects").count()) == (0, 3)
