@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,25 +23,32 @@ from tablewright.tables.warehouse import DEFAULT_NAMESPACE, Warehouse
 Job = Callable[..., DataFrame]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered_jobs: Mapping[str, Job] | None = None) -> None:
+    arguments = _parser(offered_jobs or find_jobs()).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
 def find_jobs() -> dict[str, Job]:
-    """Return the public functions in ``tablewright.jobs`` that make a DataFrame from a data folder."""
+    """Return the jobs of all modules in ``tablewright.jobs``."""
     found = {}
     for module in pkgutil.walk_packages(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            if list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
-                found[name] = function
+        found |= jobs_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
-def _parser() -> argparse.ArgumentParser:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Return a module's functions that make a DataFrame from a session and a data folder."""
+    signatures = {name: inspect.signature(member) for name, member in inspect.getmembers(module, inspect.isfunction)}
+    return {
+        name: getattr(module, name)
+        for name, signature in signatures.items()
+        if list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    }
+
+
+def _parser(offered_jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default the one that Spark is set up with")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -55,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     job_commands = commands.add_parser("run", help="run a job").add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in offered_jobs.items():
         about = inspect.getdoc(job)
         run = job_commands.add_parser(name, help=about.splitlines()[0], description=about, parents=[session, result])
         run.add_argument("--data", required=True, help="folder that holds the input datasets")
