@@ -68,13 +68,13 @@ def score_toxicity(
 
 
 def fit_toxicity_model(sample: DataFrame) -> ToxicityModel:
-    """Fit a model to rows of ``text``, ``lang`` and ``toxic``. The caller bounds them, as their words are collected."""
+    """Fit a model to documents with ``lang`` and ``toxic``. The caller bounds them, as their words are collected."""
 
     def hash_words(texts: pa.Array) -> list[pa.Array]:
         words = unicode_words(texts)
         return [pack_lists(hash_texts(words.vocabulary).view(np.int64)[words.codes], words.sizes)]
 
-    ordered = sample.orderBy(F.xxhash64("text"), "toxic")
+    ordered = sample.orderBy(F.xxhash64("doc_id", "text"))
     examples = annotate(ordered, ["text"], hash_words, "words array<bigint>").select("words", "toxic").toArrow()
     hashes, sizes = unpack_lists(examples["words"].combine_chunks())
     steps = max(EPOCHS * len(sizes) // TEXTS_PER_STEP, LEAST_STEPS)
