@@ -28,7 +28,7 @@ from tablewright.schema import runtime_schema
 # numbers of both entries and a closeness from 0 to 1.
 PairFilter = Callable[[pa.RecordBatch, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
-ROWS_PER_CALL = 50_000
+BYTES_PER_CALL = 2 << 20
 
 
 def number_items(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -119,7 +119,7 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= ROWS_PER_CALL:
+        if sum(rows.nbytes for rows in waiting) >= BYTES_PER_CALL:
             rows = pa.concat_batches(waiting)
             last_block = run_bounds(rows["block"].to_numpy())[-2]
             waiting = [rows[last_block:]]

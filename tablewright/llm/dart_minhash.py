@@ -37,18 +37,18 @@ class WeightedSets:
     def totals(self) -> np.ndarray:
         return np.bincount(self.owners, self.weights, self.count)
 
+    def strips(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut each element into units of weight; return their hashes, their sets and the weight from each on."""
+        counts = np.ceil(self.weights).astype(np.int64)
+        elements, levels = owners_of(counts), ranges(counts)
+        return mix(self.elements[elements], levels), self.owners[elements], self.weights[elements] - levels
+
 
 def dart_signatures(sets: WeightedSets, coordinates: int) -> np.ndarray:
     """Return per set and coordinate the hash of the earliest dart; all 0 for an empty set."""
     earliest = np.full((sets.count, coordinates), np.inf)
     signatures = np.zeros((sets.count, coordinates), np.uint64)
-
-    # An element is cut into strips of one unit of weight, of which the last may be only partly covered.
-    strips_per_element = np.ceil(sets.weights).astype(np.int64)
-    elements, levels = owners_of(strips_per_element), ranges(strips_per_element)
-    strips, owners = mix(sets.elements[elements], levels), sets.owners[elements]
-    covered = sets.weights[elements] - levels
-
+    strips, owners, covered = sets.strips()
     totals = sets.totals
     unfilled, time, darts = totals > 0, np.zeros(sets.count, np.int64), coordinates * (math.log(coordinates) + 1)
     while unfilled.any():

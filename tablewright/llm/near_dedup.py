@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import mix, owners_of, ranges, run_bounds
 from tablewright.llm.batches import annotate, store
+from tablewright.llm.bitmaps import Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.dart_minhash import WeightedSets, dart_signatures
 from tablewright.llm.documents import Corpus
@@ -35,6 +36,10 @@ COORDINATE_TYPE = np.dtype("<u2")
 # Signatures may agree this many standard deviations less than the threshold suggests, and still be verified.
 AGREEMENT_DEVIATIONS = 4.5
 
+# With this many bits for each shingle in which a link may differ, a bitmap is off by a few percent at most.
+BITS_PER_DIFFERENCE = 20
+MOST_BITMAP_PARTS = 1 << 12
+
 
 @dataclass(frozen=True)
 class NearCopyRule:
@@ -69,6 +74,12 @@ class NearCopyRule:
         signatures = dart_signatures(bags, self.coordinates).astype(COORDINATE_TYPE)
         return [row.tobytes() if total else None for row, total in zip(signatures, bags.totals, strict=True)]
 
+    def bitmaps(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Return the size and the bitmap of each text's bag of shingles."""
+        bags = self.shingles(texts)
+        bits = BITS_PER_DIFFERENCE * most_differences(2 * bags.totals, self.threshold)
+        return bags.totals.astype(np.int64), Bitmaps.of_sets(*bags.strips()[:2], bits, MOST_BITMAP_PARTS).to_arrow()
+
     def similarity(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Return the weighted Jaccard similarity of each two texts; 0 if neither has a word."""
         one, other = self.shingles(left), self.shingles(right)
@@ -78,19 +89,35 @@ class NearCopyRule:
         return shared / np.maximum(one.totals + other.totals - shared, 1)
 
     def band_keys(self) -> Column:
+        """Hash each band of the ``signature``. A key's remainder by the number of bands tells its band."""
         size = self.band_width * COORDINATE_TYPE.itemsize
-        keys = (f"xxhash64({band}, substring(signature, {band * size + 1}, {size}))" for band in range(self.bands))
-        return F.expr(f"array({', '.join(keys)})")
+        hashes = (f"(xxhash64(substring(signature, {band * size + 1}, {size})) >>> 2)" for band in range(self.bands))
+        return F.array(*(F.expr(f"{own} DIV {self.bands} * {self.bands} + {band}") for band, own in enumerate(hashes)))
 
     def plausible_pairs(self, entries: pa.RecordBatch, blocks: np.ndarray) -> Iterator[tuple]:
-        """Yield the pairs whose whole signatures agree enough to be worth verifying."""
+        """Yield the pairs whose whole signatures agree enough to be worth a closer look."""
+        for left, right, agreeing in self._agreeing_pairs(entries, blocks):
+            yield left, right, agreeing.mean(axis=1)
+
+    def possible_pairs(self, entries: pa.RecordBatch, blocks: np.ndarray) -> Iterator[tuple]:
+        """Yield the plausible pairs that their bitmaps don't rule out, each only in the first band that it shares."""
+        bitmaps, sizes = Bitmaps.from_arrow(entries["bitmap"]), entries["size"].to_numpy()
+        bands = entries["band"].to_numpy()
+        for left, right, agreeing in self._agreeing_pairs(entries, blocks):
+            is_first = agreeing.reshape(-1, self.bands, self.band_width).all(axis=2).argmax(axis=1) == bands[left]
+            left, right = left[is_first], right[is_first]
+            passed = bitmaps.differences(left, right) <= most_differences(sizes[left] + sizes[right], self.threshold)
+            yield left[passed], right[passed], np.ones(passed.sum())
+
+    def _agreeing_pairs(self, entries: pa.RecordBatch, blocks: np.ndarray) -> Iterator[tuple]:
         signatures = text_bytes(entries["signature"])[0].view(COORDINATE_TYPE).reshape(-1, self.coordinates)
-        deviation = math.sqrt(self.threshold * (1 - self.threshold) / self.coordinates)
+        deviation = math.sqrt(self.threshold * (1 - self.threshold) * self.coordinates)
+        least_agreeing = self.threshold * self.coordinates - AGREEMENT_DEVIATIONS * deviation
         partners = run_bounds(blocks)[blocks + 1] - np.arange(len(blocks)) - 1
         for left, right in following_pairs(partners, PAIRS_AT_ONCE):
-            agreement = (signatures[left] == signatures[right]).sum(axis=1, dtype=np.uint16) / self.coordinates
-            passed = agreement >= self.threshold - AGREEMENT_DEVIATIONS * deviation
-            yield left[passed], right[passed], agreement[passed]
+            agreeing = signatures[left] == signatures[right]
+            passed = agreeing.sum(axis=1, dtype=np.uint16) >= least_agreeing
+            yield left[passed], right[passed], agreeing[passed]
 
 
 DEFAULT_RULE = NearCopyRule()
@@ -144,7 +171,9 @@ def _components(corpus: Corpus, distinct: DataFrame, rule: NearCopyRule) -> Data
     links = store(verify_pairs(proposed, texts, rule.similarity, rule.threshold))
     clusters = connected_components(links).toDF("item", "cluster")
 
-    others = remaining_pairs(_mixed_buckets(suspects, clusters), rule.plausible_pairs, TILE_ROWS, later_partners=True)
+    bitmaps = annotate(texts, ["text"], rule.bitmaps, "size bigint, bitmap binary").drop("text")
+    mixed = _mixed_buckets(suspects.join(bitmaps, "item"), clusters).withColumn("band", F.col("key") % rule.bands)
+    others = remaining_pairs(mixed, rule.possible_pairs, TILE_ROWS, later_partners=True)
     bridges = store(verify_pairs(others, texts, rule.similarity, rule.threshold))
     return connected_components(clusters.union(bridges)).toDF("item", "cluster") if bridges.count() else clusters
 
@@ -160,11 +189,11 @@ def _with_shared_bands(distinct: DataFrame, rule: NearCopyRule) -> DataFrame:
 def _mixed_buckets(suspects: DataFrame, clusters: DataFrame) -> DataFrame:
     """Return the entries of buckets that hold several clusters; those outside the largest one are ``open``."""
     labelled = suspects.join(clusters, "item", "left").withColumn("cluster", F.coalesce("cluster", "item"))
-    entries = store(labelled).select("item", "cluster", "signature", F.explode("keys").alias("key"))
+    entries = store(labelled).select("item", "cluster", "signature", "size", "bitmap", F.explode("keys").alias("key"))
     sizes = entries.groupBy("key", "cluster").count()
     buckets = sizes.groupBy("key").agg(F.max_by("cluster", "count").alias("largest"), F.count("*").alias("clusters"))
     mixed = lookup_join(entries, store(buckets.where("clusters > 1").drop("clusters")), ["key"])
-    return store(mixed.withColumn("open", F.expr("cluster != largest")).drop("largest"))
+    return mixed.withColumn("open", F.expr("cluster != largest")).drop("largest")
 
 
 def _bags(count: int, owners: np.ndarray, elements: np.ndarray) -> WeightedSets:
