@@ -40,14 +40,25 @@ class Corpus:
         """The columns ``doc``, which is the key, and ``text``."""
         return self.rows.select(self.key, "text")
 
+    def with_texts(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``text`` to rows of distinct ``doc``."""
+        found = self._join(self.texts, wanted, "inner")
+        return found if self.ids_are_unique else found.dropDuplicates(["doc"])
+
     def attach(self, decisions: DataFrame, how: str = "left") -> DataFrame:
         """Add to the rows the other columns of ``decisions``, which has at most one row per ``doc``."""
         whole, added = unique_name("row"), unique_name("decision")
         names = [name for name in decisions.columns if name != "doc"]
         rows = self.rows.select(self.key, F.struct("*").alias(whole))
-        joined = lookup_join(rows, decisions.select("doc", F.struct(*names).alias(added)), ["doc"], how)
+        joined = self._join(rows, decisions.select("doc", F.struct(*names).alias(added)), how)
         return joined.select(f"{whole}.*", added).drop(*names).select("*", f"{added}.*").drop(added)
 
+    def _join(self, rows: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
+        """What is known per document grows with the corpus, so it is shuffled. Only repeated rows can be a hot key."""
+        if self.ids_are_unique:
+            return rows.join(per_document.hint("merge"), "doc", how)
+        return lookup_join(rows, per_document, ["doc"], how)
+
 
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """Return ``text``, the ``needed`` columns, and the rest of the ``row`` as a struct, safe from added columns."""

@@ -22,8 +22,8 @@ from tablewright.llm.bitmaps import Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.dart_minhash import WeightedSets, dart_signatures
 from tablewright.llm.documents import Corpus
+from tablewright.llm.graphs import link_components
 from tablewright.llm.words import hash_texts, text_bytes, unicode_words
-from tablewright.operators.components import connected_components
 from tablewright.operators.joins import lookup_join
 from tablewright.storage import unique_name
 
@@ -150,10 +150,9 @@ def _classes(corpus: Corpus, rule: NearCopyRule) -> DataFrame:
     first_copy = F.min(F.struct("doc", "signature")).alias("first")
     distinct = number_items(filled.groupBy("digest").agg(first_copy).select("digest", "first.*"), ["doc"])
 
-    members = _components(corpus, distinct, rule).join(distinct.select("item", "digest"), "item")
     leaders = distinct.selectExpr("item AS cluster", "doc AS leader")
-    led = lookup_join(store(members), leaders, ["cluster"]).select("digest", "leader")
-    firsts = distinct.join(led, "digest", "left").selectExpr("digest", "coalesce(leader, doc) AS first")
+    led = store(lookup_join(_components(corpus, distinct, rule), leaders, ["cluster"]))
+    firsts = store(distinct.join(led, "item", "left").selectExpr("digest", "coalesce(leader, doc) AS first"))
     classes = lookup_join(filled.select("doc", "digest"), firsts, ["digest"]).select("doc", "first")
     classes = classes.union(signed.where("digest IS NULL").select("doc", "doc"))
     return classes if corpus.ids_are_unique else classes.distinct()
@@ -165,24 +164,24 @@ def _components(corpus: Corpus, distinct: DataFrame, rule: NearCopyRule) -> Data
     entries = colliding.select("item", "signature", F.explode("keys").alias("key"))
     proposals = propose_partners(entries, rule.plausible_pairs, TILE_ROWS)
     suspects = store(colliding.join(proposals, "item", "left_semi"))
-    texts = lookup_join(corpus.texts, store(suspects.select("doc", "item")), ["doc"]).select("item", "text")
-    texts = store(texts if corpus.ids_are_unique else texts.dropDuplicates(["item"]))
+    texts = store(corpus.with_texts(suspects.select("doc", "item")).drop("doc"))
     proposed = proposals.select("item", F.explode("partners").alias("partner"))
-    links = store(verify_pairs(proposed, texts, rule.similarity, rule.threshold))
-    clusters = connected_components(links).toDF("item", "cluster")
+    clusters = link_components(verify_pairs(proposed, texts, rule.similarity, rule.threshold))
 
     bitmaps = annotate(texts, ["text"], rule.bitmaps, "size bigint, bitmap binary").drop("text")
     mixed = _mixed_buckets(suspects.join(bitmaps, "item"), clusters).withColumn("band", F.col("key") % rule.bands)
     others = remaining_pairs(mixed, rule.possible_pairs, TILE_ROWS, later_partners=True)
     bridges = store(verify_pairs(others, texts, rule.similarity, rule.threshold))
-    return connected_components(clusters.union(bridges)).toDF("item", "cluster") if bridges.count() else clusters
+    return link_components(clusters.union(bridges)) if bridges.count() else clusters
 
 
 def _with_shared_bands(distinct: DataFrame, rule: NearCopyRule) -> DataFrame:
     """Keep the texts that share a band with another one, with those bands' ``keys``; only keys are shuffled."""
     bands = distinct.where("signature IS NOT NULL").select("item", F.explode(rule.band_keys()).alias("key"))
     shared = store(bands.groupBy("key").count().where("count > 1").select("key"))
-    keys = lookup_join(bands, shared, ["key"], "left_semi").groupBy("item").agg(F.collect_list("key").alias("keys"))
+    # Spark splits this join where a key is hot, as nothing after it needs a key's rows together.
+    colliding = bands.join(shared.hint("merge"), "key", "left_semi")
+    keys = colliding.groupBy("item").agg(F.collect_list("key").alias("keys"))
     return store(distinct.select("item", "doc", "signature").join(keys, "item"))
 
 
