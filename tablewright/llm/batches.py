@@ -38,7 +38,7 @@ def annotate(rows: DataFrame, inputs: Sequence[Column | str], function: ArrayFun
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for arrays in _slices(batch.flatten()):
+            for arrays in text_slices(batch.flatten()):
                 yield as_batch(function(*arrays), arrow_schema).to_struct_array()
 
     # Spark would copy a deterministic call into each filter on its result, and run it again there.
@@ -55,7 +55,7 @@ def map_slices(rows: DataFrame, function: ArrayFunction, columns: Columns) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for arrays in _slices(batch.columns):
+            for arrays in text_slices(batch.columns):
                 yield as_batch(function(*arrays), arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -75,7 +75,7 @@ def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+def text_slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     weights = np.zeros(len(arrays[0]), np.int64)
     for array in arrays:
         if array.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):

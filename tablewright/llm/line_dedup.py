@@ -2,7 +2,7 @@
 
 A line is the set of its lower-cased words, sorted from rare to common. Two sets with a high Jaccard similarity
 share one of their first few words, so lines are shuffled by those words only (the prefix filter). Inside a task,
-the length and positional filters (Xiao and others, 2008) and a bitmap bound (Sandes and others, 2020) discard
+the length and positional filters (Xiao and others, 2008) and a bitmap bound discard
 pairs that cannot be similar enough. The few that remain are verified on their words. No filter loses a match.
 """
 
@@ -17,37 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import (
-    bounds_of,
-    mix,
-    owners_of,
-    pack_lists,
-    ranges,
-    reduce_lists,
-    run_bounds,
-    slices_within,
-    unpack_lists,
-)
+from tablewright.llm.arrays import bounds_of, mix, owners_of, pack_lists, ranges, reduce_lists, run_bounds
 from tablewright.llm.batches import map_slices, store
+from tablewright.llm.bitmaps import SLACK, Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.documents import KEY_TYPE, Corpus, restored, set_aside
+from tablewright.llm.rarity import word_rarity
 from tablewright.llm.words import hash_texts, unicode_words
-from tablewright.operators.joins import lookup_join
 from tablewright.plans.lineage import with_column_once
 from tablewright.storage import unique_name
 
-# Words are counted in this many hashed counters, so the table that tasks get has a fixed size. Words that share
-# a counter look more common than they are, which costs time but changes no result.
-RARITY_COUNTERS = 1 << 22
-
 TILE_ROWS = 4096
 PAIRS_AT_ONCE = 1 << 16
 
-# A bitmap has four bits for each word in which a match may differ, and at most this many 64-bit parts.
-WIDEST_BITMAP = 128
-
-# Keeps rounding errors on the side of the filters that lets a pair pass.
-_SLACK = 1e-6
+# Every prefix word carries its line's bitmap, so that has just enough bits to tell unrelated lines apart.
+BITS_PER_DIFFERENCE = 4
+MOST_BITMAP_PARTS = 128
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -86,8 +71,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
 
 def _first_of_equal_lines(corpus: Corpus, threshold: float, least_words: int) -> DataFrame:
     """Describe the first line with each set of words, and every line that is too short to be compared."""
-    describe = partial(_describe, rarity=_count_words(corpus.rows), threshold=threshold, least_words=least_words)
-    columns = f"doc {KEY_TYPE}, line_no int, size int, prefix array<int>, bitmap array<bigint>, high bigint, low bigint"
+    describe = partial(_describe, rarity=word_rarity(corpus.rows), threshold=threshold, least_words=least_words)
+    columns = f"doc {KEY_TYPE}, line_no int, size int, prefix array<int>, bitmap binary, high bigint, low bigint"
     lines = map_slices(corpus.texts, describe, columns)
     on_its_own = F.when(F.col("size") < least_words, F.struct("doc", "line_no"))
     first = F.min(F.struct("doc", "line_no", "size", "prefix", "bitmap")).alias("first")
@@ -118,20 +103,6 @@ def word_set_similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return (sizes - unions) / np.maximum(unions, 1)
 
 
-def _count_words(docs: DataFrame) -> np.ndarray:
-    """Return the logarithm of each counter's uses over all texts, in one byte."""
-
-    def count(texts: pa.Array) -> tuple:
-        words = unicode_words(texts)
-        return hash_texts(words.vocabulary) % RARITY_COUNTERS, np.bincount(words.codes)
-
-    uses = map_slices(docs.select("text"), count, "counter int, uses bigint")
-    levels = uses.groupBy("counter").agg((5 * F.log2(F.sum("uses"))).cast("smallint")).toArrow()
-    rarity = np.zeros(RARITY_COUNTERS, np.uint8)
-    rarity[levels[0].to_numpy()] = np.minimum(levels[1].to_numpy(), 255)
-    return rarity
-
-
 def _describe(docs: pa.Array, texts: pa.Array, rarity: np.ndarray, threshold: float, least_words: int) -> tuple:
     """Return per line its place, its number of distinct words, its prefix, its bitmap and a 128-bit fingerprint."""
     lines = pc.split_pattern(texts, "\n")
@@ -143,28 +114,18 @@ def _describe(docs: pa.Array, texts: pa.Array, rarity: np.ndarray, threshold: fl
     owners, codes = members >> 32, by_rarity[members & 0xFFFFFFFF]
     sizes = np.bincount(owners, minlength=len(words.sizes))
     bounds, tokens, rehashed = bounds_of(sizes), hashes[codes], mix(hashes)[codes]
-    prefixes = np.where(sizes < least_words, 0, sizes - np.ceil(threshold * sizes - _SLACK).astype(np.int64) + 1)
+    prefixes = np.where(sizes < least_words, 0, sizes - np.ceil(threshold * sizes - SLACK).astype(np.int64) + 1)
+    bits = BITS_PER_DIFFERENCE * most_differences(2 * sizes, threshold)
     return (
         docs.take(owners_of(lines_per_text)),
         ranges(lines_per_text),
         sizes,
         pack_lists(tokens[ranges(prefixes, bounds[:-1])].astype(np.int32), prefixes),
-        _bitmaps(rehashed, owners, sizes, threshold),
+        Bitmaps.of_sets(rehashed, owners, bits, MOST_BITMAP_PARTS).to_arrow(),
         *(reduce_lists(np.add, half, bounds).view(np.int64) for half in (tokens, rehashed)),
     )
 
 
-def _bitmaps(tokens: np.ndarray, owners: np.ndarray, sizes: np.ndarray, threshold: float) -> pa.Array:
-    """Let each word flip one bit. Two sets then differ in at least as many words as their bitmaps do in bits."""
-    bits = 4 * 2 * sizes * (1 - threshold) / (1 + threshold)
-    widths = 1 << np.ceil(np.log2(np.clip(bits / 64, 1, WIDEST_BITMAP))).astype(np.int64)
-    bounds = bounds_of(widths)
-    places = bounds[owners] + ((tokens >> np.uint64(6)).view(np.int64) & (widths[owners] - 1))
-    parts = np.zeros(bounds[-1], np.uint64)
-    np.bitwise_xor.at(parts, places, np.uint64(1) << (tokens & np.uint64(63)))
-    return pack_lists(parts.view(np.int64), widths)
-
-
 def _prefix_entries(lines: DataFrame, *more: Column) -> DataFrame:
     return lines.select("item", "size", "bitmap", *more, F.posexplode("prefix").alias("position", "key"))
 
@@ -173,46 +134,29 @@ def _plausible_pairs(entries: pa.RecordBatch, blocks: np.ndarray, threshold: flo
     """Yield the pairs that can reach the threshold if their block's word is the first that they share."""
     sizes = entries["size"].to_numpy().astype(np.int64)
     rests = sizes - entries["position"].to_numpy()
-    parts, widths = unpack_lists(entries["bitmap"])
-    folded = reduce_lists(np.bitwise_xor, parts.view(np.uint64), bounds_of(widths))
-    overlap_share = threshold / (1 + threshold)
+    bitmaps = Bitmaps.from_arrow(entries["bitmap"])
+    order = np.argsort(blocks << 32 | sizes)
+    sizes, rests, folded = sizes[order], rests[order], bitmaps.folded()[order]
 
     # The overlap is at most the words from this one on, which also bounds how much longer a partner can be.
-    longest = np.minimum(rests / overlap_share - sizes + _SLACK, 1 << 31).clip(0).astype(np.int64)
-    order = np.argsort(blocks << 32 | sizes)
-    stops = np.searchsorted((blocks << 32 | sizes)[order], (blocks << 32 | longest)[order], "right")
+    longest = np.clip(rests * (1 + threshold) / threshold - sizes + SLACK, 0, 1 << 31).astype(np.int64)
+    stops = np.searchsorted(blocks << 32 | sizes, blocks << 32 | longest, "right")
     for left, right in following_pairs(np.maximum(stops - np.arange(len(order)) - 1, 0), PAIRS_AT_ONCE):
-        left, right = order[left], order[right]
         total = sizes[left] + sizes[right]
-        overlap = np.ceil(overlap_share * total - _SLACK)
-        allowed = total - 2 * overlap
-        passed = (rests[right] >= overlap) & (np.bitwise_count(folded[left] ^ folded[right]) <= allowed)
-        left, right, total, allowed = left[passed], right[passed], total[passed], allowed[passed]
-        differing = _differing_bits(parts.view(np.uint64), widths, left, right)
+        allowed = most_differences(total, threshold)
+        passed = (total - 2 * rests[right] <= allowed) & (np.bitwise_count(folded[left] ^ folded[right]) <= allowed)
+        left, right, total, allowed = order[left[passed]], order[right[passed]], total[passed], allowed[passed]
+        differing = bitmaps.differences(left, right)
         passed = differing <= allowed
         yield left[passed], right[passed], 1 - differing[passed] / total[passed]
 
 
-def _differing_bits(parts: np.ndarray, widths: np.ndarray, narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
-    """Compare bitmaps in pairs, folding the wider one onto the other."""
-    starts, counts = bounds_of(widths), np.zeros(len(narrow), np.int64)
-    for some in slices_within(widths[wide], PAIRS_AT_ONCE):
-        small, large = widths[narrow[some]], widths[wide[some]]
-        bounds, pairs = bounds_of(small), owners_of(large)
-        differences = parts[ranges(small, starts[narrow[some]])]
-        places = bounds[pairs] + ranges(large) % small[pairs]
-        np.bitwise_xor.at(differences, places, parts[ranges(large, starts[wide[some]])])
-        counts[some] = reduce_lists(np.add, np.bitwise_count(differences).astype(np.int64), bounds)
-    return counts
-
-
 def _with_text(corpus: Corpus, lines: DataFrame) -> DataFrame:
     """Fetch the ``text`` of some lines, splitting each document once."""
     wanted = lines.groupBy("doc").agg(F.collect_list(F.struct(*lines.drop("doc").columns)).alias("wanted"))
-    split = with_column_once(lookup_join(corpus.texts, wanted, ["doc"]), "lines", F.split("text", "\n"))
+    split = with_column_once(corpus.with_texts(wanted), "lines", F.split("text", "\n"))
     with_text = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line.line_no)))
-    fetched = split.select(F.inline(with_text))
-    return fetched if corpus.ids_are_unique else fetched.dropDuplicates(["item"])
+    return split.select(F.inline(with_text))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
