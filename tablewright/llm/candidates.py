@@ -11,6 +11,7 @@ entries are dealt into tiles of bounded size, and the filter looks at pairs only
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,7 @@ from tablewright.llm.arrays import owners_of, ranges, run_bounds, slices_within
 from tablewright.llm.batches import annotate, as_batch, store
 from tablewright.operators.joins import lookup_join
 from tablewright.schema import runtime_schema
+from tablewright.session import scoped_settings
 
 # Takes entries and the number of each one's block. Yields, for pairs of one block that may be similar, the row
 # numbers of both entries and a closeness from 0 to 1.
@@ -42,19 +44,24 @@ def following_pairs(partners: np.ndarray, pairs_at_once: int) -> Iterator[tuple[
         yield owners_of(partners[part]) + part.start, ranges(partners[part], np.arange(part.start, part.stop) + 1)
 
 
-def propose_partners(entries: DataFrame, pair_filter: PairFilter, tile_rows: int) -> DataFrame:
+def propose_partners(
+    entries: DataFrame, pair_filter: PairFilter, tile_rows: int, common: DataFrame | None = None
+) -> DataFrame:
     """Return each ``item`` that may have a link, with its earliest and its closest earlier ``partners``.
 
     An item that is absent has no link for certain: none of its keys was split, and the filter passed no pair.
+    A caller that knows most keys to fit a tile passes the entries of the others as ``common``, to be counted.
     """
-    large = store(entries.groupBy("key").agg(_tiles(F.count("*"), tile_rows).alias("tiles")).where("tiles > 1"))
+    sizes = (entries if common is None else common).groupBy("key").count()
+    large = store(sizes.select("key", _tiles(F.col("count"), tile_rows).alias("tiles")).where("tiles > 1"))
     tiled = lookup_join(entries, large, ["key"], "left")
     block = F.when(F.col("tiles").isNull(), F.col("key")).otherwise(F.xxhash64("key", _own_tile("tiles")))
     blocks = tiled.withColumns({"block": block, "split": F.col("tiles").isNotNull()}).drop("key", "tiles")
     columns = "item bigint, earliest bigint, closest bigint, closeness double"
     proposals = _map_blocks(blocks, partial(_propose, pair_filter=pair_filter), columns)
     both = F.array(F.min("earliest"), F.max_by("closest", "closeness"))
-    return store(proposals.groupBy("item").agg(F.array_distinct(F.array_compact(both)).alias("partners")))
+    with _batches_of(tile_rows, entries):
+        return store(proposals.groupBy("item").agg(F.array_distinct(F.array_compact(both)).alias("partners")))
 
 
 def remaining_pairs(entries: DataFrame, pair_filter: PairFilter, tile_rows: int, *, later_partners: bool) -> DataFrame:
@@ -77,7 +84,8 @@ def remaining_pairs(entries: DataFrame, pair_filter: PairFilter, tile_rows: int,
     cells = F.when(F.col("open"), F.concat(as_partner, as_asker)).otherwise(as_partner)
     blocks = placed.select("*", F.inline(cells)).drop("key", "open", "height", "width")
     answer = partial(_answer, pair_filter=pair_filter, later_partners=later_partners)
-    return store(_map_blocks(blocks, answer, "item bigint, partner bigint").distinct())
+    with _batches_of(tile_rows, entries):
+        return store(_map_blocks(blocks, answer, "item bigint, partner bigint").distinct())
 
 
 def verify_pairs(
@@ -102,6 +110,12 @@ def _every_tile(tiles: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1)
 
 
+def _batches_of(rows: int, entries: DataFrame) -> AbstractContextManager:
+    """Bound Arrow batches by rows, as tiles are. Measuring their bytes after every small row doubles its cost."""
+    limits = {"maxRecordsPerBatch": rows, "maxBytesPerBatch": 2**31 - 1}
+    return scoped_settings(entries.sparkSession, {f"spark.sql.execution.arrow.{key}": n for key, n in limits.items()})
+
+
 def _map_blocks(entries: DataFrame, function: Callable, columns: str) -> DataFrame:
     """Call ``function`` on many whole blocks at a time; most blocks are too small to repay a call of their own."""
     schema = runtime_schema(columns)

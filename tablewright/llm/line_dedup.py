@@ -22,7 +22,7 @@ from tablewright.llm.batches import map_slices, store
 from tablewright.llm.bitmaps import SLACK, Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.documents import KEY_TYPE, Corpus, restored, set_aside
-from tablewright.llm.rarity import word_rarity
+from tablewright.llm.rarity import level_of, word_rarity
 from tablewright.llm.words import hash_texts, unicode_words
 from tablewright.plans.lineage import with_column_once
 from tablewright.storage import unique_name
@@ -72,17 +72,18 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
 def _first_of_equal_lines(corpus: Corpus, threshold: float, least_words: int) -> DataFrame:
     """Describe the first line with each set of words, and every line that is too short to be compared."""
     describe = partial(_describe, rarity=word_rarity(corpus.rows), threshold=threshold, least_words=least_words)
-    columns = f"doc {KEY_TYPE}, line_no int, size int, prefix array<int>, bitmap binary, high bigint, low bigint"
-    lines = map_slices(corpus.texts, describe, columns)
+    columns = f"doc {KEY_TYPE}, line_no int, size int, rare_words int, prefix array<int>, bitmap binary"
+    lines = map_slices(corpus.texts, describe, f"{columns}, high bigint, low bigint")
     on_its_own = F.when(F.col("size") < least_words, F.struct("doc", "line_no"))
-    first = F.min(F.struct("doc", "line_no", "size", "prefix", "bitmap")).alias("first")
+    first = F.min(F.struct(*lines.columns[:-2])).alias("first")
     return number_items(lines.groupBy("high", "low", on_its_own).agg(first).select("first.*"), ["doc", "line_no"])
 
 
 def _later_matches(corpus: Corpus, lines: DataFrame, threshold: float) -> DataFrame:
     """Return the ``item`` of each line that is similar to an earlier one."""
     pair_filter = partial(_plausible_pairs, threshold=threshold)
-    proposals = propose_partners(_prefix_entries(lines), pair_filter, TILE_ROWS)
+    common = lines.selectExpr("explode(slice(prefix, rare_words + 1, size)) AS key")
+    proposals = propose_partners(_prefix_entries(lines), pair_filter, TILE_ROWS, common)
     suspects = store(_with_text(corpus, store(lines.join(proposals, "item", "left_semi"))))
     proposed = proposals.select("item", F.explode("partners").alias("partner"))
     matched = store(verify_pairs(proposed, suspects, word_set_similarity, threshold).select("item").distinct())
@@ -104,12 +105,13 @@ def word_set_similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _describe(docs: pa.Array, texts: pa.Array, rarity: np.ndarray, threshold: float, least_words: int) -> tuple:
-    """Return per line its place, its number of distinct words, its prefix, its bitmap and a 128-bit fingerprint."""
+    """Return per line its place, its distinct words, those too rare to fill a tile, prefix, bitmap and fingerprint."""
     lines = pc.split_pattern(texts, "\n")
     lines_per_text = pc.list_value_length(lines).fill_null(0).to_numpy()
     words = unicode_words(lines.flatten())
     hashes = hash_texts(words.vocabulary)
-    by_rarity = np.lexsort((hashes, rarity[hashes % np.uint64(len(rarity))]))
+    levels, by_hash = rarity[hashes % np.uint64(len(rarity))], np.argsort(hashes)
+    by_rarity = by_hash[np.argsort(levels[by_hash], kind="stable")]
     members = _distinct(words.owners << 32 | np.argsort(by_rarity)[words.codes])
     owners, codes = members >> 32, by_rarity[members & 0xFFFFFFFF]
     sizes = np.bincount(owners, minlength=len(words.sizes))
@@ -120,6 +122,7 @@ def _describe(docs: pa.Array, texts: pa.Array, rarity: np.ndarray, threshold: fl
         docs.take(owners_of(lines_per_text)),
         ranges(lines_per_text),
         sizes,
+        np.bincount(owners[(levels < level_of(TILE_ROWS))[codes]], minlength=len(sizes)),
         pack_lists(tokens[ranges(prefixes, bounds[:-1])].astype(np.int32), prefixes),
         Bitmaps.of_sets(rehashed, owners, bits, MOST_BITMAP_PARTS).to_arrow(),
         *(reduce_lists(np.add, half, bounds).view(np.int64) for half in (tokens, rehashed)),

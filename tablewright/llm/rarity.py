@@ -28,10 +28,14 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     summed = counted.repartition("segment").mapInArrow(_add_up, _COLUMNS).toArrow()
     counters, uses = (unpack_lists(summed[name].combine_chunks())[0] for name in ("counters", "uses"))
     rarity = np.zeros(COUNTERS, np.uint8)
-    rarity[counters] = np.minimum(5 * np.log2(uses), 255)
+    rarity[counters] = level_of(uses)
     return rarity
 
 
+def level_of(uses: np.ndarray | int) -> np.ndarray:
+    return np.minimum(5 * np.log2(uses), 255).astype(np.uint8)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(COUNTERS, np.int64)
     for batch in batches:

@@ -10,13 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablewright.llm.arrays import bounds_of, owners_of
+from tablewright.llm.arrays import bounds_of, mix, owners_of
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLDING = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + bytes(len(_SEPARATORS))
 )
 
+# Entry n keeps the first n bytes of a little-endian 64-bit integer.
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -63,9 +66,15 @@ def word_offsets(text: bytes) -> np.ndarray:
 
 
 def hash_texts(texts: pa.Array) -> np.ndarray:
-    """Return a 64-bit hash per text that is the same in every process."""
-    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(texts))
+    """Return a 64-bit hash per text that is the same in every process. Up to 16 bytes are read as two integers."""
+    data, bounds = text_bytes(texts)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    integers = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=(1,))
+    head, tail = (integers[starts + skip] & _BYTE_MASKS[np.clip(sizes - skip, 0, 8)] for skip in (0, 8))
+    hashes, long = mix(mix(head, sizes) ^ tail), sizes > 16
+    encoded = texts.filter(long).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    return hashes
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.llm import batches
-from tablewright.llm.words import Words, split_words, unicode_words
+from tablewright.llm.words import Words, hash_texts, split_words, unicode_words
 from tablewright.plans.summary import PlanSummary
 from tests.llm.support import ascii_words, frame
 from tests.support import bag
@@ -24,6 +24,13 @@ def test_words_are_split_as_the_pattern_does_also_in_a_slice(texts):
     assert as_lists(split_words(pa.array(["skipped", *texts], pa.string())[1:])) == list(map(ascii_words, texts))
 
 
+@settings(max_examples=300)
+@given(st.lists(st.text("a\0é", max_size=20), max_size=30))
+def test_a_hash_depends_on_all_bytes_of_its_text_and_on_no_others(texts):
+    hashes = hash_texts(pa.array(texts, pa.string())).tolist()
+    assert hashes == [hash_texts(pa.array([text]))[0] for text in texts] and len(set(hashes)) == len(set(texts))
+
+
 def test_unicode_words_ignore_the_case_and_punctuation_of_any_script():
     assert as_lists(unicode_words(pa.array(["«ÉLAN»\u00a0Мир。R2"]))) == [["élan", "мир", "r2"]]
 
