@@ -65,12 +65,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _lower_ascii(F.col("target"))).where("source NOT IN ('', target)").distinct()
 
 
-def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Return the personalised PageRanks ``trust`` and ``distrust`` of each ``host`` that has any.
 
     ``seeds`` gives hosts their own ``trust`` and ``distrust``, and the ranks are in those units. Each pass hands
     the share ``damping`` of what the previous one delivered on to the next hosts, in equal parts. The passes end
-    when no host gets ``tolerance`` any more. Links of hubs are salted, and deliveries are summed before a shuffle.
+    when no more than the share ``tolerance`` of the seeds is still on its way. Links of hubs are salted, and
+    deliveries are summed before they are shuffled.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -78,8 +79,8 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     edges = store(links.selectExpr(f"{both_ways} AS (kind, host, next_host)"))
     degrees = store(edges.groupBy("kind", "host").agg(F.count("*").alias("degree")))
     delivered = store(seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0"))
-    passes = [delivered]
-    while delivered.where(F.col("mass") >= tolerance).count():
+    passes, seeded = [delivered], _mass_by_kind(delivered)
+    while any(mass > tolerance * seeded[kind] for kind, mass in _mass_by_kind(delivered).items()):
         parts = delivered.join(degrees, ["kind", "host"]).withColumn("mass", damping * F.col("mass") / F.col("degree"))
         moved = lookup_join(edges, parts, ["kind", "host"])
         delivered = store(moved.groupBy(F.col("next_host").alias("host"), "kind").agg(F.sum("mass").alias("mass")))
@@ -88,6 +89,10 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     return ranks.agg(*(F.expr(f"sum(IF(kind = '{kind}', mass, 0D)) AS {kind}") for kind in ("trust", "distrust")))
 
 
+def _mass_by_kind(delivered: DataFrame) -> dict[str, float]:
+    return dict(delivered.groupBy("kind").sum("mass").collect())
+
+
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return _lower_ascii(host).alias("host"), path.alias("path")
