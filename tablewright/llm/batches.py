@@ -6,6 +6,7 @@ The code takes one Arrow array per input column and returns one array or list pe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import tablewright
 from tablewright.llm.arrays import slices_within
-from tablewright.plans.lineage import materialize
+from tablewright.plans.lineage import intermediate_results, materialize
 from tablewright.schema import Columns, runtime_schema
 from tablewright.session import scoped_settings
 from tablewright.storage import unique_name
@@ -67,6 +68,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``compute`` returns, and then remove whatever it stored on the way."""
+    outside = copy_context()
+    with intermediate_results():
+        return outside.run(store, compute())
+
+
 def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, mix, owners_of, pack_lists, ranges, reduce_lists, run_bounds
-from tablewright.llm.batches import map_slices, store
+from tablewright.llm.batches import map_slices, store, store_outcome
 from tablewright.llm.bitmaps import SLACK, Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.documents import KEY_TYPE, Corpus, restored, set_aside
@@ -47,11 +47,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, least_words: int
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    corpus = Corpus.of(docs)
-    lines = _first_of_equal_lines(corpus, threshold, max(least_words, 1))
-    kept = lines.join(_later_matches(corpus, lines, threshold), "item", "left_anti")
-    numbers, parts = unique_name("kept"), unique_name("lines")
-    rows = corpus.attach(kept.groupBy("doc").agg(F.array_sort(F.collect_list("line_no")).alias(numbers)))
+    corpus, numbers, parts = Corpus.of(docs), unique_name("kept"), unique_name("lines")
+    kept = store_outcome(lambda: _kept_line_numbers(corpus, threshold, max(least_words, 1)))
+    rows = corpus.attach(kept.toDF("doc", numbers))
     remaining = F.transform(F.coalesce(numbers, F.array().cast("array<int>")), lambda line_no: F.get(parts, line_no))
     changes = {
         "text": F.when(F.col("text").isNotNull(), F.array_join(remaining, "\n")),
@@ -69,6 +67,12 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
     return restored(kept, changed="n_removed > 0")
 
 
+def _kept_line_numbers(corpus: Corpus, threshold: float, least_words: int) -> DataFrame:
+    lines = _first_of_equal_lines(corpus, threshold, least_words)
+    kept = lines.join(_later_matches(corpus, lines, threshold), "item", "left_anti")
+    return kept.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
+
+
 def _first_of_equal_lines(corpus: Corpus, threshold: float, least_words: int) -> DataFrame:
     """Describe the first line with each set of words, and every line that is too short to be compared."""
     describe = partial(_describe, rarity=word_rarity(corpus.rows), threshold=threshold, least_words=least_words)

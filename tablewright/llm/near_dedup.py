@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import mix, owners_of, ranges, run_bounds
-from tablewright.llm.batches import annotate, store
+from tablewright.llm.batches import annotate, store, store_outcome
 from tablewright.llm.bitmaps import Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.dart_minhash import WeightedSets, dart_signatures
@@ -130,13 +130,14 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = DEFAULT_RULE) -> Dat
     a class. Texts without words link only with equal ones, and a null text with nothing. Rows that agree in id
     and text are one document; ``Corpus`` orders other rows with equal ids. Further columns are ignored.
     """
-    return _classes(Corpus.of(docs), rule).selectExpr("doc.doc_id", "first.doc_id AS class_id", "doc = first AS kept")
+    classes = store_outcome(lambda: _classes(Corpus.of(docs), rule))
+    return classes.selectExpr("doc.doc_id", "first.doc_id AS class_id", "doc = first AS kept")
 
 
 def drop_near_copies(docs: DataFrame, rule: NearCopyRule = DEFAULT_RULE) -> DataFrame:
     """Keep exactly one row, with its own columns, of each class of ``near_copy_classes``."""
     corpus, mark = Corpus.of(docs), unique_name("kept")
-    firsts = store(_classes(corpus, rule).where("doc = first").select("doc", F.lit(True).alias(mark)))
+    firsts = store_outcome(lambda: _classes(corpus, rule).where("doc = first").select("doc", F.lit(True).alias(mark)))
     kept = corpus.attach(firsts, "inner").drop(mark)
     return kept if corpus.ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
