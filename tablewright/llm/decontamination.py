@@ -129,8 +129,8 @@ class _Scanner:
         wanted = (np.diff(cuts) >= self._shortest) & (codes[cuts[:-1]] >= 0)
         starts, stops = cuts[:-1][wanted], cuts[1:][wanted]
         owners = np.searchsorted(words.bounds, starts, "right") - 1
-        for text_no, offset, start, stop in np.stack([owners, starts - words.bounds[owners], starts, stops], 1).tolist():
-            yield text_no, offset, codes[start:stop].tolist()
+        for text_no, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist(), strict=True):
+            yield text_no, start - int(words.bounds[text_no]), codes[start:stop].tolist()
 
     @cached_property
     def _automaton(self) -> SuffixAutomaton:

@@ -25,7 +25,7 @@ def link_components(links: DataFrame) -> DataFrame:
     stored = store(ends.hint("rebalance"))
     stars = store(stored.mapInArrow(_contract, "item bigint, cluster bigint"))
     roles = stars.selectExpr("stack(2, item, 1, cluster, 0) AS (node, follows)").groupBy("node")
-    touching = roles.agg(F.sum("follows").alias("follows"), F.count("*").alias("uses")).where("follows > 0 AND uses > 1")
+    touching = roles.agg(F.expr("sum(follows) > 0 AND count(*) > 1 AS touches")).where("touches")
     return connected_components(stars).toDF("item", "cluster") if touching.count() else stars
 
 

@@ -16,10 +16,11 @@ def odd_corpus_dir(spark, tmp_path_factory):
     folder, passage = tmp_path_factory.mktemp("odd corpus"), prose(random.Random(1), 30)
     texts = [*ODD_TEXTS, passage, passage, f"{passage.upper()} and more"]
     vectors = [None, [], [0.0, 0.0], [None, 1.0], [math.inf, 1.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.3], [1.0, 0.7]]
+    items = [None, "", "Two spaces", passage, passage]
     rows = {
         DOCUMENTS: [{"doc_id": n, "text": text, "lang": "en" if n % 3 else None} for n, text in enumerate(texts)],
         LABELS: [{"doc_id": n, "toxic": (0, 1, None)[n % 3]} for n in range(20)],
-        BENCHMARK: [{"item_id": n, "text": text} for n, text in enumerate([None, "", "Two spaces", passage, passage], 6)],
+        BENCHMARK: [{"item_id": n, "text": text} for n, text in enumerate(items, start=6)],
         EMBEDDINGS: [{"vec_id": -n, "embedding": own, "label": n // 9 or None} for n, own in enumerate(vectors * 3)],
         PAGES: [{"page_id": -n, "url": text, "html": text} for n, text in enumerate(texts * 2)],
     }

@@ -20,7 +20,8 @@ def by_brute_force(rows: list[tuple]) -> Counter:
     for doc_id, text in rows:
         words = plain_words(text)
         bags[doc_id] = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
-    links = [(a, b) for a, b in combinations(bags, 2) if (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= 0.8]
+    pairs = combinations(bags.items(), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if (one & other).total() / (one | other).total() >= 0.8]
     return Counter((doc_id, first, doc_id == first) for doc_id, first in smallest_reachable(bags, links).items())
 
 
@@ -75,7 +76,8 @@ def test_a_huge_group_of_near_copies_is_verified_in_few_pairs(spark, monkeypatch
 
 
 def test_nulls_wordless_texts_and_repeated_ids(spark):
-    rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "!!"), (6, "a b"), (6, "a b"), (6, "c"), (None, "A b"), (None, "d")]
+    rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "!!")]
+    rows += [(6, "a b"), (6, "a b"), (6, "c"), (None, "A b"), (None, "d")]
     docs = frame(spark, [(*row, "x", 1) for row in rows], "doc_id bigint, text string, kept string, doc int")
     alone = [(doc_id, doc_id, True) for doc_id in (1, 2, 3, 5, 6, 6, None)]
     assert bag(near_copy_classes(docs)) == Counter([*alone, (4, 3, False), (None, 6, False)])

@@ -19,7 +19,8 @@ def in_lines(text: list[str], width: int) -> str:
 def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tmp_path):
     rng = random.Random(1)
     footer, item, body, original = prose(rng, 12), prose(rng, 15), prose(rng, 60), words(rng, 300)
-    clean = {doc_id: prose(rng, 50) for doc_id in range(10)} | {10: f"{prose(rng, 40)}\n{footer}", 11: in_lines(original, 100)}
+    clean = {doc_id: prose(rng, 50) for doc_id in range(10)}
+    clean |= {10: f"{prose(rng, 40)}\n{footer}", 11: in_lines(original, 100)}
     planted = {
         20: "404 -- 500",
         21: f"{body}\n{footer.upper()} 2024",
@@ -27,7 +28,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, tm
         23: in_lines([*original[:150], "changed", *original[151:]], 30),
         24: f"{body[::-1]} {item}",
     }
-    rows = [{"doc_id": key, "text": text, "lang": "en", "n_chars": len(text)} for key, text in (clean | planted).items()]
+    texts = clean | planted
+    rows = [{"doc_id": doc_id, "text": text, "lang": "en", "n_chars": len(text)} for doc_id, text in texts.items()]
     write_dataset(tmp_path, DOCUMENTS, rows)
     write_dataset(tmp_path, BENCHMARK, [{"item_id": 1, "text": item}])
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -29,7 +29,8 @@ def resolved(spark, folder: str) -> Counter:
 
 
 def test_copies_become_revisits_and_every_payload_comes_back(spark, tmp_path, either_join):
-    responses = [(2, SHARED), (2, SHARED), (30, b"a" * 99), (31, b"a" * 99), (32, b"b" * 100), (34, b""), (35, DECEPTIVE)]
+    responses = [(2, SHARED), (2, SHARED), (30, b"a" * 99), (31, b"a" * 99), (32, b"b" * 100)]
+    responses += [(34, b""), (35, DECEPTIVE)]
     revisits = [*((page_id, 2, SHARED) for page_id in (*range(3, 20), None)), (33, 32, b"b" * 100)]
     rows = [(row[0], "http://a.test/", row[-1], 0) for row in responses + revisits]
     rows += [(40, None, None, 0), (41, "http://a.test/\r\nWARC-Type: revisit", b"x", 0)]
