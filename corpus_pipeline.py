@@ -8,10 +8,13 @@ All stages keep the columns that they are given, and accept nulls in any of them
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import store
+from tablewright import build_session
+from tablewright.llm.batches import store_outcome
 from tablewright.llm.bpe import BytePairTokenizer, encode_and_decode
 from tablewright.llm.decontamination import decontaminate
 from tablewright.llm.inputs import BENCHMARK, BYTE_PAIR_FILE, DOCUMENTS, tokenizer_file
@@ -62,8 +65,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a data folder. A stage's files are removed once the next is done."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return DOCUMENTS.read(spark, sf_dir)
+        _, stage = STAGES[stages - 1]
+        return store_outcome(lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER")
+    run(build_session("corpus_pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
