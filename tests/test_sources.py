@@ -13,7 +13,6 @@ from typing import Annotated, NamedTuple
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import integer_range_pattern
 from tablewright.plans.summary import PlanSummary
