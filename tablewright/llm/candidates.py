@@ -49,7 +49,7 @@ def propose_partners(
 ) -> DataFrame:
     """Return each ``item`` that may have a link, with its earliest and its closest earlier ``partners``.
 
-    An item that is absent has no link for certain: none of its keys was split, and the filter passed no pair.
+    An item that is absent has no link for certain: none of its keys was ``split``, and the filter passed no pair.
     A caller that knows most keys to fit a tile passes the entries of the others as ``common``, to be counted.
     """
     sizes = (entries if common is None else common).groupBy("key").count()
@@ -57,11 +57,11 @@ def propose_partners(
     tiled = lookup_join(entries, large, ["key"], "left")
     block = F.when(F.col("tiles").isNull(), F.col("key")).otherwise(F.xxhash64("key", _own_tile("tiles")))
     blocks = tiled.withColumns({"block": block, "split": F.col("tiles").isNotNull()}).drop("key", "tiles")
-    columns = "item bigint, earliest bigint, closest bigint, closeness double"
+    columns = "item bigint, split boolean, earliest bigint, closest bigint, closeness double"
     proposals = _map_blocks(blocks, partial(_propose, pair_filter=pair_filter), columns)
-    both = F.array(F.min("earliest"), F.max_by("closest", "closeness"))
+    partners = F.array_distinct(F.array_compact(F.array(F.min("earliest"), F.max_by("closest", "closeness"))))
     with _batches_of(tile_rows, entries):
-        return store(proposals.groupBy("item").agg(F.array_distinct(F.array_compact(both)).alias("partners")))
+        return store(proposals.groupBy("item").agg(partners.alias("partners"), F.bool_or("split").alias("split")))
 
 
 def remaining_pairs(entries: DataFrame, pair_filter: PairFilter, tile_rows: int, *, later_partners: bool) -> DataFrame:
@@ -145,8 +145,8 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _propose(entries: pa.RecordBatch, blocks: np.ndarray, pair_filter: PairFilter) -> Iterator[tuple]:
     items = entries["item"].to_numpy()
-    suspected = entries["split"].to_numpy(zero_copy_only=False)
-    earliest, closest, best = items.copy(), items.copy(), np.full(len(items), -1.0)
+    split = entries["split"].to_numpy(zero_copy_only=False)
+    suspected, earliest, closest, best = split.copy(), items.copy(), items.copy(), np.full(len(items), -1.0)
     for left, right, closeness in pair_filter(entries, blocks):
         apart = items[left] != items[right]
         left, right, closeness = left[apart], right[apart], closeness[apart]
@@ -156,8 +156,8 @@ def _propose(entries: pa.RecordBatch, blocks: np.ndarray, pair_filter: PairFilte
         np.maximum.at(best, later, closeness)
         leading = closeness == best[later]
         closest[later[leading]] = partners[leading]
-    alone = best[suspected] < 0
-    yield items[suspected], *(pa.array(values[suspected], mask=alone) for values in (earliest, closest, best))
+    proposed = (pa.array(values[suspected], mask=best[suspected] < 0) for values in (earliest, closest, best))
+    yield items[suspected], split[suspected], *proposed
 
 
 def _answer(

@@ -9,7 +9,7 @@ pairs that cannot be similar enough. The few that remain are verified on their w
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import bounds_of, mix, owners_of, pack_lists, ranges, reduce_lists, run_bounds
-from tablewright.llm.batches import map_slices, store, store_outcome
+from tablewright.llm.batches import annotate, map_slices, store, store_outcome
 from tablewright.llm.bitmaps import SLACK, Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.documents import KEY_TYPE, Corpus, restored, set_aside
@@ -30,10 +30,13 @@ from tablewright.storage import unique_name
 TILE_ROWS = 4096
 PAIRS_AT_ONCE = 1 << 16
 
-# Every prefix word carries its line's bitmap, so that has just enough bits to tell unrelated lines apart.
-BITS_PER_DIFFERENCE = 4
+# Bitmap bits per word in which a match may differ. Every prefix word of every line carries the first bitmap, so that
+# only tells unrelated lines apart. The second one is for the few lines that need a closer look.
+COARSE_BITS, FINE_BITS = 4, 20
 MOST_BITMAP_PARTS = 128
 
+_SKETCH_COLUMNS = "size int, rare_words int, prefix array<int>, bitmap binary, high bigint, low bigint"
+
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
     """Remove from ``text`` each line whose words have a Jaccard similarity of ``threshold`` with an earlier line.
@@ -48,7 +51,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, least_words: int
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     corpus, numbers, parts = Corpus.of(docs), unique_name("kept"), unique_name("lines")
-    kept = store_outcome(lambda: _kept_line_numbers(corpus, threshold, max(least_words, 1)))
+    filters = _Filters(word_rarity(docs), threshold, max(least_words, 1))
+    kept = store_outcome(lambda: _kept_line_numbers(corpus, filters))
     rows = corpus.attach(kept.toDF("doc", numbers))
     remaining = F.transform(F.coalesce(numbers, F.array().cast("array<int>")), lambda line_no: F.get(parts, line_no))
     changes = {
@@ -67,37 +71,6 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: in
     return restored(kept, changed="n_removed > 0")
 
 
-def _kept_line_numbers(corpus: Corpus, threshold: float, least_words: int) -> DataFrame:
-    lines = _first_of_equal_lines(corpus, threshold, least_words)
-    kept = lines.join(_later_matches(corpus, lines, threshold), "item", "left_anti")
-    return kept.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
-
-
-def _first_of_equal_lines(corpus: Corpus, threshold: float, least_words: int) -> DataFrame:
-    """Describe the first line with each set of words, and every line that is too short to be compared."""
-    describe = partial(_describe, rarity=word_rarity(corpus.rows), threshold=threshold, least_words=least_words)
-    columns = f"doc {KEY_TYPE}, line_no int, size int, rare_words int, prefix array<int>, bitmap binary"
-    lines = map_slices(corpus.texts, describe, f"{columns}, high bigint, low bigint")
-    on_its_own = F.when(F.col("size") < least_words, F.struct("doc", "line_no"))
-    first = F.min(F.struct(*lines.columns[:-2])).alias("first")
-    return number_items(lines.groupBy("high", "low", on_its_own).agg(first).select("first.*"), ["doc", "line_no"])
-
-
-def _later_matches(corpus: Corpus, lines: DataFrame, threshold: float) -> DataFrame:
-    """Return the ``item`` of each line that is similar to an earlier one."""
-    pair_filter = partial(_plausible_pairs, threshold=threshold)
-    common = lines.selectExpr("explode(slice(prefix, rare_words + 1, size)) AS key")
-    proposals = propose_partners(_prefix_entries(lines), pair_filter, TILE_ROWS, common)
-    suspects = store(_with_text(corpus, store(lines.join(proposals, "item", "left_semi"))))
-    proposed = proposals.select("item", F.explode("partners").alias("partner"))
-    matched = store(verify_pairs(proposed, suspects, word_set_similarity, threshold).select("item").distinct())
-
-    marked = suspects.drop("text").join(matched.withColumn("matched", F.lit(True)), "item", "left")
-    entries = _prefix_entries(marked, F.isnull("matched").alias("open"), F.col("item").alias("cluster"))
-    others = remaining_pairs(entries, pair_filter, TILE_ROWS, later_partners=False)
-    return store(matched.union(verify_pairs(others, suspects, word_set_similarity, threshold).select("item")))
-
-
 def word_set_similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Return the Jaccard similarity of the sets of words of each two texts; 0 if neither has a word."""
     words = unicode_words(pa.concat_arrays([left, right]))
@@ -108,62 +81,101 @@ def word_set_similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return (sizes - unions) / np.maximum(unions, 1)
 
 
-def _describe(docs: pa.Array, texts: pa.Array, rarity: np.ndarray, threshold: float, least_words: int) -> tuple:
-    """Return per line its place, its distinct words, those too rare to fill a tile, prefix, bitmap and fingerprint."""
-    lines = pc.split_pattern(texts, "\n")
-    lines_per_text = pc.list_value_length(lines).fill_null(0).to_numpy()
-    words = unicode_words(lines.flatten())
-    hashes = hash_texts(words.vocabulary)
-    levels, by_hash = rarity[hashes % np.uint64(len(rarity))], np.argsort(hashes)
-    by_rarity = by_hash[np.argsort(levels[by_hash], kind="stable")]
-    members = _distinct(words.owners << 32 | np.argsort(by_rarity)[words.codes])
-    owners, codes = members >> 32, by_rarity[members & 0xFFFFFFFF]
-    sizes = np.bincount(owners, minlength=len(words.sizes))
-    bounds, tokens, rehashed = bounds_of(sizes), hashes[codes], mix(hashes)[codes]
-    prefixes = np.where(sizes < least_words, 0, sizes - np.ceil(threshold * sizes - SLACK).astype(np.int64) + 1)
-    bits = BITS_PER_DIFFERENCE * most_differences(2 * sizes, threshold)
-    return (
-        docs.take(owners_of(lines_per_text)),
-        ranges(lines_per_text),
-        sizes,
-        np.bincount(owners[(levels < level_of(TILE_ROWS))[codes]], minlength=len(sizes)),
-        pack_lists(tokens[ranges(prefixes, bounds[:-1])].astype(np.int32), prefixes),
-        Bitmaps.of_sets(rehashed, owners, bits, MOST_BITMAP_PARTS).to_arrow(),
-        *(reduce_lists(np.add, half, bounds).view(np.int64) for half in (tokens, rehashed)),
-    )
+@dataclass(frozen=True)
+class _Filters:
+    """What tasks need to know to sketch lines and to rule out pairs of them."""
+
+    rarity: np.ndarray
+    threshold: float
+    least_words: int
+
+    def sketch_lines_of(self, docs: pa.Array, texts: pa.Array) -> tuple:
+        lines = pc.split_pattern(texts, "\n")
+        counts = pc.list_value_length(lines).fill_null(0).to_numpy()
+        return docs.take(owners_of(counts)), ranges(counts), *self.sketch(lines.flatten(), COARSE_BITS)
+
+    def sketch(self, lines: pa.Array, bits: int = FINE_BITS) -> tuple:
+        """Return per line its distinct words, those too rare to fill a tile, prefix, bitmap and 128-bit fingerprint."""
+        words = unicode_words(lines)
+        hashes = hash_texts(words.vocabulary)
+        levels, by_hash = self.rarity[hashes % np.uint64(len(self.rarity))], np.argsort(hashes)
+        by_rarity = by_hash[np.argsort(levels[by_hash], kind="stable")]
+        members = _distinct(words.owners << 32 | np.argsort(by_rarity)[words.codes])
+        owners, codes = members >> 32, by_rarity[members & 0xFFFFFFFF]
+
+        sizes = np.bincount(owners, minlength=len(lines))
+        bounds, tokens, rehashed = bounds_of(sizes), hashes[codes], mix(hashes)[codes]
+        least_overlap = np.ceil(self.threshold * sizes - SLACK).astype(np.int64)
+        prefixes = np.where(sizes < self.least_words, 0, sizes - least_overlap + 1)
+        widths = bits * most_differences(2 * sizes, self.threshold)
+        return (
+            sizes,
+            np.bincount(owners[(levels < level_of(TILE_ROWS))[codes]], minlength=len(lines)),
+            pack_lists(tokens[ranges(prefixes, bounds[:-1])].astype(np.int32), prefixes),
+            Bitmaps.of_sets(rehashed, owners, widths, MOST_BITMAP_PARTS).to_arrow(),
+            *(reduce_lists(np.add, half, bounds).view(np.int64) for half in (tokens, rehashed)),
+        )
+
+    def possible_pairs(self, entries: pa.RecordBatch, blocks: np.ndarray) -> Iterator[tuple]:
+        """Yield the pairs that can reach the threshold if their block's word is the first that they share."""
+        sizes = entries["size"].to_numpy().astype(np.int64)
+        rests = sizes - entries["position"].to_numpy()
+        bitmaps = Bitmaps.from_arrow(entries["bitmap"])
+        order = np.argsort(blocks << 32 | sizes)
+        sizes, rests, folded = sizes[order], rests[order], bitmaps.folded()[order]
+
+        # The overlap is at most the words from this one on, which also bounds how much longer a partner can be.
+        longest = np.clip(rests * (1 + 1 / self.threshold) - sizes + SLACK, 0, 1 << 31).astype(np.int64)
+        stops = np.searchsorted(blocks << 32 | sizes, blocks << 32 | longest, "right")
+        for left, right in following_pairs(np.maximum(stops - np.arange(len(order)) - 1, 0), PAIRS_AT_ONCE):
+            total = sizes[left] + sizes[right]
+            allowed = most_differences(total, self.threshold)
+            passed = (total - 2 * rests[right] <= allowed) & (np.bitwise_count(folded[left] ^ folded[right]) <= allowed)
+            left, right, total, allowed = order[left[passed]], order[right[passed]], total[passed], allowed[passed]
+            differing = bitmaps.differences(left, right)
+            passed = differing <= allowed
+            yield left[passed], right[passed], 1 - differing[passed] / total[passed]
+
+
+def _kept_line_numbers(corpus: Corpus, filters: _Filters) -> DataFrame:
+    lines = _first_of_equal_lines(corpus, filters)
+    kept = lines.join(_later_matches(corpus, lines, filters), "item", "left_anti")
+    return kept.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
+
+
+def _first_of_equal_lines(corpus: Corpus, filters: _Filters) -> DataFrame:
+    """Sketch the first line with each set of words, and every line that is too short to be compared."""
+    lines = map_slices(corpus.texts, filters.sketch_lines_of, f"doc {KEY_TYPE}, line_no int, {_SKETCH_COLUMNS}")
+    on_its_own = F.when(F.col("size") < filters.least_words, F.struct("doc", "line_no"))
+    first = F.min(F.struct(*lines.drop("high", "low").columns)).alias("first")
+    return number_items(lines.groupBy("high", "low", on_its_own).agg(first).select("first.*"), ["doc", "line_no"])
+
+
+def _later_matches(corpus: Corpus, lines: DataFrame, filters: _Filters) -> DataFrame:
+    """Return the ``item`` of each line that is similar to an earlier one."""
+    common = lines.selectExpr("explode(slice(prefix, rare_words + 1, size)) AS key")
+    proposals = propose_partners(_prefix_entries(lines), filters.possible_pairs, TILE_ROWS, common)
+    texts = store(_texts_of(corpus, lines.join(proposals, "item", "left_semi")))
+    proposed = proposals.select("item", F.explode("partners").alias("partner"))
+    matched = store(verify_pairs(proposed, texts, word_set_similarity, filters.threshold).select("item").distinct())
+
+    unsettled = proposals.where("split OR size(partners) > 0").join(matched, "item", "left_anti")
+    sketches = annotate(texts, ["text"], filters.sketch, _SKETCH_COLUMNS).select("item", "size", "prefix", "bitmap")
+    marked = store(sketches.join(unsettled.select("item", F.lit(True).alias("open")), "item", "left").fillna(False))
+    entries = _prefix_entries(marked, F.col("open"), F.col("item").alias("cluster"))
+    others = remaining_pairs(entries, filters.possible_pairs, TILE_ROWS, later_partners=False)
+    return store(matched.union(verify_pairs(others, texts, word_set_similarity, filters.threshold).select("item")))
 
 
 def _prefix_entries(lines: DataFrame, *more: Column) -> DataFrame:
     return lines.select("item", "size", "bitmap", *more, F.posexplode("prefix").alias("position", "key"))
 
 
-def _plausible_pairs(entries: pa.RecordBatch, blocks: np.ndarray, threshold: float) -> Iterator[tuple]:
-    """Yield the pairs that can reach the threshold if their block's word is the first that they share."""
-    sizes = entries["size"].to_numpy().astype(np.int64)
-    rests = sizes - entries["position"].to_numpy()
-    bitmaps = Bitmaps.from_arrow(entries["bitmap"])
-    order = np.argsort(blocks << 32 | sizes)
-    sizes, rests, folded = sizes[order], rests[order], bitmaps.folded()[order]
-
-    # The overlap is at most the words from this one on, which also bounds how much longer a partner can be.
-    longest = np.clip(rests * (1 + threshold) / threshold - sizes + SLACK, 0, 1 << 31).astype(np.int64)
-    stops = np.searchsorted(blocks << 32 | sizes, blocks << 32 | longest, "right")
-    for left, right in following_pairs(np.maximum(stops - np.arange(len(order)) - 1, 0), PAIRS_AT_ONCE):
-        total = sizes[left] + sizes[right]
-        allowed = most_differences(total, threshold)
-        passed = (total - 2 * rests[right] <= allowed) & (np.bitwise_count(folded[left] ^ folded[right]) <= allowed)
-        left, right, total, allowed = order[left[passed]], order[right[passed]], total[passed], allowed[passed]
-        differing = bitmaps.differences(left, right)
-        passed = differing <= allowed
-        yield left[passed], right[passed], 1 - differing[passed] / total[passed]
-
-
-def _with_text(corpus: Corpus, lines: DataFrame) -> DataFrame:
-    """Fetch the ``text`` of some lines, splitting each document once."""
-    wanted = lines.groupBy("doc").agg(F.collect_list(F.struct(*lines.drop("doc").columns)).alias("wanted"))
+def _texts_of(corpus: Corpus, lines: DataFrame) -> DataFrame:
+    """Fetch the ``text`` of each line's ``item``, splitting each document once."""
+    wanted = lines.groupBy("doc").agg(F.collect_list(F.struct("item", "line_no")).alias("wanted"))
     split = with_column_once(corpus.with_texts(wanted), "lines", F.split("text", "\n"))
-    with_text = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line.line_no)))
-    return split.select(F.inline(with_text))
+    return split.selectExpr("inline(transform(wanted, line -> (line.item, lines[line.line_no] AS text)))")
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
