@@ -25,8 +25,12 @@ from tablewright.operators.ranking import number_rows
 
 # A task holds two tiles, and compares them in blocks that fit the processor's cache.
 TILE_ROWS = 4096
+TILE_VALUES = 1 << 21
 BLOCK_ROWS = 256
 
+# Longer vectors keep their own axes, which bounds the size of the basis that tasks are sent.
+MOST_ROTATED_DIMENSIONS = 2048
+
 # The bound is tested after these shares of the dimensions.
 CHECKPOINTS = (0.25, 0.5, 0.75)
 
@@ -111,7 +115,8 @@ class _Tile:
 
 def _principal_basis(distinct: DataFrame) -> np.ndarray:
     """Return the principal axes of all unit vectors of the most common length, as columns by falling energy."""
-    common = distinct.groupBy("size").count().orderBy(F.desc("count"), "size").first()
+    sizes = distinct.where(F.col("size") <= MOST_ROTATED_DIMENSIONS).groupBy("size").count()
+    common = sizes.orderBy(F.desc("count"), "size").first()
     size = common.size if common else 0
 
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +135,7 @@ def _principal_basis(distinct: DataFrame) -> np.ndarray:
 
 
 def _tiled(distinct: DataFrame, basis: np.ndarray) -> DataFrame:
-    """Sort each label's vectors by their first component and cut them into tiles of at most ``TILE_ROWS``."""
+    """Sort each label's vectors by their first component and cut them into tiles of bounded size."""
 
     def first_component(embeddings: pa.Array, sizes: pa.Array) -> list[np.ndarray]:
         leads, sizes = np.zeros(len(sizes)), sizes.to_numpy()
@@ -140,7 +145,8 @@ def _tiled(distinct: DataFrame, basis: np.ndarray) -> DataFrame:
 
     led = annotate(distinct, ["embedding", "size"], first_component, "lead double")
     numbered = number_rows(led, ["label", "size", "lead", "node"])
-    return store(numbered.withColumn("tile", F.expr(f"row_no DIV {TILE_ROWS}")))
+    tile = F.expr(f"row_no DIV greatest(least({TILE_ROWS}, {TILE_VALUES} DIV size), 1)")
+    return store(numbered.withColumn("tile", tile))
 
 
 def _compare_tiles(tiled: DataFrame, basis: np.ndarray, threshold: float) -> DataFrame:

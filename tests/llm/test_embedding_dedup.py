@@ -61,3 +61,9 @@ def test_a_cosine_right_at_the_threshold_links_and_an_empty_table_is_empty(spark
     vectors = frame(spark, [(1, [1.0, 0.0], 1), (2, [3.0, 4.0], 1)], COLUMNS)
     assert bag(embedding_classes(vectors, threshold=0.6)) == {(1, 1, 1, True): 1, (2, 1, 1, False): 1}
     assert embedding_classes(vectors.limit(0)).count() == 0
+
+
+def test_very_long_vectors_are_compared_whole(spark):
+    vectors = spark.sql("SELECT id AS vec_id, array_append(array_repeat(1D, 700000), 900D * (id DIV 2)) FROM range(3)")
+    found = embedding_classes(vectors.toDF("vec_id", "embedding").selectExpr("*", "1 AS label"))
+    assert bag(found) == Counter([(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
