@@ -7,10 +7,9 @@ A stretch of an item is a leak once it reaches the length limit or the coverage
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import slices_within
 from tablewright.llm.batches import annotate, store
-from tablewright.llm.documents import restored, set_aside
+from tablewright.llm.documents import Corpus, restored, set_aside
 from tablewright.llm.suffix_automaton import SuffixAutomaton
 from tablewright.llm.words import Words, split_words, word_offsets
 
@@ -58,17 +57,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = DEFAULT_L
     Null and empty texts have no words, and such items match nothing. All items that share a window are
     listed, a repeated id once; a null id is not listed, but its words are hit. Repeated rows get the same result.
 
-    The documents are not shuffled. Items are sent to the tasks ``ITEM_BYTES_PER_PASS`` at a time, so a
-    larger benchmark takes several passes, each of which adds to the findings of those before.
+    Items are sent to the tasks ``ITEM_BYTES_PER_PASS`` at a time, and within that the documents are not shuffled.
+    A larger benchmark takes more passes over them; these store only their findings, which the last pass joins.
     """
-    columns = f"n_words bigint, n_hit bigint, spans {SPANS_TYPE}, item_ids array<string>, clean_text string"
-    rows = docs.drop("spans", "item_ids").withColumns(
-        {"spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, part in enumerate(_parts(items)):
+    scanner, findings = None, []
+    corpus = cache(lambda: Corpus.of(docs))
+    for part in _parts(items):
+        if scanner:
+            found = _scan(_without_findings(corpus().texts), scanner)
+            findings.append(store(found.where("n_hit > 0").select("doc", "spans", "item_ids").distinct()))
         scanner = _Scanner(part["item_id"].to_pylist(), split_words(part["text"].combine_chunks()), limits)
-        rows = annotate(store(rows) if number else rows, ["text", "spans", "item_ids"], scanner.scan, columns)
-    return rows.withColumn("clean_text", F.coalesce("clean_text", "text"))
+    if not findings:
+        return _scan(_without_findings(docs), scanner)
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    return _scan(corpus().attach(reduce(DataFrame.union, findings).groupBy("doc").agg(*gathered)), scanner)
 
 
 def decontaminate(
@@ -82,6 +84,17 @@ def decontaminate(
     return restored(found.where(F.col("n_hit") <= most_hit_share * F.col("n_words")), "clean_text", "n_hit > 0")
 
 
+def _without_findings(docs: DataFrame) -> DataFrame:
+    nothing = {"spans": F.lit(None).cast(SPANS_TYPE), "item_ids": F.lit(None).cast("array<string>")}
+    return docs.drop(*nothing).withColumns(nothing)
+
+
+def _scan(rows: DataFrame, scanner: _Scanner) -> DataFrame:
+    columns = f"n_words bigint, n_hit bigint, spans {SPANS_TYPE}, item_ids array<string>, clean_text string"
+    scanned = annotate(rows, ["text", "spans", "item_ids"], scanner.scan, columns)
+    return scanned.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
 def _parts(items: DataFrame) -> Iterator[pa.Table]:
     """Fetch the items in parts whose size was checked first; there is always at least one."""
     distinct = items.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
@@ -104,18 +117,16 @@ class _Scanner:
 
     def scan(self, texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array) -> tuple:
         words = split_words(texts)
-        stretches, windows = defaultdict(list), defaultdict(set)
+        stretches = [[tuple(span.values()) for span in own or ()] for own in earlier_spans.to_pylist()]
+        leaked, windows = [set(own or ()) for own in earlier_ids.to_pylist()], set()
         for text_no, offset, run in self._runs_of_item_words(words):
             for end, window in self._automaton.find(run):
                 stretches[text_no].append((offset + end - window[1], offset + end))
-                windows[text_no].add(window)
-
-        spans = [[tuple(span.values()) for span in own] for own in earlier_spans.to_pylist()]
-        item_ids = earlier_ids.to_pylist()
-        for text_no, found in stretches.items():
-            spans[text_no] = _merged(spans[text_no] + found)
-            leaked = {self._item_ids[item] for window in windows[text_no] for item in self._automaton.holders[window]}
-            item_ids[text_no] = sorted(leaked.union(item_ids[text_no]) - {None})
+                windows.add((text_no, window))
+        for text_no, window in windows:
+            leaked[text_no].update(self._item_ids[item] for item in self._automaton.holders[window])
+
+        spans, item_ids = list(map(_merged, stretches)), [sorted(own - {None}) for own in leaked]
         hits = [sum(end - first for first, end in own) for own in spans]
         cleaned = [_without(texts[text_no].as_py(), own) if own else None for text_no, own in enumerate(spans)]
         return words.sizes, hits, spans, item_ids, cleaned
