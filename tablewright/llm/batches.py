@@ -84,8 +84,19 @@ def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def text_slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
-    weights = np.zeros(len(arrays[0]), np.int64)
+    """Cut rows into slices of bounded size. Bytes that are not UTF-8, which Spark lets pass, become U+FFFD."""
+    arrays, weights = list(map(_valid, arrays)), np.zeros(len(arrays[0]), np.int64)
     for array in arrays:
         if array.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             weights += pc.binary_length(array).fill_null(0).to_numpy()
     return ([array[part] for array in arrays] for part in slices_within(weights, SLICE_BYTES))
+
+
+def _valid(array: pa.Array) -> pa.Array:
+    try:
+        if array.type in (pa.string(), pa.large_string()):
+            array.validate(full=True)
+        return array
+    except pa.ArrowInvalid:
+        raw = array.cast(pa.large_binary()).to_pylist()
+        return pa.array([None if text is None else text.decode(errors="replace") for text in raw], array.type)

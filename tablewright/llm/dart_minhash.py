@@ -6,7 +6,8 @@ weight of the element; each dart belongs to one coordinate, and the signature ho
 Two sets agree in a coordinate with the probability of their weighted Jaccard similarity.
 
 Only cells up to the time at which all coordinates are filled are visited. That takes about ``n + k log k``
-steps for ``n`` elements and ``k`` coordinates, where classic MinHash takes ``n * k``.
+steps for ``n`` units of weight and ``k`` coordinates, where classic MinHash takes ``n * k``. The cells are one unit
+high, which suits weights that are counts; the paper's regions of doubling size serve weights of any magnitude.
 """
 
 from __future__ import annotations

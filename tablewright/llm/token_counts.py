@@ -90,11 +90,9 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     vocabulary = store(pretoken_vocabulary(docs, counter))
     short = vocabulary.where(F.octet_length("pretoken") <= FREQUENT_PRETOKEN_BYTES)
     frequent = short.where(F.col("uses") > _uses_at_rank(short, FREQUENT_PRETOKENS)).toArrow()
-    frequencies = map_slices(
-        Corpus.of(docs).texts,
-        partial(_frequencies, frequent=dict(zip(frequent["pretoken"].to_pylist(), frequent["pieces"].to_pylist()))),
-        f"doc {KEY_TYPE}, pretoken string, uses bigint, n_bytes bigint",
-    )
+    pieces = dict(zip(frequent["pretoken"].to_pylist(), frequent["pieces"].to_pylist(), strict=True))
+    columns = f"doc {KEY_TYPE}, pretoken string, uses bigint, n_bytes bigint"
+    frequencies = map_slices(Corpus.of(docs).texts, partial(_frequencies, frequent=pieces), columns)
     # A document's own row has no pre-token. It gets a key of its own, so that these rows don't meet in one task.
     keyed = frequencies.withColumn("pretoken", F.coalesce("pretoken", F.xxhash64("doc").cast("string")))
     joined = keyed.join(vocabulary.select("pretoken", "pieces"), "pretoken", "left")

@@ -47,3 +47,10 @@ def test_a_filter_on_computed_columns_does_not_compute_them_again(spark):
     marked = batches.annotate(rows, ["text"], lambda texts: [texts.is_null()], "missing boolean").where("missing")
     assert PlanSummary.of(marked).operators.count("ArrowEvalPython") == 1
     assert bag(marked) == {(2, None, True): 1}
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # The broken text is made up for the test.
+    rows = spark.sql("SELECT explode(array(string(X'61FF62'), 'é', NULL)) AS text")
+    repaired = batches.annotate(rows, ["text"], lambda texts: [texts.to_pylist()], "text string")
+    assert [row.text for row in repaired.collect()] == ["a\ufffdb", "é", None]
