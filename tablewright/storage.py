@@ -108,9 +108,10 @@ class Location:
 
     def move_once(self, target: Location) -> None:
         """Move a file or folder to a free name, unless someone has done so already."""
-        self._files.mkdirs(target._path.getParent())
-        if not (target.exists() or self._files.rename(self._path, target._path) or target.exists()):
-            raise OSError(f"cannot move {self.uri} to {target.uri}")
+        if self.exists() and not target.exists():
+            self._files.mkdirs(target._path.getParent())
+            if not (self._files.rename(self._path, target._path) or target.exists()):
+                raise OSError(f"cannot move {self.uri} to {target.uri}")
 
     def publish_as(self, target: Location) -> None:
         """Give a finished folder its final name, which must still be free."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -99,6 +100,9 @@ def test_a_compaction_that_is_cut_short_between_renames_is_completed_by_the_next
         compact(table, target_file_bytes=50_000)
     reopened = warehouse.restarted().table("t")
     assert (reopened.count(), data_files(reopened).count()) == (20_030, 3)
+    [[leftover]] = warehouse.leftovers().values()
+    shutil.rmtree(leftover.removeprefix("file:"))
+    assert warehouse.restarted().table("t").count() == 20_030
 
 
 def test_leftovers_are_listed_after_a_restart_and_outlive_their_table(spark, warehouse):
