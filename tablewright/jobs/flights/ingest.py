@@ -33,12 +33,13 @@ def load_new_files(warehouse: Warehouse, folder: str, name: str, run_no: int) ->
     flights = warehouse.create_table(name, f"source_file string, {SLOTTED_COLUMNS}", if_not_exists=True)
     ledger = warehouse.create_table(f"{name}_files", "source_file string, run_no int", if_not_exists=True)
 
+    def parse(lines: DataFrame) -> DataFrame:
+        return with_delay_slot(FEED_FORMAT.parse(lines, keep=["source_file"]))
+
     def store(lines: DataFrame, load: LoadId) -> None:
-        files = lines.select("source_file", F.lit(run_no)).distinct()
         writes = [
-            lambda: flights.append(with_delay_slot(FEED_FORMAT.parse(lines, keep=["source_file"])), load=load),
-            lambda: warehouse.append(f"{name}_rejects", FEED_FORMAT.rejects(lines), load=load),
-            lambda: ledger.append(files, load=load),
+            lambda: flights.append_parsed(lines, parse, FEED_FORMAT.rejects(lines), f"{name}_rejects", load),
+            lambda: ledger.append(lines.select("source_file", F.lit(run_no)).distinct(), load=load),
         ]
         run_together(warehouse.spark, writes)
 
@@ -74,13 +75,12 @@ def stream_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_job(spark, "feed_stream")
     table = warehouse.create_table("flights", f"line_id bigint, {SLOTTED_COLUMNS}, carrier_name string")
 
-    def store(lines: DataFrame, load: LoadId) -> None:
+    def parse(lines: DataFrame) -> DataFrame:
         flights = with_delay_slot(FEED_FORMAT.parse(lines, keep=["line_id"]))
-        writes = [
-            lambda: table.append(with_carrier_name(flights, CARRIERS.read(spark, data_dir)), load=load),
-            lambda: warehouse.append("flights_rejects", FEED_FORMAT.rejects(lines), load=load),
-        ]
-        run_together(spark, writes)
+        return with_carrier_name(flights, CARRIERS.read(spark, data_dir))
+
+    def store(lines: DataFrame, load: LoadId) -> None:
+        table.append_parsed(lines, parse, FEED_FORMAT.rejects(lines), "flights_rejects", load)
 
     replay = Replay(FLIGHT_LINES.read(spark, data_dir), arrival=F.col("line_id"))
     streams = Streams(warehouse)

@@ -18,7 +18,6 @@ from tablewright.operators.checks import require_same_total
 from tablewright.operators.joins import anti_join
 from tablewright.operators.ranking import top_per_group
 from tablewright.plans.lineage import materialize
-from tablewright.session import run_together
 from tablewright.sources.text import read_lines, unpack_files
 from tablewright.tables.merge import replace_matching
 from tablewright.tables.table import Table
@@ -38,11 +37,8 @@ def load_flights(warehouse: Warehouse, path: str, name: str) -> Table:
         table.append(with_delay_slot(warehouse.spark.read.parquet(path)))
     else:
         lines = read_lines(warehouse.spark, path)
-        writes = [
-            lambda: table.append(with_delay_slot(FEED_FORMAT.parse(lines))),
-            lambda: warehouse.append(f"{name}_rejects", FEED_FORMAT.rejects(lines)),
-        ]
-        run_together(warehouse.spark, writes)
+        rejects = FEED_FORMAT.rejects(lines)
+        table.append_parsed(lines, lambda given: with_delay_slot(FEED_FORMAT.parse(given)), rejects, f"{name}_rejects")
     return table
 
 

@@ -56,12 +56,22 @@ def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     return stored, list(seen.get.values())
 
 
-def observed_nothing(seen: Observation) -> bool:
-    """Tell whether all observed counts are known to be 0. Spark loses those of a stage that it found empty."""
-    try:
-        return not any(seen.get.values())
-    except Py4JJavaError:
-        return False
+class RowCounter:
+    """Counts rows as they pass by on their way to an action, without a job of its own."""
+
+    def __init__(self) -> None:
+        self._seen = Observation()
+
+    def on(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
+        return rows.observe(self._seen, (F.count("*") if condition is None else F.count_if(condition)).alias("rows"))
+
+    @property
+    def total(self) -> int | None:
+        """The count, once the action has run; None if Spark has dropped it with a stage that it found empty."""
+        try:
+            return self._seen.get["rows"]
+        except Py4JJavaError:
+            return None
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:

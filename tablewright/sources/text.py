@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.plans.lineage import observed_nothing
+from tablewright.plans.lineage import RowCounter
 from tablewright.storage import work_folder
 
 _LINE_COLUMNS = ("value AS line", "_metadata.file_path AS source_file")
@@ -34,10 +34,10 @@ def unpack_files(lines: DataFrame, folder: str | None = None) -> str:
         scratch = work_folder(lines.sparkSession, "text")
         scratch.remove_at_exit_if_own()
         folder = scratch.uri
-    lines, seen = lines.withColumn("file", F.sha2("file_name", 256)), Observation()
+    lines, marks = lines.withColumn("file", F.sha2("file_name", 256)), RowCounter()
     marked = F.col("line").startswith(_BYTE_ORDER_MARK)
-    _write_parts(lines.observe(seen, F.count_if(marked).alias("marked")).where(~marked), folder, ["file"])
-    if not observed_nothing(seen):
+    _write_parts(marks.on(lines, marked).where(~marked), folder, ["file"])
+    if marks.total != 0:
         # Readers drop a byte order mark at the start of a part, so the first such line of a part gets a spare one.
         parts = lines.where(marked).withColumn("task", F.spark_partition_id())
         is_first = F.row_number().over(Window.partitionBy("file", "task").orderBy("line_id")) == 1

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.sqltext import quoted
 from tablewright.schema import Columns, as_struct, runtime_schema
-from tablewright.session import run_together
 from tablewright.streaming.converters import REJECT_REASON, convert
 from tablewright.streaming.runner import POLL_SECONDS, Runner, Sink
 from tablewright.tables.table import LoadId, Table
@@ -66,16 +65,15 @@ class Streams:
             rows = rows.select(*declared)
         self._require_free(name)
         table = self.warehouse.create_table(into or f"{name}_history", columns, if_not_exists=True)
+        usable = F.col(REJECT_REASON).isNull()
+
+        def accepted(batch: DataFrame) -> DataFrame:
+            return batch.where(usable).select(*declared)
 
         def store(batch: DataFrame, load: LoadId) -> None:
             is_new = not table.has_load(load)
             if REJECT_REASON in batch.columns:
-                rejected = F.col(REJECT_REASON).isNotNull()
-                writes = [
-                    lambda: table.append(batch.where(~rejected).select(*declared), load=load),
-                    lambda: self.warehouse.append(f"{name}_rejects", batch.where(rejected), load=load),
-                ]
-                run_together(table.spark, writes)
+                table.append_parsed(batch, accepted, batch.where(~usable), f"{name}_rejects", load)
             else:
                 table.append(batch, load=load)
             if is_new:

@@ -23,13 +23,14 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from tablewright.functions.sqltext import literal
 from tablewright.operators.ranking import greatest_per_key
-from tablewright.plans.lineage import observed_nothing
+from tablewright.plans.lineage import RowCounter
 from tablewright.schema import runtime_schema
 from tablewright.sources.records import from_rows
 from tablewright.storage import Location, unique_name
@@ -43,6 +44,8 @@ if TYPE_CHECKING:
 
 log = logging.getLogger(__name__)
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadId:
@@ -106,16 +109,22 @@ class Table:
         One row that does not fit raises ``LoadRefused`` and stores nothing, unless ``quarantine`` names
         a table to take such rows. An append whose ``load`` is already stored does nothing.
         """
-        conformer = Conformer(rows, self.definition)
+        conformer = partial(Conformer, definition=self.definition)
         if quarantine is None:
             with refusing_misfits(self.name):
-                self._store(conformer.all_or_fail(), load)
+                self._store(conformer(rows).all_or_fail(), load)
         else:
-            seen = Observation()
-            stored_now = self._store(conformer.fitting(seen), load)
-            # Input without misfits is read only once. A repeated load may still have to store its misfits.
-            misfits = conformer.misfits().limit(0) if stored_now and observed_nothing(seen) else conformer.misfits()
-            self.warehouse.append(quarantine, misfits, load=load)
+            misfits = conformer(rows).misfits()
+            self._store_or_reject(rows, lambda given: conformer(given).fitting(), misfits, quarantine, load)
+
+    def append_parsed(
+        self, records: DataFrame, parse: Selection, rejects: DataFrame, quarantine: str, load: LoadId | None = None
+    ) -> None:
+        """Append ``parse(records)``, at most one row per record, and put the ``rejects`` among them in a quarantine."""
+        with refusing_misfits(self.name):
+            self._store_or_reject(
+                records, lambda given: Conformer(parse(given), self.definition).all_or_fail(), rejects, quarantine, load
+            )
 
     def insert(self, rows: DataFrame | Iterable[Sequence]) -> None:
         """Append positional rows that may be shorter than the table; the missing columns become null.
@@ -188,6 +197,15 @@ class Table:
             self.spark.catalog.refreshTable(self._files_name)
         return True
 
+    def _store_or_reject(
+        self, rows: DataFrame, accept: Selection, rejects: DataFrame, quarantine: str, load: LoadId | None
+    ) -> None:
+        """Clean input is read only once. A repeated load may still have to store its rejects."""
+        given, accepted = RowCounter(), RowCounter()
+        stored_now = self._store(accepted.on(accept(given.on(rows))), load)
+        is_clean = stored_now and given.total is not None and given.total == accepted.total
+        self.warehouse.append(quarantine, rejects.limit(0) if is_clean else rejects, load=load)
+
     def _insert_into_folders(self, rows: DataFrame, load: LoadId | None, overwrite: bool) -> None:
         if load:
             raise ValueError("a table with folder_by columns does not track loads; merge into it instead")
