@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame
 from tablewright.functions.sqltext import literal
 from tablewright.operators.ranking import greatest_per_key
 from tablewright.plans.lineage import RowCounter
+from tablewright.plans.sizing import estimated_bytes
 from tablewright.schema import runtime_schema
+from tablewright.session import run_together
 from tablewright.sources.records import from_rows
 from tablewright.storage import Location, unique_name
 from tablewright.tables import layout
@@ -46,6 +48,9 @@ log = logging.getLogger(__name__)
 
 Selection = Callable[[DataFrame], DataFrame]
 
+# Up to this size, loading rows and their rejects side by side is quicker than first finding out if there are any.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LoadId:
@@ -200,7 +205,11 @@ class Table:
     def _store_or_reject(
         self, rows: DataFrame, accept: Selection, rejects: DataFrame, quarantine: str, load: LoadId | None
     ) -> None:
-        """Clean input is read only once. A repeated load may still have to store its rejects."""
+        """Large input is read a second time only if it has rejects, or if its load was stored before."""
+        if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+            set_aside = partial(self.warehouse.append, quarantine, rejects, load=load)
+            run_together(self.spark, [partial(self._store, accept(rows), load), set_aside])
+            return
         given, accepted = RowCounter(), RowCounter()
         stored_now = self._store(accepted.on(accept(given.on(rows))), load)
         is_clean = stored_now and given.total is not None and given.total == accepted.total

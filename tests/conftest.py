@@ -53,6 +53,11 @@ def without_broadcasts(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def as_large_loads(monkeypatch):
+    monkeypatch.setattr("tablewright.tables.table.SMALL_INPUT_BYTES", -1)
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request):
     if request.param == "salted":

@@ -131,3 +131,12 @@ def test_job_matches_its_sql(spark, job, data_dir):
 @pytest.mark.parametrize("job", JOBS_WITH_JOINS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql_when_nothing_fits_a_broadcast(spark, job, awkward_dir, without_broadcasts):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL_OF_JOB[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [flight_loads.flight_text_load, flight_loads.flight_parquet_load, post_ingest.stream_json_posts],
+    ids=lambda job: job.__name__,
+)
+def test_job_matches_its_sql_when_rejects_are_counted_first(spark, job, awkward_dir, as_large_loads):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, SQL_OF_JOB[job])

@@ -298,7 +298,7 @@ def test_a_number_that_would_lose_its_fraction_is_a_misfit(spark, warehouse):
     assert reasons == {("lost_fraction", "whole"): 1, ("lost_fraction", "price"): 1}
 
 
-def test_input_without_misfits_is_read_once(spark, warehouse):
+def test_large_input_without_misfits_is_read_once(spark, warehouse, as_large_loads):
     reads = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -319,7 +319,7 @@ def test_single_inserts_into_a_table_without_keys_take_the_buckets_in_turn(wareh
 
 @pytest.mark.parametrize("options", [{}, {"partition_by": "k", "buckets": 20}, {"unique_by": "k"}], ids=str)
 @pytest.mark.parametrize("value", ["CAST(NULL AS INT)", "nullif(id, id)"])
-def test_a_load_of_nothing_but_misfits_is_set_aside_whole(spark, warehouse, options, value):
+def test_a_load_of_nothing_but_misfits_is_set_aside_whole(spark, warehouse, as_large_loads, options, value):
     table = warehouse.create_table("t", "k int NOT NULL", options=options)
     table.append(spark.range(3).selectExpr(f"{value} AS k"), quarantine="rejects")
     assert (table.count(), warehouse.read("rejects").count()) == (0, 3)
