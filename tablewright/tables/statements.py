@@ -165,13 +165,13 @@ def _with_named_parameters(spark: SparkSession, text: str, values: Sequence) ->
 
 def _names_in(outline: str) -> list[str]:
     """Return the names with one or two plain parts, as only those can be a warehouse's."""
-    reference = r"Unresolved(?:Relation|Table|TableOrView|Identifier) \[(?:spark_catalog, )?([a-z]\w*(?:, [a-z]\w*)?)\]"
-    names = re.findall(reference, outline, re.ASCII | re.IGNORECASE)
+    mention = r"Unresolved(?:Relation|Table|TableOrView|Identifier) \[(?:spark_catalog, )?([a-z]\w*(?:, [a-z]\w*)?)\]"
+    names = re.findall(mention, outline, re.ASCII | re.IGNORECASE)
     return list(dict.fromkeys(name.lower().replace(", ", ".") for name in names))
 
 
-def _target(reference) -> str:
-    if not (names := _names_in(reference.treeString())):
+def _target(plan) -> str:
+    if not (names := _names_in(plan.treeString())):
         raise ValueError("name the table to change as table or namespace.table")
     return names[0]
 
