@@ -14,9 +14,7 @@ from tablewright.llm.words import hash_texts, unicode_words
 
 # Words that share a counter look more common than they are.
 COUNTERS = 1 << 22
-COUNTERS_PER_ROW = 1 << 12
-
-_COLUMNS = "segment bigint, counters array<int>, uses array<bigint>"
+SEGMENTS = 1 << 10
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -24,12 +22,11 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
     Each task counts into an array of its own, and the arrays are summed segment by segment.
     """
-    counted = docs.select("text").mapInArrow(_count, _COLUMNS)
-    summed = counted.repartition("segment").mapInArrow(_add_up, _COLUMNS).toArrow()
-    counters, uses = (unpack_lists(summed[name].combine_chunks())[0] for name in ("counters", "uses"))
-    rarity = np.zeros(COUNTERS, np.uint8)
-    rarity[counters] = level_of(uses)
-    return rarity
+    counted = docs.select("text").mapInArrow(_count, "segment bigint, counters array<int>, uses array<bigint>")
+    rarity = np.zeros((SEGMENTS, COUNTERS // SEGMENTS), np.uint8)
+    for row in counted.repartition("segment").mapInArrow(_add_up, "segment bigint, levels binary").collect():
+        rarity[row.segment] = np.frombuffer(row.levels, np.uint8)
+    return rarity.ravel()
 
 
 def level_of(uses: np.ndarray | int) -> np.ndarray:
@@ -42,18 +39,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (texts,) in text_slices(batch.columns):
             words = unicode_words(texts)
             np.add.at(uses, (hash_texts(words.vocabulary) % COUNTERS).view(np.int64), np.bincount(words.codes))
-    yield _as_segments(uses)
+    counters = np.flatnonzero(uses > 0)
+    segments, sizes = np.unique(counters // (COUNTERS // SEGMENTS), return_counts=True)
+    lists = [pack_lists(values, sizes) for values in (counters.astype(np.int32), uses[counters])]
+    yield pa.record_batch([segments, *lists], names=["segment", "counters", "uses"])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uses = np.zeros(COUNTERS, np.int64)
+    uses, segments = np.zeros(COUNTERS, np.int64), set()
     for batch in batches:
         np.add.at(uses, unpack_lists(batch["counters"])[0], unpack_lists(batch["uses"])[0])
-    yield _as_segments(uses)
-
-
-def _as_segments(uses: np.ndarray) -> pa.RecordBatch:
-    counters = np.flatnonzero(uses > 0)
-    segments, sizes = np.unique(counters // COUNTERS_PER_ROW, return_counts=True)
-    lists = [pack_lists(values, sizes) for values in (counters.astype(np.int32), uses[counters])]
-    return pa.record_batch([segments, *lists], names=["segment", "counters", "uses"])
+        segments.update(batch["segment"].to_pylist())
+    levels = [level_of(np.maximum(uses.reshape(SEGMENTS, -1)[segment], 1)).tobytes() for segment in segments]
+    yield pa.record_batch({"segment": pa.array(segments, pa.int64()), "levels": pa.array(levels, pa.binary())})

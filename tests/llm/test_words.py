@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.llm import batches
+from tablewright.llm.rarity import word_rarity
 from tablewright.llm.words import Words, hash_texts, split_words, unicode_words
 from tablewright.plans.summary import PlanSummary
 from tests.llm.support import ascii_words, frame
@@ -54,3 +55,8 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     rows = spark.sql("SELECT explode(array(string(X'61FF62'), 'é', NULL)) AS text")
     repaired = batches.annotate(rows, ["text"], lambda texts: [texts.to_pylist()], "text string")
     assert [row.text for row in repaired.collect()] == ["a\ufffdb", "é", None]
+
+
+def test_rarity_counts_the_words_of_all_tasks(spark):
+    rarity = word_rarity(frame(spark, enumerate(["often Often some once", None, "often some", "often"])))
+    assert rarity[hash_texts(pa.array(["never", "once", "some", "often"])) % len(rarity)].tolist() == [0, 0, 5, 10]
