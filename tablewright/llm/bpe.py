@@ -114,19 +114,17 @@ class BytePairTokenizer:
 
     def decode(self, packed_ids: pa.Array) -> list[bytes | None]:
         """Return the bytes that each list of ids stands for; null if one of them is not a known id."""
-        whole = np.diff(text_bytes(packed_ids)[1]) % ID_TYPE.itemsize == 0
-        data, offsets = text_bytes(packed_ids.filter(whole))
-        ids, bounds, numbers = data.view(ID_TYPE), offsets // ID_TYPE.itemsize, np.flatnonzero(whole)
-        sizes = np.diff(bounds)
-        decoded = np.full(len(packed_ids), None)
-        decoded[numbers[sizes == 0]] = b""
-        for part in slices_within(sizes, ROWS_PER_QUERY):
-            own = ids[bounds[part.start] : bounds[part.stop]]
-            rows = {"text_no": owners_of(sizes[part]) + part.start, "position": np.arange(len(own)), "token": own}
-            self._database.register("text_tokens", pa.table(rows))
+        sizes, loose_bytes = np.divmod(np.diff(text_bytes(packed_ids)[1]), ID_TYPE.itemsize)
+        whole = loose_bytes == 0
+        ids, owners = text_bytes(packed_ids.filter(whole))[0].view(ID_TYPE), owners_of(sizes * whole)
+        rows = pa.table({"text_no": owners, "position": np.arange(len(ids)), "token": ids})
+        parts, undecoded = [[] for _ in sizes], sizes + loose_bytes
+        for start in range(0, len(rows), ROWS_PER_QUERY):
+            self._database.register("text_tokens", rows.slice(start, ROWS_PER_QUERY))
             for text_no, joined, known in self._database.execute(JOIN_TOKEN_BYTES_SQL).fetchall():
-                decoded[numbers[text_no]] = joined if known == sizes[text_no] else None
-        return decoded.tolist()
+                parts[text_no].append(joined)
+                undecoded[text_no] -= known
+        return [None if missing else b"".join(own) for own, missing in zip(parts, undecoded, strict=True)]
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         ids = {word: self.ranks[word].to_bytes(ID_TYPE.itemsize, "little") for word in words if word in self.ranks}
