@@ -80,7 +80,7 @@ def test_spans_are_cut_out_and_mostly_leaked_documents_dropped(spark):
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found_without_a_shuffle(spark):
-    docs = spark.sql("SELECT repeat('filler ', 500000) || 'one two three' AS text")
+    docs = spark.sql("SELECT repeat(id || ' ', 500000) || 'one two three' AS text FROM range(1)")
     found = find_leaks(docs, frame(spark, [(7, "One two, three")], ITEM_COLUMNS)).select("n_hit", "spans")
     assert tuples(found) == [(3, [{"first_word": 500_000, "end_word": 500_003}])]
     assert PlanSummary.of(found).shuffles == 0

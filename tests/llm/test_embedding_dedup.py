@@ -64,6 +64,6 @@ def test_a_cosine_right_at_the_threshold_links_and_an_empty_table_is_empty(spark
 
 
 def test_very_long_vectors_are_compared_whole(spark):
-    vectors = spark.sql("SELECT id AS vec_id, array_append(array_repeat(1D, 700000), 900D * (id DIV 2)) FROM range(3)")
+    vectors = spark.range(3).selectExpr("id", "array_append(array_repeat(1D + id % 2, 700000), 900D * (id DIV 2))")
     found = embedding_classes(vectors.toDF("vec_id", "embedding").selectExpr("*", "1 AS label"))
     assert bag(found) == Counter([(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])

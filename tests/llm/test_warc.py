@@ -59,7 +59,7 @@ def test_each_record_is_a_gzip_member_in_the_standard_form(spark, tmp_path):
 
 
 def test_a_payload_larger_than_one_member_survives(spark, tmp_path):
-    pages = spark.sql("SELECT 1 AS page_id, 'u' AS url, binary(repeat('0123456789', 1700000)) AS payload")
+    pages = spark.sql("SELECT id AS page_id, 'u' AS url, repeat(id || '123456789', 1700000) AS payload FROM range(1)")
     records = read_archives(spark, write_archives(pages, str(tmp_path)))
     assert bag(records.selectExpr("md5(payload)")) == bag(pages.selectExpr("md5(payload)"))
 
