@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         master="local[*,2]",
         settings={
             "spark.checkpoint.dir": str(home / "shared"),
+            "spark.driver.memory": "2g",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.sql.shuffle.partitions": "8",
             # A zone with an odd offset and summer time shows up any code that depends on the zone.
