@@ -192,7 +192,8 @@ def encode_texts(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Add the packed ``token_ids`` of each row's whole ``text``, and ``n_tokens``.
 
     Null and empty texts have no tokens, and strings that name special tokens are ordinary text. Of pairs of
-    equal rank the leftmost merges first. Repeated rows get the same ids.
+    equal rank the leftmost merges first. Repeated rows get the same ids, and words of any length are encoded
+    exactly. Given columns with the added names are replaced, and an empty table stays empty.
     """
     return _with_count(annotate(docs, ["text"], lambda texts: [tokenizer.encode(texts)], "token_ids binary"))
 

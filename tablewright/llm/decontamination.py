@@ -56,6 +56,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = DEFAULT_L
 
     Null and empty texts have no words, and such items match nothing. All items that share a window are
     listed, a repeated id once; a null id is not listed, but its words are hit. Repeated rows get the same result.
+    Given columns with the added names are replaced. Without items nothing is hit, and an empty table stays empty.
 
     Items are sent to the tasks ``ITEM_BYTES_PER_PASS`` at a time, and within that the documents are not shuffled.
     A larger benchmark takes more passes over them; these store only their findings, which the last pass joins.

@@ -49,6 +49,7 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or has a null or
     non-finite component. Repeated rows link with each other, and rows that share an id share their component.
+    A cosine equal to the threshold links, vectors may have any length, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be between -1 and 1")

@@ -127,7 +127,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from each row's whole ``text`` alone; nothing is shuffled.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model learned
-    nothing. Of tied languages the alphabetically first wins. Repeated rows get the same answer.
+    nothing. Of tied languages the alphabetically first wins. Repeated rows get the same answer. Given
+    columns with the added names are replaced, and an empty table stays empty.
     """
     return annotate(docs, ["text"], lambda texts: model.predict(unicode_words(texts)), "lang_pred string, score double")
 

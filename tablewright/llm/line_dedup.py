@@ -2,8 +2,8 @@
 
 A line is the set of its lower-cased words, sorted from rare to common. Two sets with a high Jaccard similarity
 share one of their first few words, so lines are shuffled by those words only (the prefix filter). Inside a task,
-the length and positional filters (Xiao and others, 2008) and a bitmap bound discard
-pairs that cannot be similar enough. The few that remain are verified on their words. No filter loses a match.
+the length and positional filters (Xiao and others, 2008) and a bitmap bound discard pairs that cannot be similar
+enough. The few that remain are verified on their words. No filter loses a match.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, least_words: int
 
     Returns every row, with ``n_lines`` and ``n_removed`` added. A null text stays null and has no lines. Rows that
     agree in id and text are one document and get the same result; ``Corpus`` orders other rows with equal ids.
+    An empty text is one empty line, and lines of any length are compared whole. Given columns with the added
+    names are replaced, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -129,6 +129,7 @@ def near_copy_classes(docs: DataFrame, rule: NearCopyRule = DEFAULT_RULE) -> Dat
     The class is named after the kept document, which has the smallest id, null last. Equal texts always share
     a class. Texts without words link only with equal ones, and a null text with nothing. Rows that agree in id
     and text are one document; ``Corpus`` orders other rows with equal ids. Further columns are ignored.
+    A similarity equal to the threshold links, texts of any length count whole, and an empty table gives no rows.
     """
     classes = store_outcome(lambda: _classes(Corpus.of(docs), rule))
     return classes.selectExpr("doc.doc_id", "first.doc_id AS class_id", "doc = first AS kept")

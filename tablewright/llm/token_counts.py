@@ -85,7 +85,7 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
     """Return ``doc_id``, ``n_bytes`` and ``n_tokens`` of every whole text, without begin and end tokens.
 
     Null and empty texts count 0. Rows that agree in id and text are one document; other rows with a repeated
-    or null id are counted each on its own. Further columns are ignored.
+    or null id are counted each on its own. Further columns are ignored, and an empty table gives no rows.
     """
     vocabulary = store(pretoken_vocabulary(docs, counter))
     short = vocabulary.where(F.octet_length("pretoken") <= FREQUENT_PRETOKEN_BYTES)

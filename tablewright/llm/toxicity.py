@@ -55,7 +55,8 @@ def score_toxicity(
     There is a row per row of ``docs``, and its score follows from its whole ``text`` alone; ``lang`` only teaches
     the languages. Null and empty texts get the score of a text without words, and repeated rows equal scores.
     Labels other than 0 and 1, or without a document, are ignored; of conflicting ones 1 counts. Without any
-    label every score is one third. Further columns are ignored.
+    label every score is one third. A score of exactly 0.5 predicts 1. Further columns are ignored, and an empty
+    table gives no rows.
     """
     valid = labels.where(F.col("toxic").cast("int").isin(0, 1))
     known = valid.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))

@@ -42,6 +42,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, most_distrust: float = 0.5,
 
     A url that is null or lacks ``://`` has an empty host and path, and is allowed. A null ``html`` has no links.
     Repeated rows get the same verdict, and a link between two hosts counts once however often it occurs.
+    Long urls and pages are read whole. Given columns with the added names are replaced, and an empty table stays empty.
     """
     located = pages.select(*_host_and_path(F.col("url")), "html", F.struct("*").alias("page"))
     rules_of_hosts = store(_rules_by_host(located.select("host").distinct(), rules))

@@ -43,6 +43,7 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = 5000)
     Of the pages with one payload of at least ``LEAST_REVISITED_BYTES``, that with the smallest id (null last;
     then by url and date) is a response, and the others revisit it. Repeated rows give equal records. A null
     payload is empty, a null url is ``about:blank``, and a null date is now. Further columns are ignored.
+    Long payloads are stored whole, and an empty table gives an archive without records.
 
     Only headers are shuffled by digest to find the originals, combined within each task first.
     """
