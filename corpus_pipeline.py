@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
 written as Parquet and read again, so a lost executor never repeats an earlier stage.
 
-All stages keep the columns that they are given, and accept nulls in any of them, repeated rows and empty tables.
+All stages keep the columns that they are given, whatever their names, and accept nulls in any of them. They read
+texts of any length whole, and turn an empty table into an empty one. Where a text changes, ``n_chars`` follows it.
 """
 
 from __future__ import annotations
@@ -27,22 +28,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from ``lang``, and drop the texts that are not confidently in one of them.
 
     Null and empty texts and those without a letter go. A document is judged by its text, even if its ``lang`` is null.
+    Repeated rows all stay or all go, and if no row has a ``lang``, all go.
     """
     return filter_by_language(docs, fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that this leaves without a word."""
+    """Remove the lines that nearly repeat an earlier one, and the documents that this leaves without a word.
+
+    Null and empty texts stay. Rows that agree in id and text get the same result, and a null id comes last.
+    """
     return drop_repeated_lines(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of exact and near copies. Null texts copy nothing."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    Of repeated rows one stays, and a null id comes last. Empty texts copy each other, and null texts copy nothing.
+    """
     return drop_near_copies(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of benchmark items, and drop the documents that mostly consist of them."""
+    """Cut out the passages of benchmark items, and drop the documents that mostly consist of them.
+
+    Null and empty texts stay, and repeated rows get the same result.
+    """
     return decontaminate(docs, BENCHMARK.read(spark, sf_dir))
 
 
