@@ -6,13 +6,14 @@ The code takes one Arrow array per input column and returns one array or list pe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -62,12 +63,20 @@ def map_slices(rows: DataFrame, function: ArrayFunction, columns: Columns) -> Da
     return rows.mapInArrow(run, schema)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, rows_per_batch: int | None = None) -> DataFrame:
     """Write rows to the shared folder, and free the executors' disks of the shuffles that made them."""
-    with scoped_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with scoped_settings(rows.sparkSession, cleanup), small_batches(rows.sparkSession, rows_per_batch):
         return materialize(rows)
 
 
+def small_batches(spark: SparkSession, rows: int | None = None) -> AbstractContextManager:
+    """Send Python about a slice at a time, or else a number of ``rows``: measuring small rows doubles their cost."""
+    by_bytes = {"maxBytesPerBatch": SLICE_BYTES * 9 // 10}
+    limits = {"maxRecordsPerBatch": rows, "maxBytesPerBatch": 2**31 - 1} if rows else by_bytes
+    return scoped_settings(spark, {f"spark.sql.execution.arrow.{key}": limit for key, limit in limits.items()})
+
+
 def store_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that ``compute`` returns, and then remove whatever it stored on the way."""
     outside = copy_context()

@@ -11,7 +11,6 @@ entries are dealt into tiles of bounded size, and the filter looks at pairs only
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
@@ -24,7 +23,6 @@ from tablewright.llm.arrays import owners_of, ranges, run_bounds, slices_within
 from tablewright.llm.batches import annotate, as_batch, store
 from tablewright.operators.joins import lookup_join
 from tablewright.schema import runtime_schema
-from tablewright.session import scoped_settings
 
 # Takes entries and the number of each one's block. Yields, for pairs of one block that may be similar, the row
 # numbers of both entries and a closeness from 0 to 1.
@@ -60,8 +58,8 @@ def propose_partners(
     columns = "item bigint, split boolean, earliest bigint, closest bigint, closeness double"
     proposals = _map_blocks(blocks, partial(_propose, pair_filter=pair_filter), columns)
     partners = F.array_distinct(F.array_compact(F.array(F.min("earliest"), F.max_by("closest", "closeness"))))
-    with _batches_of(tile_rows, entries):
-        return store(proposals.groupBy("item").agg(partners.alias("partners"), F.bool_or("split").alias("split")))
+    by_item = proposals.groupBy("item").agg(partners.alias("partners"), F.bool_or("split").alias("split"))
+    return store(by_item, rows_per_batch=tile_rows)
 
 
 def remaining_pairs(entries: DataFrame, pair_filter: PairFilter, tile_rows: int, *, later_partners: bool) -> DataFrame:
@@ -84,8 +82,7 @@ def remaining_pairs(entries: DataFrame, pair_filter: PairFilter, tile_rows: int,
     cells = F.when(F.col("open"), F.concat(as_partner, as_asker)).otherwise(as_partner)
     blocks = placed.select("*", F.inline(cells)).drop("key", "open", "height", "width")
     answer = partial(_answer, pair_filter=pair_filter, later_partners=later_partners)
-    with _batches_of(tile_rows, entries):
-        return store(_map_blocks(blocks, answer, "item bigint, partner bigint").distinct())
+    return store(_map_blocks(blocks, answer, "item bigint, partner bigint").distinct(), rows_per_batch=tile_rows)
 
 
 def verify_pairs(
@@ -110,12 +107,6 @@ def _every_tile(tiles: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1)
 
 
-def _batches_of(rows: int, entries: DataFrame) -> AbstractContextManager:
-    """Bound Arrow batches by rows, as tiles are. Measuring their bytes after every small row doubles its cost."""
-    limits = {"maxRecordsPerBatch": rows, "maxBytesPerBatch": 2**31 - 1}
-    return scoped_settings(entries.sparkSession, {f"spark.sql.execution.arrow.{key}": n for key, n in limits.items()})
-
-
 def _map_blocks(entries: DataFrame, function: Callable, columns: str) -> DataFrame:
     """Call ``function`` on many whole blocks at a time; most blocks are too small to repay a call of their own."""
     schema = runtime_schema(columns)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewright.llm.arrays import pack_lists, unpack_lists
-from tablewright.llm.batches import text_slices
+from tablewright.llm.batches import small_batches, text_slices
 from tablewright.llm.words import hash_texts, unicode_words
 
 # Words that share a counter look more common than they are.
@@ -24,8 +24,9 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     """
     counted = docs.select("text").mapInArrow(_count, "segment bigint, counters array<int>, uses array<bigint>")
     rarity = np.zeros((SEGMENTS, COUNTERS // SEGMENTS), np.uint8)
-    for row in counted.repartition("segment").mapInArrow(_add_up, "segment bigint, levels binary").collect():
-        rarity[row.segment] = np.frombuffer(row.levels, np.uint8)
+    with small_batches(docs.sparkSession):
+        for row in counted.repartition("segment").mapInArrow(_add_up, "segment bigint, levels binary").collect():
+            rarity[row.segment] = np.frombuffer(row.levels, np.uint8)
     return rarity.ravel()
 
 
