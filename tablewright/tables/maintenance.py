@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import CountMismatch
-from tablewright.session import run_together, scoped_settings
+from tablewright.session import run_together, scoped_settings, separate_session
 from tablewright.sources.records import from_rows
 from tablewright.storage import Location, unique_name
 from tablewright.tables import layout
@@ -86,7 +86,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
     elif small := _small_files(table, files, target_file_bytes):
         everything = len(small) == len(files)
         only = [] if everything else [file.path for file in small]
-        rows = layout.read_files(table.spark, table.definition, table.data_folder.uri, only)
+        rows = layout.read_files(_merging_session(table.spark), table.definition, table.data_folder.uri, only)
         if table.definition.folder_columns:
             outgoing = _paths_within(table.data_folder, small)
             table.replace_files(outgoing, partial(_merge_by_folder, table, rows, target_file_bytes))
@@ -98,6 +98,17 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
     return Compaction(len(files), data_files(table).count())
 
 
+def _merging_session(spark: SparkSession) -> SparkSession:
+    """Return a session in which a task with the rows of a single bucket or folder writes them as they come.
+
+    By default Spark first sorts a task's rows by bucket, which holds them unpacked, at some fifteen times the size of
+    their files. With this setting it sorts only from a second file on, or if the table keeps its files in key order.
+    """
+    session = separate_session(spark)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+    return session
+
+
 def _small_files(table: Table, files: Sequence[Row], target_file_bytes: int) -> list[Row]:
     """Return the small files that share their bucket, and their folder if those matter, with another small one."""
     by_folder = bool(table.definition.folder_columns)
@@ -121,7 +132,7 @@ def _whole_loads_or_files(table: Table, small: Sequence[Row], files: Sequence[Ro
 def _merge_by_folder(table: Table, rows: DataFrame, target_file_bytes: int, folder: Location) -> list[str]:
     gathered, options = layout.gather_by_folder(rows, table.definition), table.definition.file_options
     write = partial(layout.write_files, gathered, table.name, table.definition, folder.uri, options)
-    with scoped_settings(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes}):
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes}):
         _write_checked(table, rows, folder, [write])
     return _paths_within(folder, _files_below(table.spark, [folder.uri]).collect())
 

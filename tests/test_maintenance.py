@@ -37,6 +37,20 @@ def test_compaction_leaves_one_file_per_bucket_with_the_same_rows(spark, warehou
     assert not old_folder.exists()
 
 
+def test_merged_rows_go_to_their_file_without_being_held_for_a_sort(spark, warehouse, monkeypatch):
+    table = scattered_table(spark, warehouse, {"partition_by": "k", "buckets": 3})
+    plans, write_files, settings = [], layout.write_files, spark.conf.getAll
+
+    def explained(rows, name, *rest):
+        plans.append(rows.sparkSession.sql(f"EXPLAIN INSERT INTO {name} SELECT k, v FROM {{rows}}", rows=rows).first())
+        assert spark.conf.getAll == settings, "the caller's other writes must keep their settings"
+        write_files(rows, name, *rest)
+
+    monkeypatch.setattr(layout, "write_files", explained)
+    assert compact(table).files_after == 3
+    assert [("WriteFiles" in plan, "Sort" in plan) for (plan,) in plans] == [(True, False)] * 3
+
+
 def test_files_of_the_target_size_are_left_alone(spark, warehouse):
     table = scattered_table(spark, warehouse)
     folder = table.data_folder.uri
