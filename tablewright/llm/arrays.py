@@ -72,3 +72,9 @@ def unpack_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
+
+
+def pack_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Return each list as one binary value, which Spark copies at once instead of element by element."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.llm.arrays import owners_of, ranges, run_bounds, slices_within
 from tablewright.llm.batches import annotate, as_batch, store
+from tablewright.llm.bundles import bundle_entries, unbundle
 from tablewright.operators.joins import lookup_join
 from tablewright.schema import runtime_schema
 
@@ -31,7 +32,7 @@ PairFilter = Callable[[pa.RecordBatch, np.ndarray], Iterator[tuple[np.ndarray, n
 BYTES_PER_CALL = 2 << 20
 
 
-def number_items(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def number_items(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Store rows with an ``item`` number that rises with ``order``, which must not have ties."""
     return store(rows.orderBy(*order).withColumn("item", F.monotonically_increasing_id()))
 
@@ -43,20 +44,24 @@ def following_pairs(partners: np.ndarray, pairs_at_once: int) -> Iterator[tuple[
 
 
 def propose_partners(
-    entries: DataFrame, pair_filter: PairFilter, tile_rows: int, common: DataFrame | None = None
+    entries: DataFrame, pair_filter: PairFilter, tile_rows: int, rare: DataFrame | None = None
 ) -> DataFrame:
     """Return each ``item`` that may have a link, with its earliest and its closest earlier ``partners``.
 
     An item that is absent has no link for certain: none of its keys was ``split``, and the filter passed no pair.
-    A caller that knows most keys to fit a tile passes the entries of the others as ``common``, to be counted.
+    Keys that are known to fit a tile need no count. A caller can leave them out of ``entries`` and pass them as
+    ``rare``, in the form that ``bundle_entries`` takes; the filter then gets their entries in no particular order.
     """
-    sizes = (entries if common is None else common).groupBy("key").count()
+    sizes = entries.groupBy("key").count()
     large = store(sizes.select("key", _tiles(F.col("count"), tile_rows).alias("tiles")).where("tiles > 1"))
     tiled = lookup_join(entries, large, ["key"], "left")
     block = F.when(F.col("tiles").isNull(), F.col("key")).otherwise(F.xxhash64("key", _own_tile("tiles")))
     blocks = tiled.withColumns({"block": block, "split": F.col("tiles").isNotNull()}).drop("key", "tiles")
     columns = "item bigint, split boolean, earliest bigint, closest bigint, closeness double"
     proposals = _map_blocks(blocks, partial(_propose, pair_filter=pair_filter), columns)
+    if rare is not None:
+        from_bundles = partial(_propose_from_bundles, pair_filter=pair_filter)
+        proposals = proposals.union(_map_blocks(bundle_entries(rare), from_bundles, columns))
     partners = F.array_distinct(F.array_compact(F.array(F.min("earliest"), F.max_by("closest", "closeness"))))
     by_item = proposals.groupBy("item").agg(partners.alias("partners"), F.bool_or("split").alias("split"))
     return store(by_item, rows_per_batch=tile_rows)
@@ -151,6 +156,12 @@ def _propose(entries: pa.RecordBatch, blocks: np.ndarray, pair_filter: PairFilte
     yield items[suspected], split[suspected], *proposed
 
 
+def _propose_from_bundles(bundles: pa.RecordBatch, _: np.ndarray, pair_filter: PairFilter) -> Iterator[tuple]:
+    entries = unbundle(bundles)
+    unsplit = entries.append_column("split", pa.repeat(False, len(entries)))
+    return _propose(unsplit, entries["key"].to_numpy().astype(np.int64), pair_filter)
+
+
 def _answer(
     entries: pa.RecordBatch, blocks: np.ndarray, pair_filter: PairFilter, later_partners: bool
 ) -> Iterator[tuple]:

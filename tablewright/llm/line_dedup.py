@@ -12,18 +12,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import bounds_of, mix, owners_of, pack_lists, ranges, reduce_lists, run_bounds
+from tablewright.llm.arrays import bounds_of, mix, owners_of, pack_bytes, pack_lists, ranges, reduce_lists, run_bounds
 from tablewright.llm.batches import annotate, map_slices, store, store_outcome
 from tablewright.llm.bitmaps import SLACK, Bitmaps, most_differences
 from tablewright.llm.candidates import following_pairs, number_items, propose_partners, remaining_pairs, verify_pairs
 from tablewright.llm.documents import KEY_TYPE, Corpus, restored, set_aside
 from tablewright.llm.rarity import level_of, word_rarity
-from tablewright.llm.words import hash_texts, unicode_words
+from tablewright.llm.words import unicode_words, word_hashes
 from tablewright.plans.lineage import with_column_once
 from tablewright.storage import unique_name
 
@@ -35,7 +36,9 @@ PAIRS_AT_ONCE = 1 << 16
 COARSE_BITS, FINE_BITS = 4, 20
 MOST_BITMAP_PARTS = 128
 
-_SKETCH_COLUMNS = "size int, rare_words int, prefix array<int>, bitmap binary, high bigint, low bigint"
+_SKETCH_COLUMNS = (
+    "size int, rare_words int, rare_keys binary, prefix array<int>, bitmap binary, high bigint, low bigint"
+)
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 1) -> DataFrame:
@@ -94,26 +97,34 @@ class _Filters:
     def sketch_lines_of(self, docs: pa.Array, texts: pa.Array) -> tuple:
         lines = pc.split_pattern(texts, "\n")
         counts = pc.list_value_length(lines).fill_null(0).to_numpy()
-        return docs.take(owners_of(counts)), ranges(counts), *self.sketch(lines.flatten(), COARSE_BITS)
+        sketches = self.sketch(lines.flatten(), COARSE_BITS, rare_below=level_of(TILE_ROWS))
+        return docs.take(owners_of(counts)), ranges(counts), *sketches
 
-    def sketch(self, lines: pa.Array, bits: int = FINE_BITS) -> tuple:
-        """Return per line its distinct words, those too rare to fill a tile, prefix, bitmap and 128-bit fingerprint."""
-        words = unicode_words(lines)
-        hashes = hash_texts(words.vocabulary)
+    def sketch(self, lines: pa.Array, bits: int = FINE_BITS, rare_below: int = 0) -> tuple:
+        """Return per line its number of distinct words, prefix, bitmap and 128-bit fingerprint.
+
+        The prefix's first words, those with a level under ``rare_below``, are counted and returned apart.
+        """
+        words, counts = word_hashes(lines)
+        codes, hashes = pd.factorize(words, size_hint=len(words) // 3)
         levels, by_hash = self.rarity[hashes % np.uint64(len(self.rarity))], np.argsort(hashes)
-        by_rarity = by_hash[np.argsort(levels[by_hash], kind="stable")]
-        members = _distinct(words.owners << 32 | np.argsort(by_rarity)[words.codes])
-        owners, codes = members >> 32, by_rarity[members & 0xFFFFFFFF]
+        by_rarity, ranks = by_hash[np.argsort(levels[by_hash], kind="stable")], np.empty_like(by_hash)
+        hashes, ranks[by_rarity] = hashes[by_rarity], np.arange(len(ranks))
+        numbers = np.arange(len(lines) + 1) << 32
+        members = _distinct(np.repeat(numbers[:-1], counts) | ranks[codes])
+        owners, codes, bounds = members >> 32, members & 0xFFFFFFFF, np.searchsorted(members, numbers)
 
-        sizes = np.bincount(owners, minlength=len(lines))
-        bounds, tokens, rehashed = bounds_of(sizes), hashes[codes], mix(hashes)[codes]
+        starts, sizes, tokens, rehashed = bounds[:-1], np.diff(bounds), hashes[codes], mix(hashes)[codes]
         least_overlap = np.ceil(self.threshold * sizes - SLACK).astype(np.int64)
         prefixes = np.where(sizes < self.least_words, 0, sizes - least_overlap + 1)
+        first_common = np.searchsorted(members, numbers[:-1] | np.count_nonzero(levels < rare_below))
+        rare = np.minimum(first_common - starts, prefixes)
         widths = bits * most_differences(2 * sizes, self.threshold)
         return (
             sizes,
-            np.bincount(owners[(levels < level_of(TILE_ROWS))[codes]], minlength=len(lines)),
-            pack_lists(tokens[ranges(prefixes, bounds[:-1])].astype(np.int32), prefixes),
+            rare,
+            pack_bytes(tokens[ranges(rare, starts)].astype(np.int32), bounds_of(rare)),
+            pack_lists(tokens[ranges(prefixes - rare, starts + rare)].astype(np.int32), prefixes - rare),
             Bitmaps.of_sets(rehashed, owners, widths, MOST_BITMAP_PARTS).to_arrow(),
             *(reduce_lists(np.add, half, bounds).view(np.int64) for half in (tokens, rehashed)),
         )
@@ -124,7 +135,7 @@ class _Filters:
         rests = sizes - entries["position"].to_numpy()
         bitmaps = Bitmaps.from_arrow(entries["bitmap"])
         order = np.argsort(blocks << 32 | sizes)
-        sizes, rests, folded = sizes[order], rests[order], bitmaps.folded()[order]
+        blocks, sizes, rests, folded = blocks[order], sizes[order], rests[order], bitmaps.folded()[order]
 
         # The overlap is at most the words from this one on, which also bounds how much longer a partner can be.
         longest = np.clip(rests * (1 + 1 / self.threshold) - sizes + SLACK, 0, 1 << 31).astype(np.int64)
@@ -150,19 +161,21 @@ def _first_of_equal_lines(corpus: Corpus, filters: _Filters) -> DataFrame:
     lines = map_slices(corpus.texts, filters.sketch_lines_of, f"doc {KEY_TYPE}, line_no int, {_SKETCH_COLUMNS}")
     on_its_own = F.when(F.col("size") < filters.least_words, F.struct("doc", "line_no"))
     first = F.min(F.struct(*lines.drop("high", "low").columns)).alias("first")
-    return number_items(lines.groupBy("high", "low", on_its_own).agg(first).select("first.*"), ["doc", "line_no"])
+    # The id alone changes nothing in the order, but Spark sorts faster by a number than by a struct.
+    order = [F.asc_nulls_last("doc.doc_id"), "doc", "line_no"]
+    return number_items(lines.groupBy("high", "low", on_its_own).agg(first).select("first.*"), order)
 
 
 def _later_matches(corpus: Corpus, lines: DataFrame, filters: _Filters) -> DataFrame:
     """Return the ``item`` of each line that is similar to an earlier one."""
-    common = lines.selectExpr("explode(slice(prefix, rare_words + 1, size)) AS key")
-    proposals = propose_partners(_prefix_entries(lines), filters.possible_pairs, TILE_ROWS, common)
+    rare = lines.selectExpr("item", "size", "bitmap", "rare_keys AS keys")
+    proposals = propose_partners(_prefix_entries(lines), filters.possible_pairs, TILE_ROWS, rare)
     texts = store(_texts_of(corpus, lines.join(proposals, "item", "left_semi")))
     proposed = proposals.select("item", F.explode("partners").alias("partner"))
     matched = store(verify_pairs(proposed, texts, word_set_similarity, filters.threshold).select("item").distinct())
 
     unsettled = proposals.where("split OR size(partners) > 0").join(matched, "item", "left_anti")
-    sketches = annotate(texts, ["text"], filters.sketch, _SKETCH_COLUMNS).select("item", "size", "prefix", "bitmap")
+    sketches = annotate(texts, ["text"], filters.sketch, _SKETCH_COLUMNS).drop("text", "rare_keys", "high", "low")
     marked = store(sketches.join(unsettled.select("item", F.lit(True).alias("open")), "item", "left").fillna(False))
     entries = _prefix_entries(marked, F.col("open"), F.col("item").alias("cluster"))
     others = remaining_pairs(entries, filters.possible_pairs, TILE_ROWS, later_partners=False)
@@ -170,7 +183,8 @@ def _later_matches(corpus: Corpus, lines: DataFrame, filters: _Filters) -> DataF
 
 
 def _prefix_entries(lines: DataFrame, *more: Column) -> DataFrame:
-    return lines.select("item", "size", "bitmap", *more, F.posexplode("prefix").alias("position", "key"))
+    keys = lines.select("item", "size", "bitmap", *more, "rare_words", F.posexplode("prefix").alias("position", "key"))
+    return keys.withColumn("position", F.col("rare_words") + F.col("position")).drop("rare_words")
 
 
 def _texts_of(corpus: Corpus, lines: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from tablewright.llm.arrays import pack_lists, unpack_lists
 from tablewright.llm.batches import small_batches, text_slices
-from tablewright.llm.words import hash_texts, unicode_words
+from tablewright.llm.words import word_hashes
 
-# Words that share a counter look more common than they are.
+# A power of two. Words that share a counter look more common than they are.
 COUNTERS = 1 << 22
 SEGMENTS = 1 << 10
 
@@ -38,8 +38,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for (texts,) in text_slices(batch.columns):
-            words = unicode_words(texts)
-            np.add.at(uses, (hash_texts(words.vocabulary) % COUNTERS).view(np.int64), np.bincount(words.codes))
+            np.add.at(uses, word_hashes(texts)[0].view(np.int64) & (COUNTERS - 1), 1)
     counters = np.flatnonzero(uses > 0)
     segments, sizes = np.unique(counters // (COUNTERS // SEGMENTS), return_counts=True)
     lists = [pack_lists(values, sizes) for values in (counters.astype(np.int32), uses[counters])]

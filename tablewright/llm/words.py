@@ -20,6 +20,9 @@ _FOLDING = bytes.maketrans(
 # Entry n keeps the first n bytes of a little-endian 64-bit integer.
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
+# Few enough for the working arrays to stay in the processor's cache.
+_HASHED_AT_ONCE = 1 << 13
+
 
 @dataclass(frozen=True)
 class Words:
@@ -48,30 +51,40 @@ class Words:
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A-Z and split at every ASCII character that is neither letter nor digit."""
-    data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
-    raw = data.tobytes()
-    edges = _word_edges(raw)
+    raw, offsets = _joined(texts)
+    edges = _word_edges(raw.translate(_FOLDING))
     starts, ends = edges[0::2], edges[1::2]
     return Words.cut(raw.translate(_FOLDING, _SEPARATORS), bounds_of(ends - starts), np.searchsorted(starts, offsets))
 
 
 def unicode_words(texts: pa.Array) -> Words:
     """Return the runs of letters, marks and digits of any script, in lower case."""
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
+    return split_words(_with_ascii_separators(texts))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return ``hash_texts`` of all ``unicode_words`` in turn, and their number per text, without a vocabulary."""
+    raw, offsets = _joined(_with_ascii_separators(texts))
+    folded = raw.translate(_FOLDING)
+    edges = _word_edges(folded)
+    starts, ends = edges[0::2], edges[1::2]
+    sizes = ends - starts
+    hashes, long = _short_hashes(np.frombuffer(folded, np.uint8), starts, sizes), np.flatnonzero(sizes > 16)
+    encoded = map(folded.__getitem__, map(slice, starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(long))
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 def word_offsets(text: bytes) -> np.ndarray:
     """Return the start and end byte of each word that ``split_words`` finds in one text."""
-    return _word_edges(text + b" ").reshape(-1, 2)
+    return _word_edges((text + b" ").translate(_FOLDING)).reshape(-1, 2)
 
 
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """Return a 64-bit hash per text that is the same in every process. Up to 16 bytes are read as two integers."""
     data, bounds = text_bytes(texts)
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    integers = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=(1,))
-    head, tail = (integers[starts + skip] & _BYTE_MASKS[np.clip(sizes - skip, 0, 8)] for skip in (0, 8))
-    hashes, long = mix(mix(head, sizes) ^ tail), sizes > 16
+    sizes = np.diff(bounds)
+    hashes, long = _short_hashes(data, bounds[:-1], sizes), sizes > 16
     encoded = texts.filter(long).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
     return hashes
@@ -85,6 +98,29 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _word_edges(raw: bytes) -> np.ndarray:
-    inside = np.frombuffer(raw.translate(_FOLDING), np.uint8) != 0
+def _with_ascii_separators(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
+
+
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    return data.tobytes(), offsets
+
+
+def _short_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash the size and the first 16 bytes of each span of ``data``."""
+    integers = np.ndarray(len(data) + 9, "<u8", np.append(data, np.zeros(16, np.uint8)), strides=(1,))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _HASHED_AT_ONCE):
+        part = slice(first, first + _HASHED_AT_ONCE)
+        places, lengths = starts[part], sizes[part]
+        heads = mix(integers[places] & _BYTE_MASKS.take(lengths, mode="clip"), lengths)
+        longer = np.flatnonzero(lengths > 8)
+        heads[longer] ^= integers[places[longer] + 8] & _BYTE_MASKS.take(lengths[longer] - 8, mode="clip")
+        hashes[part] = mix(heads)
+    return hashes
+
+
+def _word_edges(folded: bytes) -> np.ndarray:
+    inside = np.frombuffer(folded, np.uint8) != 0
     return np.flatnonzero(np.diff(inside, prepend=False))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tablewright.llm import batches
 from tablewright.llm.rarity import word_rarity
-from tablewright.llm.words import Words, hash_texts, split_words, unicode_words
+from tablewright.llm.words import Words, hash_texts, split_words, unicode_words, word_hashes
 from tablewright.plans.summary import PlanSummary
 from tests.llm.support import ascii_words, frame
 from tests.support import bag
@@ -36,6 +36,15 @@ def test_unicode_words_ignore_the_case_and_punctuation_of_any_script():
     assert as_lists(unicode_words(pa.array(["«ÉLAN»\u00a0Мир。R2"]))) == [["élan", "мир", "r2"]]
 
 
+@settings(max_examples=300)
+@given(st.lists(st.none() | st.text() | st.text("aBÉж字 ", min_size=30), max_size=6))
+def test_words_get_the_same_hashes_with_and_without_a_vocabulary(texts):
+    given_texts = pa.array(["skipped", *texts], pa.string())[1:]
+    words, (hashes, counts) = unicode_words(given_texts), word_hashes(given_texts)
+    assert hashes.tolist() == hash_texts(words.vocabulary)[words.codes].tolist()
+    assert counts.tolist() == words.sizes.tolist()
+
+
 def test_slices_hold_a_bounded_amount_of_text_or_one_long_text(spark, monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 10)
     rows = spark.sql("SELECT explode(array('aaaa', 'bbbb', repeat('c', 50), 'dd', NULL)) AS text")
