aircraft_delay_carryover: shuffle each flight once, not twice

Symptom: The report shuffled 67 MB, written and read, for 38 MB of flights.
Evidence: One shuffle of 1.99 million rows (34 MB) only merged repeated reports, under 1 % of the rows. A second (32 MB) dealt the same rows out again by aircraft and day.
Fix: Shuffle late flags once, by aircraft and day over all of the session's partitions, and let the window read past repeats. Tail numbers with over 20,000 reports a year are found by a count and still merged first, so they cannot swamp a task. At most 10,000 such keys are stored in spark.checkpoint.dir and broadcast.
Effect: at 1 GB of input CPU 220 -> 196 s, shuffle 0.84 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 726 -> 522 s, shuffle 5.13 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.90 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 118 MB; with hot keys, at 1 GB of input CPU 228 -> 171 s, shuffle 0.84 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.15 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 235 -> 72 MB.

@@ -16,9 +16,10 @@ from tablewright.jobs.flights.inputs import (
     with_delay_slot,
 )
 from tablewright.operators.checks import share_of_rows
-from tablewright.operators.joins import related_rows
+from tablewright.operators.joins import related_rows, split_off_heavy_keys
 from tablewright.operators.paths import fewest_hops
 from tablewright.operators.ranking import top_per_group, top_rows
+from tablewright.plans.sizing import shuffle_partitions
 
 # Report columns, and the archive columns that hold the minutes for each cause.
 DELAY_CAUSES = {
@@ -114,21 +115,36 @@ def delay_cause_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per aircraft how often a late arrival is followed by a late departure on the day's next leg.
 
-    Reports of one leg are merged first, which leaves a window at most one row per departure time.
+    Few legs are reported twice, so the window reads past repeats and no shuffle is spent on merging them. Only
+    a tail number with far more reports in a year than an aircraft can fly has them merged first, which leaves
+    its windows at most one row per departure time.
     """
-    legs = (
+    leg = ["tailnum", *DATE, "crsdeptime"]
+    reports = (
         FLIGHTS.read(spark, data_dir)
         .where(has_known_aircraft() & F.col("crsdeptime").isNotNull())
-        .groupBy("tailnum", *DATE, "crsdeptime")
-        .agg(F.max("arrdelay").alias("arrdelay"), F.max("depdelay").alias("depdelay"))
+        .select(*leg, is_late("arrdelay").alias("arrives_late"), is_late("depdelay").alias("leaves_late"))
+        .fillna(False)
     )
-    aircraft_day = Window.partitionBy("tailnum", *DATE).orderBy("crsdeptime")
-    next_leaves_late = F.lead(F.coalesce(is_late("depdelay"), F.lit(False))).over(aircraft_day)
-    turns = legs.withColumn("next_leaves_late", next_leaves_late).where("next_leaves_late IS NOT NULL")
+    ordinary, heavy = split_off_heavy_keys(reports, ["tailnum", "yeari"])
+    merged = heavy.groupBy(*leg).agg(*(F.max(flag).alias(flag) for flag in ("arrives_late", "leaves_late")))
+    # A turn is counted at the first report of its second leg, so a late departure must sort first.
+    aircraft_day = Window.partitionBy("tailnum", *DATE).orderBy("crsdeptime", F.desc("leaves_late"))
+    earlier = aircraft_day.rowsBetween(Window.unboundedPreceding, -1)
+    previous_leg = F.lag("crsdeptime").over(aircraft_day)
+    last_late_leg = F.max(F.when(F.col("arrives_late"), F.col("crsdeptime"))).over(earlier)
+    turns = (
+        ordinary.unionByName(merged)
+        # These rows compress so well that Spark, merging partitions by their bytes, would give each sort too many.
+        .repartition(shuffle_partitions(spark), "tailnum", *DATE)
+        .withColumns({"previous_leg": previous_leg, "last_late_leg": last_late_leg})
+        .where("previous_leg < crsdeptime")
+    )
+    arrived_late = F.col("previous_leg") == F.col("last_late_leg")
     return turns.groupBy("tailnum").agg(
         F.count("*").alias("turns"),
-        F.count_if(is_late("arrdelay")).alias("late_arrivals"),
-        F.count_if(is_late("arrdelay") & F.col("next_leaves_late")).alias("carried_over"),
+        F.count_if(arrived_late).alias("late_arrivals"),
+        F.count_if(arrived_late & F.col("leaves_late")).alias("carried_over"),
     )
 
 

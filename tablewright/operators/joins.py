@@ -70,6 +70,19 @@ def within_key_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
+def split_off_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ordinary keys, and those of the keys that a join would salt. Null is a key like any other.
+
+    The keys are counted at once, in a pass of their own. Only those counts are shuffled, not the rows.
+    """
+    salts, (heavy_keys,) = materialize_counting(_salts_of_heavy_keys(rows, keys), F.lit(True))
+    if not heavy_keys:
+        return rows, rows.limit(0)
+    ordinary = _join(rows, F.broadcast(salts), keys, "left_anti", nulls_match=True)
+    heavy = _join(rows, F.broadcast(salts), keys, "left_semi", nulls_match=True)
+    return ordinary, heavy
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     # Stored, the heavy keys add one small scan to the plan, not two more copies of the plan of ``rows``.
     salts, (heavy_keys,) = materialize_counting(_salts_of_heavy_keys(rows, keys), F.lit(True))

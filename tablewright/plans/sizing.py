@@ -1,4 +1,4 @@
-"""Size checks that decide whether a DataFrame may be sent to every executor."""
+"""Sizes that decide whether a DataFrame may be sent to every executor, and into how many parts it is shuffled."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return how many partitions the session gives a shuffle, before Spark merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return a cautious size: never less than the whole of the inputs that the rows come from.
 

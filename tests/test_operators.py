@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.times import utc_instant, utc_seconds
 from tablewright.operators.inference import infer_types, inferred_columns, read_as_types
-from tablewright.operators.joins import anti_join, lookup_join, semi_join, within_key_ranges
+from tablewright.operators.joins import anti_join, lookup_join, semi_join, split_off_heavy_keys, within_key_ranges
 from tablewright.operators.mapping import map_partitions, map_records
 from tablewright.operators.ranking import number_rows, sort_rows
 from tablewright.operators.regression import fit_least_squares
@@ -57,6 +57,17 @@ def test_key_ranges_keep_every_row_that_could_match(spark):
     assert within_key_ranges(spark.range(9), keys.where("false")).isEmpty()
 
 
+@pytest.mark.parametrize(("most_keys", "heavy_keys"), [(9, {None, 1}), (1, {None})])
+def test_splitting_off_heavy_keys_puts_every_row_on_one_side(
+    spark, without_broadcasts, monkeypatch, most_keys, heavy_keys
+):
+    monkeypatch.setattr("tablewright.operators.joins.SALTED_KEYS", most_keys)
+    rows = from_rows(spark, [(None,)] * 5 + [(1,)] * 4 + [(2,)] * 3, "key int")
+    ordinary, heavy = split_off_heavy_keys(rows, ["key"])
+    assert bag(ordinary) + bag(heavy) == bag(rows)
+    assert bag(heavy) == {row: count for row, count in bag(rows).items() if row[0] in heavy_keys}
+
+
 def test_sorting_spreads_identical_rows(spark):
     rows = spark.range(9000, numPartitions=12).selectExpr("IF(id % 3 = 0, 4000, id) AS value")
     with scoped_settings(spark, NO_COALESCING):
